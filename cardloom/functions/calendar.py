@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from cardloom.functions.numbers import floor_divide
 from cardloom.functions.text import quoted
 
 _NUMBERS = {
@@ -28,8 +27,8 @@ ALL_PARTS = (*_NUMBERS, *_FLAGS, "Elapsed")
 
 def epoch_seconds(moment: str) -> str:
     """Whole seconds since 1970, rounded down, reading the date or time as UTC."""
-    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', CAST({moment} AS TIMESTAMP_NTZ))"
-    return floor_divide(micros, 1_000_000)
+    clock = f"CAST({moment} AS TIMESTAMP_NTZ)"
+    return f"(unix_date(date({moment})) * 86400L + hour({clock}) * 3600 + minute({clock}) * 60 + second({clock}))"
 
 
 def month_start(moment: str) -> str:

@@ -11,10 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import quoted
+from cardloom.functions.numbers import finite
+from cardloom.functions.text import literals, quoted
 from cardloom.operators.encoding import Vocabulary
-from cardloom.operators.imputation import MedianFill
+from cardloom.operators.imputation import DEVIATION_FLOOR, MedianFill
 from cardloom.operators.quantiles import Summary
+from cardloom.operators.reshape import replace_columns
 from cardloom.operators.tasks import run_together
 from cardloom.sources.filesystem import Folder
 from cardloom.sources.scratch import freeze
@@ -37,11 +39,6 @@ class InputEncoder:
         fits = [partial(MedianFill.fit, frame, continuous), partial(Vocabulary.fit, frame, categorical)]
         return cls(key, *run_together(frame.sparkSession, fits))
 
-    @property
-    def columns(self) -> list[str]:
-        """The prepared inputs in the order of ``pack``: codes, then numbers, then gap flags."""
-        return [*self.vocabulary.sizes, *self.fill.medians, *(f"{name}_na" for name in self.fill.flagged)]
-
     @property
     def category_sizes(self) -> list[int]:
         """The highest code of each categorical input."""
@@ -49,17 +46,36 @@ class InputEncoder:
 
     def prepare(self, frame: DataFrame) -> DataFrame:
         """Encode, fill, flag and scale the inputs. All come out finite; other columns pass unchanged."""
-        return self.fill.apply_and_scale(self.vocabulary.encode(frame, self.key))
+        numbers = {name: f"_scaled[{place}]" for place, name in enumerate(self.fill.medians)}
+        flags = {f"{name}_na": f"_flags[{place}]" for place, name in enumerate(self.fill.flagged)}
+        return replace_columns(self._as_arrays(frame), numbers | flags).drop("_scaled", "_flags")
 
     def pack(self, frame: DataFrame) -> DataFrame:
-        """Replace the input columns by one prepared array, ``inputs``.
+        """Replace the input columns by one prepared array, ``inputs``: codes, then numbers, then gap flags.
 
         Single precision halves what a fit reads and hides last-digit differences between runs of a sum.
         """
-        prepared, columns = self.prepare(frame), self.columns
-        others = [name for name in prepared.columns if name not in columns]
-        numbers = ", ".join(f"float({quoted(name)})" for name in columns)
-        return prepared.selectExpr(*map(quoted, others), f"array({numbers}) AS inputs")
+        codes = f"array({', '.join(map(quoted, self.vocabulary.sizes))})"
+        parts = ", ".join(f"CAST({part} AS ARRAY<FLOAT>)" for part in (codes, "_scaled", "_flags"))
+        packed = self._as_arrays(frame).selectExpr("*", f"concat({parts}) AS inputs")
+        return packed.drop("_scaled", "_flags", *self.vocabulary.sizes)
+
+    def _as_arrays(self, frame: DataFrame) -> DataFrame:
+        """Codes in place, and the numbers as ``_scaled`` and ``_flags``: one loop for hundreds of columns."""
+        names, filled = list(self.fill.medians), self.fill.filled.values()
+        median = f"array({literals(self.fill.medians.values())})[place]"
+        centre = f"array({literals(summary.mean or 0.0 for summary in filled)})[place]"
+        spread = f"array({literals((summary.std or 0.0) + DEVIATION_FLOOR for summary in filled)})[place]"
+        flagged = f"CAST(array({literals(map(names.index, self.fill.flagged))}) AS ARRAY<INT>)"
+
+        coded = self.vocabulary.encode(frame, self.key)
+        others = [quoted(name) for name in coded.columns if name not in self.fill.medians]
+        numbers = ", ".join(f"double({quoted(name)})" for name in names)
+        return coded.selectExpr(*others, f"array({numbers}) AS _numbers").selectExpr(
+            *others,
+            f"transform(_numbers, (x, place) -> (coalesce({finite('x')}, {median}) - {centre}) / {spread}) AS _scaled",
+            f"transform({flagged}, place -> {finite('_numbers[place]')} IS NULL) AS _flags",
+        )
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the encoder to a new folder."""

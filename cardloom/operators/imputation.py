@@ -39,8 +39,9 @@ def column_means(
 
 def fill_gaps(frame: DataFrame, fills: Mapping[str, float | None], flagged: Sequence[str] = ()) -> DataFrame:
     """Turn the columns into doubles without gaps. ``COLUMN_na`` marks the filled cells of ``flagged`` ones."""
-    filled = {name: _filled(name, fill) for name, fill in fills.items()}
-    return replace_columns(frame, filled | _gap_flags(flagged))
+    filled = {name: f"coalesce({finite(quoted(name))}, {literal(fill)})" for name, fill in fills.items()}
+    flags = {f"{name}_na": f"{finite(quoted(name))} IS NULL" for name in flagged}
+    return replace_columns(frame, filled | flags)
 
 
 def standardize(frame: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
@@ -76,24 +77,6 @@ class MedianFill:
         """Fill the gaps, flagging them in the columns that had gaps when the medians were learned."""
         return fill_gaps(frame, self.medians, self.flagged)
 
-    def apply_and_scale(self, frame: DataFrame) -> DataFrame:
-        """``apply``, and in the same projection centre and scale the filled columns."""
-
-        def scaled(name: str, summary: Summary) -> str:
-            centre, spread = summary.mean or 0.0, (summary.std or 0.0) + DEVIATION_FLOOR
-            return f"({_filled(name, self.medians[name])} - {literal(centre)}) / {literal(spread)}"
-
-        numbers = {name: scaled(name, summary) for name, summary in self.filled.items()}
-        return replace_columns(frame, numbers | _gap_flags(self.flagged))
-
-
-def _filled(name: str, fill: float | None) -> str:
-    return f"coalesce({finite(quoted(name))}, {literal(fill)})"
-
-
-def _gap_flags(columns: Sequence[str]) -> dict[str, str]:
-    return {f"{name}_na": f"{finite(quoted(name))} IS NULL" for name in columns}
-
 
 def _with_copies(summary: Summary, value: float, copies: int) -> Summary:
     """The summary after adding copies of a value from within its range, which saves another scan."""

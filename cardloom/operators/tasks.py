@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,15 +11,13 @@ import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-import cardloom
-
 Result = TypeVar("Result")
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` that sends this package's code along, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(cardloom)
+    cloudpickle.register_pickle_by_value(sys.modules["cardloom"])
     return frame.mapInArrow(function, schema)
 
 

@@ -1,6 +1,6 @@
 WITH spelled AS (
     SELECT merchant_id,
-           [nullif(COLUMNS('^(numerical_.*|avg_.*)$') + 0, 'NaN')::VARCHAR] AS '\0',
+           [nullif((COLUMNS('^(numerical_.*|avg_.*)$') + 0)::VARCHAR, 'nan')] AS '\0',
            [COLUMNS(lambda name: NOT regexp_matches(name, '^(numerical_|avg_|row_id|merchant_id)'))::VARCHAR] AS '\0'
     FROM merchants
 ), varied AS (

@@ -68,16 +68,18 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_common_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant historical amounts and about how often each occurs, without shuffling any amount."""
-    amounts = read_table(spark, data_dir, "historical_transactions").selectExpr(
-        f"{finite('purchase_amount')} + 0D AS amount", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
+    purchases = read_table(spark, data_dir, "historical_transactions")
+    # Adding zero turns -0.0 into 0.0.
+    amounts = purchases.selectExpr(f"{finite('purchase_amount')} + 0D AS amount").dropna()
+    sketches = (
+        amounts.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(amount, {_TRACKED_AMOUNTS}) AS sketch"), F.count("*").alias("total"))
     )
-    sketches = amounts.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(amount, {_TRACKED_AMOUNTS}) FILTER (WHERE amount IS NOT NULL) AS sketch"),
-        F.expr("count(amount) AS total"),
-    )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {_TRACKED_AMOUNTS}) AS sketch", "sum(total) AS total")
+    # Grouping by a constant leaves no row, rather than a broken sketch, when there are no amounts.
     return (
-        merged.where("total > 0")
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_AMOUNTS}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {_TRACKED_AMOUNTS}))")
         .where(f"count >= total * {COMMON_AMOUNT_SHARE}")
         .selectExpr("item AS purchase_amount", "count AS purchases")

@@ -11,5 +11,6 @@ SELECT merchant_id, most_recent_sales_range, most_recent_purchases_range,
        mode(city_id ORDER BY city_id) AS city_id_top,
        avg((authorized_flag = 'Y')::DOUBLE) AS authorized_flag_Y_ratio
 FROM clean_merchants
-LEFT JOIN (SELECT *, nullif(purchase_amount, 'NaN') AS amount FROM historical_transactions) p USING (merchant_id)
+LEFT JOIN (SELECT *, if(isnan(purchase_amount), NULL, purchase_amount) AS amount
+           FROM historical_transactions) p USING (merchant_id)
 GROUP BY merchant_id, most_recent_sales_range, most_recent_purchases_range

@@ -1,6 +1,6 @@
 -- uses: all_cards, enrich_transactions
 WITH purchases AS (
-    SELECT * REPLACE (nullif(purchase_amount, 'NaN') AS purchase_amount)
+    SELECT * REPLACE (if(isnan(purchase_amount), NULL, purchase_amount) AS purchase_amount)
     FROM (SELECT DISTINCT card_id, unnest(['historical', 'new']) AS source FROM all_cards)
     LEFT JOIN enrich_transactions USING (card_id, source)
 ), reals AS (

@@ -4,7 +4,8 @@ WITH valid AS (
     SELECT merchant_id,
            max(COLUMNS('^(merchant_group_id|active_months_lag.*)$')) AS '\1',
            arg_min(COLUMNS('^(merchant_category_id|subsector_id)$'), row_id) AS '\1',
-           nullif(avg(nullif(COLUMNS('^(numerical_.*|avg_.*)$'), 'NaN')), 'NaN') AS '\1',
+           nullif(avg(if(isnan(COLUMNS('^(numerical_.*|avg_.*)$')), NULL, COLUMNS('^(numerical_.*|avg_.*)$'))),
+                  'NaN') AS '\1',
            list(COLUMNS('^(category_[14])$')) AS '\1_values',
            min(nullif(regexp_extract(COLUMNS('^(most_recent_.*)$'), '^[A-E]$'), '')) AS '\1'
     FROM valid
