@@ -20,8 +20,8 @@ from cardloom.sources.tables import small_frame
 MAX_SORTED_VALUES = 50_000
 
 _SKETCH_STEPS = 1_000
-# A sketch is off by at most one step; the rest covers rounding and the neighbour needed to interpolate.
-_SAFETY_STEPS = 3
+# The sketches are off by at most half a step.
+_SAFETY_STEPS = 2
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,9 @@ def _narrow(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, i
     def tighten(row: Row) -> tuple[_Bracket, int]:
         if row.size <= MAX_SORTED_VALUES:
             return _Bracket(row.feature, row.rank, row.low, row.high), row.size
-        step = min(max((row.rank - row.passed) * _SKETCH_STEPS // row.size, 0), _SKETCH_STEPS)
-        first, last = step - _SAFETY_STEPS, step + 1 + _SAFETY_STEPS
+        place = min(max(row.rank - row.passed, 0), row.size)
+        first = place * _SKETCH_STEPS // row.size - _SAFETY_STEPS
+        last = (place + 2) * _SKETCH_STEPS // row.size + 1 + _SAFETY_STEPS
         low = row.steps[first] if first >= 0 else row.low
         high = row.steps[last] if last <= _SKETCH_STEPS else row.high
         return _Bracket(row.feature, row.rank, low, high), row.size * (last - first + 2) // _SKETCH_STEPS

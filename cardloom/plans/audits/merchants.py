@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.operators.duplicates import conflicts, later_copies
 from cardloom.operators.numbering import slice_rows
 from cardloom.operators.reshape import stack_frames
@@ -18,6 +19,7 @@ from cardloom.sources.schemas import MERCHANT_FIELDS
 from cardloom.sources.tables import read_all_purchases, read_purchase_sources, read_table
 
 
+@job
 def merchant_duplicate_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every merchant record that repeats an earlier merchant id, with the ``row_id`` of the first."""
     records = read_table(spark, data_dir, "merchants")
@@ -26,12 +28,14 @@ def merchant_duplicate_audit(spark: SparkSession, data_dir: str, output: str | N
     return later_copies(records, ["merchant_id"], "row_id").select("row_id", "first_row_id", *MERCHANT_FIELDS)
 
 
+@job
 def merchant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each merchant with several records, the columns in which they disagree."""
     attributes = [name for name in MERCHANT_FIELDS if name != "merchant_id"]
     return conflicts(read_table(spark, data_dir, "merchants"), "merchant_id", attributes)
 
 
+@job
 def merchant_row_slices(
     spark: SparkSession, data_dir: str, picked: Sequence[int] = (4182, 4183), rows: int = 5
 ) -> DataFrame:
@@ -40,6 +44,7 @@ def merchant_row_slices(
     return slice_rows(read_table(spark, data_dir, "merchants"), "row_id", slices)
 
 
+@job
 def merchant_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many purchases find a clean merchant, and why the others do not: no id, unknown or dropped."""
     purchases = read_all_purchases(spark, data_dir).select("source", "txn_id", "card_id", "merchant_id")
@@ -61,6 +66,7 @@ def merchant_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_status.withColumn("share", F.expr("purchases / sum(purchases) OVER (PARTITION BY source)"))
 
 
+@job
 def merchant_attribute_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a purchase and its clean merchant agree on each attribute that both report."""
     merchants = read_clean_merchants(spark, data_dir).withColumn("matched", F.lit(True))

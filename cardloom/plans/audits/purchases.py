@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.operators.duplicates import later_copies
 from cardloom.operators.reshape import without_nan
 from cardloom.sources.schemas import PURCHASE_FIELDS
 from cardloom.sources.tables import read_all_cards, read_all_purchases
 
 
+@job
 def card_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards and purchases, counted by which card tables list the card and which purchase tables hold it."""
     listings = read_all_cards(spark, data_dir).selectExpr("card_id", "dataset AS source")
@@ -31,6 +33,7 @@ def card_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that equal an earlier one of their source in all but ``txn_id``, and so inflate statistics."""
     purchases = without_nan(read_all_purchases(spark, data_dir))

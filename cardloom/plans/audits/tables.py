@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.functions.numbers import finite
 from cardloom.functions.text import literals, quoted
 from cardloom.operators.numbering import number_rows
@@ -26,6 +27,7 @@ PURCHASE_CATEGORIES = (
 )
 
 
+@job
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows, columns, distinct cards and distinct merchants of each raw table."""
 
@@ -63,12 +65,14 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+@job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, infinities, cardinalities and ranges of every raw column, to see what cleaning has to face."""
     profiles = {name: profile_columns(read_table(spark, data_dir, name)) for name in RAW_TABLES}
     return stack_frames(profiles, "table_name")
 
 
+@job
 def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every categorical column, with its place in the column's order and its row count."""
     categorical = {"train_cards": CARD_CATEGORIES} | dict.fromkeys(PURCHASE_SOURCES.values(), PURCHASE_CATEGORIES)

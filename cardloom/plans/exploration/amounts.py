@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.functions.numbers import finite, nan_as_null, sign_side
 from cardloom.operators.distributions import histogram, scott_bins
 from cardloom.operators.duplicates import add_frequency
@@ -44,17 +45,20 @@ def funnel(counts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def frequent_amount_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """By sign, how many historical purchases and amounts survive the filter on recurring amounts."""
     return funnel(count_amounts(read_table(spark, data_dir, "historical_transactions")))
 
 
+@job
 def amount_frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical purchase with ``counts_dv``, the number of purchases of exactly its amount."""
     purchases = read_table(spark, data_dir, "historical_transactions")
     return add_frequency(purchases, "purchase_amount", "counts_dv", "txn_id")
 
 
+@job
 def recurring_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical purchases left once one-off amounts are removed, with the ``side`` of their amount."""
     encoded = amount_frequency_encode(spark, data_dir)
@@ -62,6 +66,7 @@ def recurring_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurring.selectExpr(f"{sign_side('purchase_amount')} AS side", "*")
 
 
+@job
 def purchase_amount_histograms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Histograms of the recurring positive and negative amounts, with bin widths by Scott's rule."""
     counts = store(count_amounts(read_table(spark, data_dir, "historical_transactions")))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.operators.correlation import mirror_pairs
 from cardloom.operators.distributions import density_curves, freedman_diaconis_bins, histogram
 from cardloom.operators.quantiles import Summary, exact_quantiles, summarise_features
@@ -26,21 +27,25 @@ _MEANS = Recipe(statistics=dict.fromkeys(("purchase_amount", "installments", "mo
 PLOTTED_COLUMNS = ("target", *(feature.name for feature in _MEANS.features))
 
 
+@job
 def card_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-one histograms of the loyalty score and of the cards' mean amount, installments and month lag."""
     return _histograms(*_plotted_values(store(raw_card_features(spark, data_dir, _MEANS))))
 
 
+@job
 def card_feature_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of the same four columns as ``card_feature_histograms``."""
     return density_curves(*_plotted_values(store(raw_card_features(spark, data_dir, _MEANS))))
 
 
+@job
 def card_feature_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of train cards with each value of each categorical feature."""
     return _value_counts(raw_card_features(spark, data_dir))
 
 
+@job
 def explore_training_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole exploration of the train cards, and return its ranking of features by loyalty.
 
@@ -60,6 +65,7 @@ def explore_training_cards(spark: SparkSession, data_dir: str, output: str | Non
     return ranking
 
 
+@job
 def outlier_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each value of each categorical feature: its cards, their outliers and their mean score."""
     values = melt_values(raw_card_features(spark, data_dir), ["month_lag_max", *RAW_CATEGORICAL], ["target"])
@@ -76,6 +82,7 @@ def outlier_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return values_as_text(groups)
 
 
+@job
 def cohort_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and spread of each numeric raw feature, with an exact median, for normal and outlier cards."""
     cards = store(raw_card_features(spark, data_dir).selectExpr(f"{COHORT} AS cohort", *COHORT_COLUMNS))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.operators.correlation import correlation_matrix, mirror_pairs, rank_correlations, target_correlations
 from cardloom.operators.reshape import numeric_columns
 from cardloom.plans.features.cards import card_features, raw_card_features
@@ -38,22 +39,26 @@ def compare_cohorts(cards: DataFrame) -> DataFrame:
     return mirror_pairs(pairs.withColumn("difference", F.expr("normal_corr - outlier_corr")))
 
 
+@job
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full correlation matrix of the loyalty score and the continuous raw card features."""
     return mirror_pairs(correlate_pairs(raw_card_features(spark, data_dir), EXPLORED_COLUMNS))
 
 
+@job
 def cohort_correlation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the raw features of outlier cards hang together differently from those of normal cards."""
     return compare_cohorts(raw_card_features(spark, data_dir))
 
 
+@job
 def wide_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All numeric columns of the wide feature table, ranked by correlation with the loyalty score."""
     cards = store(card_features(spark, data_dir))
     return rank_by_loyalty(cards, numeric_columns(cards))
 
 
+@job
 def wide_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of numeric columns of the wide feature table, to find redundant ones."""
     cards = card_features(spark, data_dir)

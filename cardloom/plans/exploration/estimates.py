@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.functions.calendar import month_start
 from cardloom.functions.numbers import finite
 from cardloom.functions.text import literals
@@ -31,6 +32,7 @@ def _distinct_sketch(*columns: str, precision: int) -> Column:
     return F.hll_sketch_agg(F.when(F.expr(known), F.xxhash64(*columns)), precision)
 
 
+@job
 def approx_card_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """At about how many merchants, places and lines of business each train card buys (error about 2%)."""
     counted = {feature.name: feature.column for feature in RAW_PURCHASES.features if feature.statistic == "nunique"}
@@ -42,6 +44,7 @@ def approx_card_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, data_dir, "train_cards").select("card_id").join(estimates, "card_id", "left").fillna(0)
 
 
+@job
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active cards, merchants and card-merchant pairs per month and overall (error about 1%).
 
@@ -66,6 +69,7 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_common_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant historical amounts and about how often each occurs, without shuffling any amount."""
     purchases = read_table(spark, data_dir, "historical_transactions")
@@ -86,6 +90,7 @@ def approx_common_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every continuous model input, each a real value within 0.05% of the true rank."""
     percents = (25, 50, 75)

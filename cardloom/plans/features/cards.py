@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom.catalog import job
 from cardloom.functions.calendar import calendar_parts
 from cardloom.operators.rollup import (
     Recipe,
@@ -55,6 +56,7 @@ def describe_cards(cards: DataFrame, summaries: Mapping[str, DataFrame]) -> Data
     return attach_summaries(dated, "card_id", [(summaries[source], WIDE_RECIPES[source]) for source in WIDE_RECIPES])
 
 
+@job
 def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide feature table of the train cards, from which the loyalty models learn.
 
@@ -70,6 +72,7 @@ def add_raw_features(cards: DataFrame, data_dir: str, recipe: Recipe = RAW_PURCH
     return add_features(cards, purchases, "card_id", recipe)
 
 
+@job
 def raw_card_features(spark: SparkSession, data_dir: str, recipe: Recipe = RAW_PURCHASES) -> DataFrame:
     """The smaller feature table of the train cards, which needs no cleaning and no merchants.
 
@@ -79,6 +82,7 @@ def raw_card_features(spark: SparkSession, data_dir: str, recipe: Recipe = RAW_P
     return add_raw_features(read_table(spark, data_dir, "train_cards"), data_dir, recipe)
 
 
+@job
 def card_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train card's share of every category value in the historical purchases, expected or not."""
     cards = read_table(spark, data_dir, "train_cards")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.operators.rollup import STATISTICS, add_features
 from cardloom.operators.skew import find_heavy_keys
 from cardloom.plans.features.recipes import MERCHANT_PURCHASES
@@ -13,6 +14,7 @@ from cardloom.plans.preparation.purchases import GAP_KEYS, MERCHANT_GAP, add_ela
 from cardloom.sources.tables import read_table
 
 
+@job
 def merchant_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean merchant's historical purchases in summary, next to the bands that it reports itself."""
     merchants = read_clean_merchants(spark, data_dir).select("merchant_id", *BAND_COLUMNS)
@@ -20,6 +22,7 @@ def merchant_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_features(merchants, purchases, "merchant_id", MERCHANT_PURCHASES)
 
 
+@job
 def card_merchant_repeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly a card returns to a merchant: statistics of the seconds between its purchases there."""
     pair = GAP_KEYS[MERCHANT_GAP]

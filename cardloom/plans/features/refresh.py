@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.functions.calendar import month_start
 from cardloom.operators.rollup import Recipe, add_features, aggregate_features, attach_summaries, summarise_heavy_keys
 from cardloom.operators.skew import find_heavy_keys
@@ -16,12 +17,13 @@ from cardloom.sources.versioned import KeyedTable
 
 
 def open_feature_table(
-    location: str, cards: DataFrame, purchases: DataFrame, recipe: Recipe = RAW_PURCHASES
+    location: str, label: str, cards: DataFrame, purchases: DataFrame, recipe: Recipe = RAW_PURCHASES
 ) -> KeyedTable:
     """The feature table at ``location``, built from these cards and purchases if it is not there yet."""
     features = add_features(cards, purchases, "card_id", recipe).withColumn("refreshed", F.lit(False))
     table = KeyedTable(cards.sparkSession, location, features.schema, "card_id")
-    table.upsert(features, "initial")
+    if not table.labels():
+        table.upsert(features, label)
     return table
 
 
@@ -55,18 +57,28 @@ def merge_delivery(
     table.upsert(features.withColumn("refreshed", F.lit(True)), label)
 
 
+@job
 def refresh_card_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the latest calendar month of historical purchases into the stored raw card features.
+    """Merge the newly delivered historical purchases into the stored raw card features.
 
-    If ``output`` holds no feature table yet, one is first built from the earlier months. ``refreshed``
-    marks the cards that a merge has replaced.
+    The first run with an ``output`` builds the table from all but the latest calendar month, and takes that
+    month as the delivery. Later runs take whatever has arrived since. ``refreshed`` marks the cards that a
+    merge has replaced.
     """
     cards = read_table(spark, data_dir, "train_cards")
     purchases = read_table(spark, data_dir, "historical_transactions")
-    month, rows = purchases.selectExpr(month_start("max(purchase_date)"), "count(*)").first()
-    delivered = F.col("purchase_date") >= F.lit(month).cast("timestamp_ntz")
-    earlier = purchases.where(~delivered)
+    latest_month = f"coalesce({month_start('max(purchase_date)')}, DATE '1970-01-01')"
+    month, last_id = purchases.selectExpr(latest_month, "coalesce(max(txn_id), 0)").first()
 
-    table = open_feature_table(Output(spark, output).path("card_features"), cards, earlier)
-    merge_delivery(table, f"{month}-{rows}", cards, earlier, purchases.where(delivered))
+    location, first_label = Output(spark, output).path("card_features"), f"through_{last_id}_before_{month}"
+    table = open_feature_table(location, first_label, cards, purchases.where(_covered_by(first_label)))
+    covered = _covered_by(table.labels()[-1])
+    merge_delivery(table, f"through_{last_id}", cards, purchases.where(covered), purchases.where(~covered))
     return table.read()
+
+
+def _covered_by(label: str) -> Column:
+    """The purchases that the table reflects after the write with this label."""
+    last_id, _, month = label.removeprefix("through_").partition("_before_")
+    arrived = F.col("txn_id") <= int(last_id)
+    return arrived & (F.col("purchase_date") < F.lit(month).cast("timestamp_ntz")) if month else arrived

@@ -9,6 +9,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom.catalog import job
 from cardloom.operators.reshape import stack_frames, union_all
 from cardloom.operators.tasks import run_together
 from cardloom.plans.features.cards import describe_cards, summarise_enriched_sources
@@ -102,6 +103,7 @@ def _raw_tables(spark: SparkSession, inputs: Mapping[str, str]) -> dict[str, Sto
     return {f"{name}_raw": Stored(read_table_at(spark, inputs[name], name), str(editions.get(name))) for name in files}
 
 
+@job
 def process_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run or resume the preparation, and return the wide features of all cards with their ``dataset``."""
     tables = Preparation(spark, table_locations(data_dir), output).run().tables

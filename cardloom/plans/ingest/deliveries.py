@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.operators.numbering import number_rows
 from cardloom.operators.reshape import stack_frames, union_all
 from cardloom.sources.csv_files import read_lines
@@ -55,16 +57,19 @@ def load_feed(delivery: DataFrame, feed: str, output: Output) -> DataFrame:
     return output.table(feed, accepted)
 
 
+@job
 def load_transaction_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delivered purchase lines as a typed table, keyed by file and line."""
     return load_feed(read_table(spark, data_dir, "csv_lines"), "transactions", Output(spark, output))
 
 
+@job
 def load_merchant_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delivered merchant lines as a typed table. Repeats, gaps and infinities stay for cleaning to settle."""
     return load_feed(read_table(spark, data_dir, "csv_lines"), "merchants", Output(spark, output))
 
 
+@job
 def load_card_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delivered train and test card lines as two typed tables, returned together with their ``dataset``."""
     delivery, folder = read_table(spark, data_dir, "csv_lines"), Output(spark, output)
@@ -72,6 +77,7 @@ def load_card_csv(spark: SparkSession, data_dir: str, output: str | None = None)
     return cards.select(*_LINE_KEY, "dataset", *SCORED_CARD_FIELDS)
 
 
+@job
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, the lines received and how many distinct lines got each verdict.
 
@@ -95,15 +101,28 @@ def import_csv_files(
     """Turn raw CSV files into the Parquet tables of a data folder, which every other job reads.
 
     Purchases and merchants get their place in the file as ``txn_id`` or ``row_id``, because cleaning breaks
-    ties by it. Rejected lines go to ``rejected/TABLE``. A "file" may also be a folder of headed files.
+    ties by it. Rejected lines go to ``rejected/TABLE``. The header decides the order of the columns, and a
+    "file" may also be a folder of files with the same header.
     """
     folder = Output(spark, output)
     imported = {}
     for table in tables:
         file_name, feed = CSV_FILES[table]
-        rows, rejected = load_lines(read_lines(spark, f"{csv_dir}/{file_name}"), FEEDS[feed])
+        lines = read_lines(spark, f"{csv_dir}/{file_name}")
+        rows, rejected = load_lines(lines, _follow_header(lines, FEEDS[feed], file_name))
         folder.table(f"rejected/{table}", rejected)
         for serial_column in TABLES[table].keys() - FEEDS[feed].fields.keys():
             rows = number_rows(rows, _LINE_KEY, serial_column)
         imported[table] = folder.table(f"{table}.parquet", rows.select(*TABLES[table]))
     return imported
+
+
+def _follow_header(lines: DataFrame, layout: Layout, file_name: str) -> Layout:
+    """The layout with its fields in the order of the header line."""
+    headers = lines.where("line_no = 1").select("line_text").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"{file_name} must have one header line, the same in all its parts")
+    names = next(csv.reader([headers[0].line_text]), [])
+    if sorted(names) != sorted(layout.fields):
+        raise ValueError(f"{file_name} has the columns {names} instead of {list(layout.fields)}")
+    return Layout({name: layout.fields[name] for name in names}, layout.required)

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.models.regression import BOUND_FACTOR
 from cardloom.operators.sampling import (
     TRAIN,
@@ -45,12 +46,14 @@ def upsample_outliers(cards: DataFrame) -> DataFrame:
     return replicate_rows(labelled, F.col("is_outlier"), EXTRA_OUTLIER_COPIES)
 
 
+@job
 def label_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train card's label under both outlier thresholds."""
     cards = read_table(spark, data_dir, "train_cards")
     return cards.selectExpr("card_id", "target", f"{IS_OUTLIER} AS is_outlier", f"{COHORT} AS outlier")
 
 
+@job
 def prediction_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of the loyalty score, and the bounds within which models keep their predictions."""
     return read_table(spark, data_dir, "train_cards").selectExpr(
@@ -61,11 +64,13 @@ def prediction_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def train_validation_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """The train cards, of which a repeatable random fifth is held out. All models share this ``split``."""
     return add_split(read_table(spark, data_dir, "train_cards"), "card_id", seed)
 
 
+@job
 def sample_cards(
     spark: SparkSession, data_dir: str, share: Fraction = Fraction(1, 50), seed: int = SAMPLE_SEED
 ) -> DataFrame:
@@ -73,17 +78,20 @@ def sample_cards(
     return sample_rows(read_table(spark, data_dir, "train_cards"), "card_id", seed, share)
 
 
+@job
 def replicate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train cards with each outlier eleven times, so that a classifier cannot ignore them."""
     return upsample_outliers(read_table(spark, data_dir, "train_cards"))
 
 
+@job
 def bootstrap_balance(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """The normal train cards, and as many outliers drawn with replacement."""
     cards = read_table(spark, data_dir, "train_cards").withColumn("label", F.expr(COHORT))
     return repeat_rows(add_balancing_draws(cards, "card_id", F.expr(IS_EXTREME), seed), "draws")
 
 
+@job
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight per train card under which outliers and normal cards count equally."""
     weighted = add_balanced_weights(read_table(spark, data_dir, "train_cards"), F.expr(IS_EXTREME))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.functions.calendar import calendar_parts
 from cardloom.functions.text import literals
 from cardloom.models.inputs import InputEncoder
@@ -21,6 +22,7 @@ from cardloom.operators.reshape import (
     union_all,
 )
 from cardloom.operators.rollup import Recipe, add_features
+from cardloom.operators.tasks import run_together
 from cardloom.plans.features.cards import add_raw_features, describe_cards, raw_card_features, summarise_raw_sources
 from cardloom.plans.features.recipes import MERCHANT_MEASURES, RAW_CATEGORICAL, RAW_CONTINUOUS
 from cardloom.plans.model_inputs.columns import CATEGORICAL_INPUTS, CONTINUOUS_INPUTS
@@ -31,6 +33,7 @@ from cardloom.sources.scratch import store
 from cardloom.sources.tables import read_all_cards, read_table
 
 TEST = "test"
+MODEL_COLUMNS = ("card_id", "split", "target", *CATEGORICAL_INPUTS, *CONTINUOUS_INPUTS)
 
 # What a test card without an activation month is taken to have: common values for recent cards.
 ACTIVATION_FILLS = {"first_active_monthYear": 2017, "first_active_monthMonth": 12, "first_active_monthWeek": 44}
@@ -40,16 +43,17 @@ _MERCHANT_SPREADS = Recipe(statistics=dict.fromkeys(MERCHANT_MEASURES, ("std",))
 
 def store_model_cards(spark: SparkSession, data_dir: str, with_test: bool = False) -> DataFrame:
     """``card_id``, ``split``, ``target`` and the unprepared model inputs. Test cards have the split 'test'."""
-    cards = train_validation_split(spark, data_dir)
+    cards, summaries = run_together(
+        spark, [lambda: train_validation_split(spark, data_dir), lambda: summarise_raw_sources(spark, data_dir)]
+    )
     if with_test:
         cards = union_all([cards, read_table(spark, data_dir, "test_cards").withColumn("split", F.lit(TEST))])
-    return store_model_inputs(cards, summarise_raw_sources(spark, data_dir))
+    return store_model_inputs(cards, summaries)
 
 
 def store_model_inputs(cards: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
     """The same table for cards that already have a ``split``, from the given purchase summaries."""
-    features = describe_cards(cards, summaries)
-    return store(keep_columns(features, ["card_id", "split", "target", *CATEGORICAL_INPUTS, *CONTINUOUS_INPUTS]))
+    return store(keep_columns(describe_cards(cards, summaries), MODEL_COLUMNS))
 
 
 def fit_encoder(cards: DataFrame) -> InputEncoder:
@@ -57,6 +61,7 @@ def fit_encoder(cards: DataFrame) -> InputEncoder:
     return InputEncoder.fit(cards, "card_id", CATEGORICAL_INPUTS, CONTINUOUS_INPUTS)
 
 
+@job
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of all cards, filled, flagged, encoded and scaled as the 'train' split teaches."""
     cards = store_model_cards(spark, data_dir, with_test=True)
@@ -69,6 +74,7 @@ def patch_test_features(cards: DataFrame) -> DataFrame:
     return fill_gaps(cards.fillna(ACTIVATION_FILLS), column_means(cards, deviations, default=None))
 
 
+@job
 def fill_test_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test cards' features that ``patch_test_features`` touches, after the patching."""
     activation = calendar_parts("first_active_month", "first_active_month", ["Year", "Month", "Week"])
@@ -78,6 +84,7 @@ def fill_test_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return patch_test_features(store(add_features(cards, enriched, "card_id", _MERCHANT_SPREADS)))
 
 
+@job
 def train_test_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wide feature, the gaps among train and test cards, and test cards with an unseen category."""
     cards = store(describe_cards(read_all_cards(spark, data_dir), summarise_raw_sources(spark, data_dir)))
@@ -123,6 +130,7 @@ def numeric_inputs(raw_features: DataFrame) -> list[str]:
     return numeric_columns(raw_features, excluding=["target"])
 
 
+@job
 def impute_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric raw features of the train cards as doubles, each gap filled with its column's mean."""
     features = raw_card_features(spark, data_dir)
@@ -131,6 +139,7 @@ def impute_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(cards, column_means(cards, inputs))
 
 
+@job
 def impute_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous raw features of all cards, with gaps filled by the train cards' medians.
 
@@ -143,12 +152,14 @@ def impute_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_columns(filled, [*cards.columns, *flags])
 
 
+@job
 def encode_card_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical raw features of all cards as codes; 0 for null or a value that no train card has."""
     cards, train = _store_raw_features(spark, data_dir, RAW_CATEGORICAL)
     return Vocabulary.fit(train, RAW_CATEGORICAL).encode(cards, "card_id")
 
 
+@job
 def standardize_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous raw features of all cards, centred and scaled by the train cards' statistics."""
     cards, train = _store_raw_features(spark, data_dir, RAW_CONTINUOUS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.operators.metrics import confusion_matrix, regression_metrics, threshold_metrics
 from cardloom.operators.rollup import Recipe
 from cardloom.operators.skew import find_heavy_keys, lookup_join
@@ -14,6 +15,7 @@ from cardloom.plans.model_inputs.labels import FLAGGING_CONFIDENCE, IS_OUTLIER,
 from cardloom.sources.tables import read_table
 
 
+@job
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error, overall and by cohort, of predicting the mean score of cards with the same three features."""
     cards = read_table(spark, data_dir, "train_cards").withColumn("kind", F.struct(*CARD_CATEGORIES))
@@ -24,6 +26,7 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.withColumnRenamed("rows", "cards")
 
 
+@job
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes when a card is flagged for having over 80% of its purchases declined."""
     flagged = f"probability > {FLAGGING_CONFIDENCE}"
@@ -31,6 +34,7 @@ def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumnRenamed("rows", "cards")
 
 
+@job
 def baseline_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accuracy, precision and recall trade off as the declined share needed for a flag rises."""
     return threshold_metrics(_declined_shares(spark, data_dir), IS_OUTLIER, "probability", range(0, 100, 10))

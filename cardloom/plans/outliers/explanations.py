@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.models.classifiers import DecisionTree, fit_logistic
 from cardloom.models.inputs import Examples
 from cardloom.operators.imputation import column_means, fill_gaps, standardize, summarise_columns
@@ -17,6 +18,7 @@ from cardloom.sources.scratch import store
 from cardloom.sources.tables import small_frame
 
 
+@job
 def outlier_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fitted outlier tree as readable rules, with the cards of each class at every node.
 
@@ -43,6 +45,7 @@ def outlier_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("*", majority)
 
 
+@job
 def outlier_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each standardised raw feature bears on being an outlier, in a class-balanced logistic model.
 

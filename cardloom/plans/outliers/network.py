@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.models.inputs import Examples
 from cardloom.models.network import NetworkSettings
+from cardloom.models.search import sweep_rates
 from cardloom.operators.metrics import classification_metrics
-from cardloom.operators.sampling import VALIDATION
+from cardloom.operators.sampling import TRAIN, VALIDATION
 from cardloom.plans.model_inputs.labels import (
     FLAGGING_CONFIDENCE,
     IN_TRAIN,
@@ -40,8 +44,8 @@ def flag_outliers(features: DataFrame, output: Output, settings: NetworkSettings
     cards, examples = prepare_upsampled(features)
     if examples.vary:
         network = settings.fit(examples)
-        held_out = cards.where(IN_VALIDATION).selectExpr("double(is_outlier) AS label", "inputs")
-        output.report("loss_by_epoch", {"train": network.losses(examples.rows), "validation": network.losses(held_out)})
+        losses = {TRAIN: network.losses(examples.rows), VALIDATION: network.losses(_held_out(cards))}
+        output.report("loss_by_epoch", losses)
         scored = network.predict(cards, "probability")
     else:
         scored = cards.withColumn("probability", F.lit(examples.labels.maximum or 0.0))
@@ -53,6 +57,20 @@ def flag_outliers(features: DataFrame, output: Output, settings: NetworkSettings
     return flags
 
 
+@job
 def outlier_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each train card's probability of being an outlier, and a flag where that is above 80%."""
     return flag_outliers(store_model_cards(spark, data_dir), Output(spark, output))
+
+
+@job
+def outlier_network_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neural classifier's log loss after one epoch at each learning rate from 0.00001 to 1."""
+    cards, examples = prepare_upsampled(store_model_cards(spark, data_dir))
+    if not examples.vary:
+        raise ValueError("a sweep needs both outliers and normal cards in the 'train' split")
+    return sweep_rates(replace(OUTLIER_NETWORK, rounds=1), examples, _held_out(cards), range(-5, 1))
+
+
+def _held_out(cards: DataFrame) -> DataFrame:
+    return cards.where(IN_VALIDATION).selectExpr("double(is_outlier) AS label", "inputs")

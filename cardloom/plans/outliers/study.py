@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.models.classifiers import DecisionTree, fit_logistic, fit_svm
 from cardloom.models.inputs import Examples
 from cardloom.operators.imputation import column_means, fill_gaps
@@ -100,21 +101,25 @@ def quality_by_split(scored: DataFrame) -> DataFrame:
     return classification_metrics(scored, actual, predicted, "split", [TRAIN, VALIDATION], weight="copies")
 
 
+@job
 def outlier_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Separate outlier cards from normal ones with a decision tree."""
     return OutlierStudy.from_tables(spark, data_dir, output).tree().drop("copies")
 
 
+@job
 def outlier_svm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Detect outlier cards with a linear classifier that pays more for missing the rare class."""
     return OutlierStudy.from_tables(spark, data_dir, output).svm().drop("copies")
 
 
+@job
 def outlier_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Detect outlier cards with logistic regression fitted on classes resampled to equal size."""
     return OutlierStudy.from_tables(spark, data_dir, output).logistic().drop("copies")
 
 
+@job
 def outlier_model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study: write the cohorts' correlations, fit all three classifiers and compare them."""
     study = OutlierStudy.from_tables(spark, data_dir, output)

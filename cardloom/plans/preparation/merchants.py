@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.catalog import job
 from cardloom.functions.aggregates import first_present, flag_consensus, highest_level
 from cardloom.functions.numbers import nan_as_null
 from cardloom.sources.outputs import Output
@@ -46,6 +47,7 @@ def read_clean_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_merchants(read_table(spark, data_dir, "merchants"))
 
 
+@job
 def clean_merchants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one row per merchant with a valid record.
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom.catalog import job
 from cardloom.functions.calendar import ALL_PARTS, calendar_parts, epoch_seconds
 from cardloom.operators.gaps import Gaps
 from cardloom.operators.numbering import number_rows
@@ -116,6 +117,7 @@ def read_enriched_sources(spark: SparkSession, data_dir: str) -> dict[str, DataF
     return {source: enrich_purchases(rows, merchants, hotspots[source]) for source, rows in sources.items()}
 
 
+@job
 def clean_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None, merchant_gap: bool = True
 ) -> DataFrame:
@@ -129,6 +131,7 @@ def clean_transactions(
     return stack_frames(dict(zip(sources, tables)), "source")
 
 
+@job
 def enrich_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a table of clean purchases with merchant attributes per source, and return both together."""
     folder, sources = Output(spark, output), read_enriched_sources(spark, data_dir)
@@ -136,6 +139,7 @@ def enrich_transactions(spark: SparkSession, data_dir: str, output: str | None =
     return stack_frames(dict(zip(sources, tables)), "source")
 
 
+@job
 def enriched_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the enriched purchases as headed CSV, a folder per source, and read the export back.
 
@@ -152,6 +156,7 @@ def enriched_csv_round_trip(spark: SparkSession, data_dir: str, output: str | No
     return stack_frames(dict(zip(sources, tables)), "source")
 
 
+@job
 def transactions_in_time_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the historical purchases with their ``position`` in time; files in name order ascend by it."""
     purchases = read_table(spark, data_dir, "historical_transactions")

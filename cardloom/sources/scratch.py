@@ -25,10 +25,10 @@ def shared_folder(spark: SparkSession) -> str:
     if location is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        location = tempfile.mkdtemp(prefix="cardloom-")
-    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardloom-"))
+    elif context.getCheckpointDir() is None:
         context.setCheckpointDir(location)
-    return location
+    return location or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -94,6 +94,10 @@ class KeyedTable:
         self.max_versions = max_versions
         self.versions = Versions(spark, location)
 
+    def labels(self) -> list[str]:
+        """The labels of the upserts that have been applied, oldest first."""
+        return [version.rpartition("/")[2].split("-", 2)[2] for version in self.versions.finished("upsert-*")]
+
     def has(self, label: str) -> bool:
         """Whether the upsert with this label has been applied."""
         return bool(self.versions.finished(f"upsert-{label}"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cardloom.catalog import job
 from cardloom.functions.text import literal, quoted
 from cardloom.models.regression import RegressionModel
 from cardloom.operators.reshape import keep_columns, melt_values, replace_columns, union_all, without_nan
@@ -22,11 +23,12 @@ from cardloom.plans.model_inputs.labels import train_validation_split
 from cardloom.plans.model_inputs.preprocessing import store_model_inputs
 from cardloom.sources.outputs import Output
 from cardloom.sources.scratch import store
-from cardloom.sources.tables import read_table, small_frame
+from cardloom.sources.tables import read_table
 from cardloom.sources.versioned import AppendTable, KeyedTable, Versions
 from cardloom.streaming.arrivals import read_arrivals, run_aggregation, run_stream
 
 
+@job
 def stream_card_features(
     spark: SparkSession, data_dir: str, output: str | None = None, recipe: Recipe = RAW_PURCHASES
 ) -> DataFrame:
@@ -102,6 +104,7 @@ def score_arriving_cards(
     return table.read()
 
 
+@job
 def stream_score_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score test cards as they arrive, next to the ``batch_prediction`` that scoring them at once gives.
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom.catalog import job
 from cardloom.plans.preparation.merchants import consolidate_merchants
 from cardloom.sources.outputs import Output
 from cardloom.sources.versioned import KeyedTable
 from cardloom.streaming.arrivals import read_arrivals, run_aggregation
 
 
+@job
 def stream_merchant_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the merchants that new or duplicate records change. The state per merchant has a fixed size."""
     folder, merchants = Output(spark, output), consolidate_merchants(read_arrivals(spark, data_dir, "merchants"))

@@ -135,10 +135,10 @@ def _csv_lines(chance: random.Random) -> list[dict]:
         "Train": "c1,2017-03,1,2,0,0.1",
     }
     # Deliberately corrupted fields.
-    damage = ["", "NA", "NaN", '""', '"NA"', "nan", " 1", "1 ", "1.00", "1.5", "+1", "-0", "007", "1e3", "1d", "Infinity"]
+    damage = ["", "NA", "NaN", '""', '"NA"', "nan", " 1", "1 ", "1.00", "1.5", "+1", "-0", "007", "1e3", "1d"]
     damage += ["2147483648", "9223372036854775808", "٣", '"1"', '"a,""b"""', '"open', '"a"b', 'a"b', "1,1", "é", "1\n"]
     damage += ["2017-13", "2017-3", "2017-03-01", "2017-02-29 00:00:00", "2017-03-09 24:00:00", "2017-03-12 02:30:00"]
-    damage += ["2017-03-09 14:05:60", "2017-03-09T14:05:00", '"' + 'x""' * 9_000 + '"']
+    damage += ["Infinity", "2017-03-09 14:05:60", "2017-03-09T14:05:00", '"' + 'x""' * 9_000 + '"']
     rows = []
     for feed, line in good.items():
         fields = line.split(",")
