@@ -34,3 +34,15 @@ def first_present(value: str, order: str) -> str:
 def share_of(value: str, wanted: bool | int | str) -> str:
     """The share of ``wanted`` among the group's non-null values; null if it has none."""
     return f"try_divide(count_if({value} = {literal(wanted)}), count({value}))"
+
+
+def top_among(value: str, domain: Sequence[bool | int | str]) -> str:
+    """The group's most frequent value, the smallest on a tie, for a column with no values but ``domain``."""
+    counts = {literal(option): f"count_if({value} = {literal(option)})" for option in sorted(domain)}
+    cases = " ".join(f"WHEN {count} THEN {option}" for option, count in counts.items())
+    return f"CASE greatest(1, {', '.join(counts.values())}) {cases} END"
+
+
+def distinct_among(value: str, domain: Sequence[bool | int | str]) -> str:
+    """The group's number of distinct values, for a column with no values but ``domain``."""
+    return " + ".join(f"least(count_if({value} = {literal(option)}), 1)" for option in domain)

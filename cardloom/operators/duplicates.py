@@ -10,23 +10,22 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import literal, quoted
 from cardloom.operators.reshape import without_nan
 from cardloom.operators.skew import find_heavy_keys, lookup_join
+from cardloom.sources.scratch import store
 
 
 def later_copies(frame: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """Rows that equal an earlier row in ``columns``, with that first row's id as ``first_<row_id>``.
 
-    Earlier means a smaller ``row_id``. Null equals null.
+    Earlier means a smaller ``row_id``. Null equals null. Copies are rare in most tables, so hashes are
+    counted first, and only rows whose hash recurs are compared in full.
     """
-    first = f"first_{row_id}"
-    keyed = frame.withColumn("_key", F.struct(*columns))
-    repeated = (
-        keyed.groupBy("_key")
-        .agg(F.min(row_id).alias(first), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-        .drop("_rows")
-    )
-    copies = lookup_join(keyed, repeated, find_heavy_keys(keyed, ["_key"]), row_id, "inner")
-    return copies.where(F.col(row_id) != F.col(first)).drop("_key")
+    first, hashed = f"first_{row_id}", frame.withColumn("_hash", F.xxhash64(*columns))
+    recurring = store(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    heavy = find_heavy_keys(hashed, ["_hash"])
+    suspects = store(lookup_join(hashed, recurring, heavy, row_id, "inner")).withColumn("_key", F.struct(*columns))
+    firsts = suspects.groupBy("_hash", F.col("_key").alias("_first_key")).agg(F.min(row_id).alias(first))
+    copies = lookup_join(suspects, firsts, heavy, row_id, "inner").where("_key = _first_key")
+    return copies.where(F.col(row_id) != F.col(first)).drop("_hash", "_key", "_first_key")
 
 
 def conflicts(frame: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import floor_divide
 from cardloom.functions.text import quoted
+from cardloom.operators.reshape import keep_columns
 from cardloom.operators.skew import HeavyKeys
 
 _SECONDS_PER_DAY = 86_400
@@ -35,12 +36,14 @@ class Gaps:
         """For keys that fit in a task: one shuffle on the common columns serves every gap."""
         first_key, *other_keys = self.keys.values()
         common = [column for column in first_key if all(column in key for key in other_keys)]
-        order = Window.orderBy(self.time, self.row_id)
-        gaps = {
-            name: F.col(self.time) - F.lag(self.time).over(order.partitionBy(*key))
-            for name, key in self.keys.items()
-        }
-        return events.repartition(*common).withColumns(gaps)
+        result = events.repartition(*common)
+        # The common key comes last, so the rows leave sorted by it. Longer keys are led by their hash, which
+        # settles most comparisons of the sort without a look at the rows.
+        for name, key in sorted(self.keys.items(), key=lambda gap: -len(gap[1])):
+            group = key if len(key) == 1 else [F.xxhash64(*key), *key]
+            previous = F.lag(self.time).over(Window.partitionBy(*group).orderBy(self.time, self.row_id))
+            result = result.withColumn(name, F.col(self.time) - previous)
+        return keep_columns(result, [*events.columns, *self.keys])
 
     def add_by_day(self, events: DataFrame) -> DataFrame:
         """For keys of any size: no window sees more than one row per second of a day, or per day."""

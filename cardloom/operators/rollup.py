@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.aggregates import share_of
+from cardloom.functions.aggregates import distinct_among, share_of, top_among
 from cardloom.functions.numbers import nan_as_null
 from cardloom.functions.text import literal, quoted
 from cardloom.operators.reshape import count_values, without_nan
@@ -26,17 +26,21 @@ STATISTICS = {
     "top": "mode({0}, TRUE)",
 }
 _ZERO_WHEN_EMPTY = ("sum", "count", "nunique")
-_NEED_EVERY_VALUE = ("nunique", "top")
+_OVER_KNOWN_VALUES = {"nunique": distinct_among, "top": top_among}
 
 
 @dataclass(frozen=True)
 class Feature:
-    """One output column: its name, what it summarises and the aggregate that computes it."""
+    """One output column: its name, what it summarises and the aggregate that computes it.
+
+    ``keeps_values`` says that the aggregate's state grows with a key's distinct values.
+    """
 
     name: str
     column: str
     statistic: str
     aggregate: str
+    keeps_values: bool = False
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,8 @@ class Recipe:
         tops: Columns whose most frequent value, the smallest on a tie, gives ``COLUMN_top``.
         prefix: Put before every feature name.
         custom: Further statistics, as aggregate SQL in which ``{0}`` stands for the column.
+        domains: Columns that are certain to hold only the given values. Their distinct counts and top
+            values then come from the same cheap counters as their shares.
     """
 
     statistics: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -56,6 +62,7 @@ class Recipe:
     tops: Sequence[str] = ()
     prefix: str = ""
     custom: Mapping[str, str] = field(default_factory=dict)
+    domains: Mapping[str, Sequence[bool | int | str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         uses = Counter(feature.name.lower() for feature in self.features)
@@ -71,8 +78,10 @@ class Recipe:
         def plain(column: str, statistic: str) -> Feature:
             if statistic not in templates:
                 raise ValueError(f"unknown statistic {statistic!r}; choose from {sorted(templates)}")
-            aggregate = templates[statistic].format(quoted(column))
-            return Feature(f"{self.prefix}{column}_{statistic}", column, statistic, aggregate)
+            name, from_counters = f"{self.prefix}{column}_{statistic}", _OVER_KNOWN_VALUES.get(statistic)
+            if from_counters and column in self.domains:
+                return Feature(name, column, statistic, from_counters(quoted(column), self.domains[column]))
+            return Feature(name, column, statistic, templates[statistic].format(quoted(column)), bool(from_counters))
 
         def share(column: str, value: bool | int | str) -> Feature:
             name = f"{self.prefix}{column}_{value}_ratio"
@@ -87,12 +96,12 @@ class Recipe:
     @property
     def running_features(self) -> list[Feature]:
         """The features whose state has a fixed size, however many rows a key has."""
-        return [feature for feature in self.features if feature.statistic not in _NEED_EVERY_VALUE]
+        return [feature for feature in self.features if not feature.keeps_values]
 
     @property
     def value_features(self) -> list[Feature]:
         """The features whose state grows with a key's distinct values."""
-        return [feature for feature in self.features if feature.statistic in _NEED_EVERY_VALUE]
+        return [feature for feature in self.features if feature.keeps_values]
 
     @property
     def value_columns(self) -> list[str]:

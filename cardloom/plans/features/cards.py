@@ -24,23 +24,23 @@ from cardloom.plans.preparation.purchases import enrich_purchases, find_hotspots
 from cardloom.sources.tables import read_purchase_sources, read_table
 
 
-def summarise_raw_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Per purchase source, the wide summary of every card, straight from the raw tables.
+def summarise_raw_sources(spark: SparkSession, data_dir: str, cards: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Per purchase source, the wide summary of every card, or at least of ``cards``, from the raw tables.
 
-    After the merchant join, one shuffle by card serves both gaps and all aggregates.
+    After the merchant join, one shuffle by card serves both gaps, the choice of cards and all aggregates.
     """
     sources, merchants = read_purchase_sources(spark, data_dir), read_clean_merchants(spark, data_dir)
     hotspots = find_hotspots(sources)
-    return {
-        source: enrich_purchases(
-            sources[source],
-            merchants,
-            hotspots[source],
-            then_light=partial(aggregate_features, key="card_id", features=recipe.features),
-            then_heavy=partial(summarise_heavy_keys, key="card_id", recipe=recipe),
-        )
-        for source, recipe in WIDE_RECIPES.items()
-    }
+
+    def summary(source: str, recipe: Recipe) -> DataFrame:
+        def light(rows: DataFrame) -> DataFrame:
+            wanted = rows if cards is None else rows.join(cards.select("card_id"), "card_id")
+            return aggregate_features(wanted, "card_id", recipe.features)
+
+        heavy = partial(summarise_heavy_keys, key="card_id", recipe=recipe)
+        return enrich_purchases(sources[source], merchants, hotspots[source], light, heavy)
+
+    return {source: summary(source, recipe) for source, recipe in WIDE_RECIPES.items()}
 
 
 def summarise_enriched_sources(historical: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
@@ -63,7 +63,8 @@ def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     It holds the calendar parts of the activation month and, for historical purchases and again for new
     ones (prefix ``merch_``), statistics, category shares and most frequent values of the enriched purchases.
     """
-    return describe_cards(read_table(spark, data_dir, "train_cards"), summarise_raw_sources(spark, data_dir))
+    cards = read_table(spark, data_dir, "train_cards")
+    return describe_cards(cards, summarise_raw_sources(spark, data_dir, cards))
 
 
 def add_raw_features(cards: DataFrame, data_dir: str, recipe: Recipe = RAW_PURCHASES) -> DataFrame:

@@ -72,6 +72,8 @@ _ENRICHED_PURCHASES = Recipe(
         **dict.fromkeys(BAND_COLUMNS, tuple(sorted(BANDS))),
     },
     tops=(*_FLAG_SHARES, *_SUBSECTORS, *_PLACES, *_CALENDAR, *BAND_COLUMNS),
+    # Cleaning leaves no other values in these merchant attributes.
+    domains={"category_1_merchant": MERCHANT_FLAGS, "category_4": MERCHANT_FLAGS, **dict.fromkeys(BAND_COLUMNS, BANDS)},
 )
 
 # New purchases are a card's first at their merchant, so only historical ones have a merchant gap to summarise.

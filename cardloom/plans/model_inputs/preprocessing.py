@@ -43,8 +43,9 @@ _MERCHANT_SPREADS = Recipe(statistics=dict.fromkeys(MERCHANT_MEASURES, ("std",))
 
 def store_model_cards(spark: SparkSession, data_dir: str, with_test: bool = False) -> DataFrame:
     """``card_id``, ``split``, ``target`` and the unprepared model inputs. Test cards have the split 'test'."""
+    wanted = None if with_test else read_table(spark, data_dir, "train_cards")
     cards, summaries = run_together(
-        spark, [lambda: train_validation_split(spark, data_dir), lambda: summarise_raw_sources(spark, data_dir)]
+        spark, [lambda: train_validation_split(spark, data_dir), lambda: summarise_raw_sources(spark, data_dir, wanted)]
     )
     if with_test:
         cards = union_all([cards, read_table(spark, data_dir, "test_cards").withColumn("split", F.lit(TEST))])
