@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from cardloom.catalog import all_jobs
-from cardloom.plans.features.cards import describe_cards, summarise_enriched_sources
+from cardloom.plans.features.cards import describe_cards, summarise_enriched
 from cardloom.plans.ingest.deliveries import import_csv_files
 from cardloom.plans.loyalty.experiment import Experiment
 from cardloom.plans.loyalty.prediction import LOYALTY_NETWORK, LOYALTY_TREES, score_cards
@@ -51,8 +51,9 @@ def enrich(spark: SparkSession, purchases: str, merchants: str, output: str) ->
 
 def features(spark: SparkSession, cards: str, historical: str, new: str, output: str) -> None:
     """Build the wide features of one card table from both enriched purchase tables."""
-    summaries = summarise_enriched_sources(spark.read.parquet(historical), spark.read.parquet(new))
-    describe_cards(spark.read.parquet(cards), summaries).write.parquet(output)
+    locations = {"historical": historical, "new": new}
+    summaries = {source: summarise_enriched(spark.read.parquet(locations[source]), source) for source in locations}
+    describe_cards(spark.read.parquet(cards), **summaries).write.parquet(output)
 
 
 def fit(spark: SparkSession, features: str, output: str, network: bool = False) -> None:

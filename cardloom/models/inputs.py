@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import finite
-from cardloom.functions.text import literals, quoted
+from cardloom.functions.text import literal, literals, quoted
 from cardloom.operators.encoding import Vocabulary
 from cardloom.operators.imputation import DEVIATION_FLOOR, MedianFill
 from cardloom.operators.quantiles import Summary
@@ -21,8 +21,8 @@ from cardloom.operators.tasks import run_together
 from cardloom.sources.filesystem import Folder
 from cardloom.sources.scratch import freeze
 
-ROWS_PER_PARTITION = 25_000
-MIN_PARTITIONS = 4
+# Scaled values are held within this, so that even an absurd input fits single precision.
+_SCALED_LIMIT = 1e30
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,8 @@ class InputEncoder:
         median = f"array({literals(self.fill.medians.values())})[place]"
         centre = f"array({literals(summary.mean or 0.0 for summary in filled)})[place]"
         spread = f"array({literals((summary.std or 0.0) + DEVIATION_FLOOR for summary in filled)})[place]"
+        scaled = f"(coalesce({finite('x')}, {median}) - {centre}) / {spread}"
+        held = f"least(greatest({scaled}, {literal(-_SCALED_LIMIT)}), {literal(_SCALED_LIMIT)})"
         flagged = f"CAST(array({literals(map(names.index, self.fill.flagged))}) AS ARRAY<INT>)"
 
         coded = self.vocabulary.encode(frame, self.key)
@@ -73,7 +75,7 @@ class InputEncoder:
         numbers = ", ".join(f"double({quoted(name)})" for name in names)
         return coded.selectExpr(*others, f"array({numbers}) AS _numbers").selectExpr(
             *others,
-            f"transform(_numbers, (x, place) -> (coalesce({finite('x')}, {median}) - {centre}) / {spread}) AS _scaled",
+            f"transform(_numbers, (x, place) -> {held}) AS _scaled",
             f"transform({flagged}, place -> {finite('_numbers[place]')} IS NULL) AS _flags",
         )
 
@@ -121,7 +123,7 @@ class Examples:
             "inputs",
         )
         count, mean, low, high = rows.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
-        partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
+        partitions = _partitions_for(count)
         dealt = rows.repartition(partitions, "_order").sortWithinPartitions("_order").drop("_order")
         return cls(freeze(dealt), partitions, Summary(count, mean, None, low, high), tuple(category_sizes))
 
@@ -131,6 +133,11 @@ class Examples:
         return self.labels.minimum != self.labels.maximum
 
 
+def _partitions_for(rows: int) -> int:
+    """At least four; small ones until there are enough to keep a few dozen cores busy; never very large ones."""
+    return max(4, min(rows // 10_000, 64), math.ceil(rows / 200_000))
+
+
 def with_vector(frame: DataFrame) -> DataFrame:
     """Add ``features``: the ``inputs`` array as the vector that MLlib takes."""
     return frame.withColumn("features", array_to_vector("inputs"))

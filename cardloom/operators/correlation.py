@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import finite
 from cardloom.functions.text import literals, quoted
-from cardloom.operators.reshape import melt_numbers
+from cardloom.operators.reshape import melt_numbers, union_all, with_groups
 from cardloom.operators.tasks import Batches, map_batches
 
 # A sum of squared deviations this small, next to the terms it came from, has lost too many digits.
@@ -31,7 +31,8 @@ def target_correlations(frame: DataFrame, columns: Sequence[str], target: str) -
     """Each column's correlation with ``target``: ``feature``, ``rows`` and ``corr``."""
     values = melt_numbers(frame.withColumn("_target", F.expr(finite(quoted(target)))), columns, ["_target"])
     corr = _pearson("regr_sxy(_target, value)", "regr_sxx(_target, value)", "regr_syy(_target, value)")
-    return values.groupBy("feature").agg(F.expr("regr_count(_target, value) AS rows"), F.expr(f"{corr} AS corr"))
+    features = with_groups(values, "feature", columns).groupBy("feature")
+    return features.agg(F.expr("regr_count(_target, value) AS rows"), F.expr(f"{corr} AS corr"))
 
 
 def rank_correlations(correlations: DataFrame) -> DataFrame:
@@ -41,10 +42,13 @@ def rank_correlations(correlations: DataFrame) -> DataFrame:
     return ranking.selectExpr("posexplode(all)").selectExpr("col.row.*", "pos + 1 AS position")
 
 
-def correlation_matrix(frame: DataFrame, columns: Sequence[str], cohort: str = "'all'") -> DataFrame:
+def correlation_matrix(
+    frame: DataFrame, columns: Sequence[str], cohort: str = "'all'", cohorts: Sequence[str] = ("all",)
+) -> DataFrame:
     """``cohort``, ``col_a``, ``col_b``, ``rows`` and ``corr`` for every pair with ``col_a <= col_b``.
 
-    ``cohort`` is a text expression with a few non-null values, each of which gets its own matrix.
+    The expression ``cohort`` puts each row in one of ``cohorts``, each of which gets its own matrix.
+
     Hundreds of columns make tens of thousands of pairs, too many for one aggregate each, and MLlib cannot
     skip gaps pair by pair. So each task reduces its rows to one set of moments by matrix products, and
     Spark merges those per pair: the shuffle depends on the number of tasks and columns, not of rows.
@@ -57,9 +61,14 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str], cohort: str = "
         "cohort string, a bigint, b bigint, rows double, "
         "mean_a double, mean_b double, squares_a double, squares_b double, products double",
     )
+    every_pair = (
+        frame.sparkSession.range(len(names), numPartitions=1)
+        .selectExpr("id AS a", f"explode(sequence(id, {len(names) - 1})) AS b")
+        .selectExpr("*", f"explode(array({literals(cohorts)})) AS cohort", "0D AS rows")
+    )
     # Distances are taken from the means of the task with most rows, so a constant column stays exactly 0.
     pair = Window.partitionBy("cohort", "a", "b")
-    shifted = moments.withColumns(
+    shifted = union_all([moments, every_pair]).withColumns(
         {f"mean_{side}": F.col(f"mean_{side}") - F.max_by(f"mean_{side}", "rows").over(pair) for side in "ab"}
     )
 

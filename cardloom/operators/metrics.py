@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import literal, literals, quoted
+from cardloom.operators.reshape import with_groups
 
 
 def regression_metrics(
@@ -18,7 +19,7 @@ def regression_metrics(
 ) -> DataFrame:
     """``rows``, ``rmse``, ``prediction_min`` and ``prediction_max`` of two numeric expressions."""
     outcomes = frame.selectExpr(quoted(by), f"{actual} AS actual", f"{predicted} AS predicted")
-    return _grouped(outcomes, by, groups).agg(
+    return with_groups(outcomes, by, groups).groupBy(by).agg(
         F.expr("count(actual - predicted) AS rows"),
         F.expr("sqrt(avg(pow(actual - predicted, 2))) AS rmse"),
         F.expr("min(predicted) AS prediction_min"),
@@ -36,7 +37,7 @@ def classification_metrics(
     outcomes = frame.selectExpr(
         quoted(by), f"{actual} AS actual", f"{predicted} AS predicted", f"{weight} AS weight"
     )
-    cells = _grouped(outcomes, by, groups).agg(
+    cells = with_groups(outcomes, by, groups).groupBy(by).agg(
         F.expr("sum(IF(actual AND predicted, weight, 0)) AS tp"),
         F.expr("sum(IF(NOT actual AND predicted, weight, 0)) AS fp"),
         F.expr("sum(IF(actual AND NOT predicted, weight, 0)) AS fn"),
@@ -64,9 +65,3 @@ def confusion_matrix(frame: DataFrame, actual: str, predicted: str, positive: st
     return cells.selectExpr(
         f"stack(4, {no}, {no}, tn, {no}, {yes}, fp, {yes}, {no}, fn, {yes}, {yes}, tp) AS (actual, predicted, rows)"
     )
-
-
-def _grouped(outcomes: DataFrame, by: str, groups: Sequence[int | str]) -> GroupedData:
-    """Group the outcomes, adding to each listed group a row of nulls that no figure counts."""
-    placeholders = outcomes.sparkSession.sql(f"SELECT explode(array({literals(groups)}))").toDF(by)
-    return outcomes.unionByName(placeholders, allowMissingColumns=True).groupBy(by)

@@ -53,6 +53,11 @@ def stack_frames(frames: Mapping[str, DataFrame], origin: str) -> DataFrame:
     )
 
 
+def with_groups(frame: DataFrame, column: str, values: Iterable[int | str]) -> DataFrame:
+    """Add an otherwise null row for each value, so that grouping by ``column`` leaves none of them out."""
+    return union_all([frame, frame.sparkSession.sql(f"SELECT explode(array({literals(values)}))").toDF(column)])
+
+
 def melt_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``feature`` is its name, ``value`` a finite double or null.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardloom.catalog import job
 from cardloom.functions.numbers import finite
-from cardloom.functions.text import literals, quoted
+from cardloom.functions.text import quoted
 from cardloom.operators.numbering import number_rows
-from cardloom.operators.reshape import count_values, melt_values, stack_frames, values_as_text, without_nan
+from cardloom.operators.reshape import count_values, melt_values, stack_frames, values_as_text, with_groups, without_nan
 from cardloom.plans.features.recipes import CARD_CATEGORIES
 from cardloom.sources.schemas import PURCHASE_SOURCES, RAW_TABLES
 from cardloom.sources.tables import read_table
@@ -51,9 +51,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     kinds = [kind for kind in counts.schema["value"].dataType.names if kind in ("int", "bigint", "double")]
     number = f"coalesce({''.join(f'double(value.{quoted(kind)}), ' for kind in kinds)}double(NULL))"
     values = counts.selectExpr("column_name", "value IS NOT NULL AS present", f"{number} AS number", "count")
-    every_column = table.sparkSession.sql(f"SELECT explode(array({literals(table.columns)})) AS column_name")
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        with_groups(values, "column_name", table.columns)
         .groupBy("column_name")
         .agg(
             F.expr("sum(IF(NOT present, count, 0)) AS missing_rows"),

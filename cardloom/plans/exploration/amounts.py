@@ -9,9 +9,10 @@ from cardloom.catalog import job
 from cardloom.functions.numbers import finite, nan_as_null, sign_side
 from cardloom.operators.distributions import histogram, scott_bins
 from cardloom.operators.duplicates import add_frequency
+from cardloom.operators.reshape import with_groups
 from cardloom.sources.outputs import Output
 from cardloom.sources.scratch import store
-from cardloom.sources.tables import read_table, small_frame
+from cardloom.sources.tables import read_table
 
 # An amount recurs when more than this many purchases have it.
 RARE_AMOUNT_LIMIT = 10
@@ -31,10 +32,9 @@ def recurring_amounts(counts: DataFrame) -> DataFrame:
 
 def funnel(counts: DataFrame) -> DataFrame:
     """Per side, the purchases and distinct amounts in ``counts``: all of them, and those that recur."""
-    sides = [("positive",), ("negative",), ("zero",), ("missing",)]
     frequent = f"purchase_amount IS NOT NULL AND purchases > {RARE_AMOUNT_LIMIT}"
     return (
-        counts.unionByName(small_frame(counts.sparkSession, sides, "side string"), allowMissingColumns=True)
+        with_groups(counts, "side", ["positive", "negative", "zero", "missing"])
         .groupBy("side")
         .agg(
             F.expr("sum(coalesce(purchases, 0)) AS purchases"),

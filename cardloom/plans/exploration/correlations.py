@@ -31,7 +31,7 @@ def correlate_pairs(cards: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def compare_cohorts(cards: DataFrame) -> DataFrame:
     """The correlation matrices of normal and of outlier cards, from one scan, and their difference."""
-    matrices = correlation_matrix(cards, COHORT_COLUMNS, cohort=COHORT)
+    matrices = correlation_matrix(cards, COHORT_COLUMNS, COHORT, [NORMAL, OUTLIER])
     pairs = matrices.groupBy("col_a", "col_b").agg(
         F.expr(f"max(corr) FILTER (WHERE cohort = '{NORMAL}') AS normal_corr"),
         F.expr(f"max(corr) FILTER (WHERE cohort = '{OUTLIER}') AS outlier_corr"),

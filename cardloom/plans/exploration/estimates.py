@@ -9,12 +9,12 @@ from cardloom.catalog import job
 from cardloom.functions.calendar import month_start
 from cardloom.functions.numbers import finite
 from cardloom.functions.text import literals
-from cardloom.operators.reshape import melt_numbers
+from cardloom.operators.reshape import melt_numbers, with_groups
 from cardloom.plans.features.cards import card_features
 from cardloom.plans.features.recipes import RAW_PURCHASES
 from cardloom.plans.model_inputs.columns import CONTINUOUS_INPUTS
 from cardloom.sources.scratch import store
-from cardloom.sources.tables import read_all_purchases, read_table, small_frame
+from cardloom.sources.tables import read_all_purchases, read_table
 
 # An amount is common from this share of all purchases on. The sketch errs by under 0.03% of them.
 COMMON_AMOUNT_SHARE = 0.0015
@@ -95,11 +95,11 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every continuous model input, each a real value within 0.05% of the true rank."""
     percents = (25, 50, 75)
     values = melt_numbers(store(card_features(spark, data_dir).selectExpr(*CONTINUOUS_INPUTS)), CONTINUOUS_INPUTS)
-    every_feature = small_frame(spark, [(name, None) for name in CONTINUOUS_INPUTS], "feature string, value double")
-    sketches = values.unionByName(every_feature).groupBy("feature").agg(
-        F.count("value").alias("cards"),
-        F.percentile_approx("value", [percent / 100 for percent in percents], 2_000).alias("quartiles"),
-    )
-    return sketches.selectExpr("*", f"posexplode(array({literals(percents)})) AS (place, percent)").selectExpr(
-        "feature", "percent", "cards", "quartiles[place] AS value"
+    quartiles = F.percentile_approx("value", [percent / 100 for percent in percents], 2_000)
+    return (
+        with_groups(values, "feature", CONTINUOUS_INPUTS)
+        .groupBy("feature")
+        .agg(F.count("value").alias("cards"), quartiles.alias("quartiles"))
+        .selectExpr("*", f"posexplode(array({literals(percents)})) AS (place, percent)")
+        .selectExpr("feature", "percent", "cards", "quartiles[place] AS value")
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,17 +42,16 @@ def summarise_raw_sources(spark: SparkSession, data_dir: str, cards: DataFrame |
     return {source: summary(source, recipe) for source, recipe in WIDE_RECIPES.items()}
 
 
-def summarise_enriched_sources(historical: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
-    """The same summaries from purchase tables that are already enriched."""
-    enriched = {"historical": historical, "new": new}
-    return {source: summarise(enriched[source], "card_id", recipe) for source, recipe in WIDE_RECIPES.items()}
+def summarise_enriched(purchases: DataFrame, source: str) -> DataFrame:
+    """The same summary of one source, 'historical' or 'new', from purchases that are already enriched."""
+    return summarise(purchases, "card_id", WIDE_RECIPES[source])
 
 
-def describe_cards(cards: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
-    """Split each card's activation month into calendar parts and attach its purchase summaries."""
+def describe_cards(cards: DataFrame, historical: DataFrame, new: DataFrame) -> DataFrame:
+    """Split each card's activation month into calendar parts and attach the summaries of both sources."""
     activation = calendar_parts("first_active_month", "first_active_month", ACTIVATION_PARTS)
     dated = cards.selectExpr("*", *activation).drop("first_active_month")
-    return attach_summaries(dated, "card_id", [(summaries[source], WIDE_RECIPES[source]) for source in WIDE_RECIPES])
+    return attach_summaries(dated, "card_id", [(historical, WIDE_RECIPES["historical"]), (new, WIDE_RECIPES["new"])])
 
 
 @job
@@ -64,7 +62,7 @@ def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ones (prefix ``merch_``), statistics, category shares and most frequent values of the enriched purchases.
     """
     cards = read_table(spark, data_dir, "train_cards")
-    return describe_cards(cards, summarise_raw_sources(spark, data_dir, cards))
+    return describe_cards(cards, **summarise_raw_sources(spark, data_dir, cards))
 
 
 def add_raw_features(cards: DataFrame, data_dir: str, recipe: Recipe = RAW_PURCHASES) -> DataFrame:

@@ -5,21 +5,30 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.catalog import job
-from cardloom.operators.reshape import stack_frames, union_all
+from cardloom.operators.reshape import stack_frames
 from cardloom.operators.tasks import run_together
-from cardloom.plans.features.cards import describe_cards, summarise_enriched_sources
+from cardloom.plans.features.cards import describe_cards, summarise_enriched
 from cardloom.plans.preparation.merchants import consolidate_merchants
 from cardloom.plans.preparation.purchases import attach_merchants, clean_purchases
 from cardloom.sources.outputs import Output, log
-from cardloom.sources.scratch import store
 from cardloom.sources.tables import read_table_at, table_locations
 from cardloom.sources.versioned import Versions
 
+STAGES = (
+    "merchants",
+    "historical_clean",
+    "new_clean",
+    "historical_enriched",
+    "new_enriched",
+    "train_features",
+    "test_features",
+)
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -43,7 +52,11 @@ class Preparation:
         self.actions: dict[str, str] = {}
 
     def run(self) -> Preparation:
-        """Bring all seven stages up to date."""
+        """Bring all stages up to date.
+
+        Each source's card summary is kept as well. Train and test features share it, and a delivery to one
+        source leaves the other's alone.
+        """
         self._together(
             ("merchants", consolidate_merchants, "merchants_raw"),
             ("historical_clean", clean_purchases, "historical_transactions_raw"),
@@ -53,17 +66,14 @@ class Preparation:
             ("historical_enriched", attach_merchants, "historical_clean", "merchants"),
             ("new_enriched", attach_merchants, "new_clean", "merchants"),
         )
-
-        @cache
-        def summaries(historical: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
-            planned = summarise_enriched_sources(historical, new)
-            return dict(zip(planned, run_together(self.spark, [partial(store, rows) for rows in planned.values()])))
-
-        def features(cards: DataFrame, historical: DataFrame, new: DataFrame) -> DataFrame:
-            return describe_cards(cards, summaries(historical, new))
-
-        for dataset in ("train", "test"):
-            self.stage(f"{dataset}_features", features, f"{dataset}_cards_raw", "historical_enriched", "new_enriched")
+        self._together(
+            ("historical_summary", partial(summarise_enriched, source="historical"), "historical_enriched"),
+            ("new_summary", partial(summarise_enriched, source="new"), "new_enriched"),
+        )
+        self._together(
+            ("train_features", describe_cards, "train_cards_raw", "historical_summary", "new_summary"),
+            ("test_features", describe_cards, "test_cards_raw", "historical_summary", "new_summary"),
+        )
         return self
 
     def stage(self, name: str, build: Callable[..., DataFrame], *inputs: str) -> None:
@@ -85,11 +95,12 @@ class Preparation:
         rows.write.parquet(location)
 
     def report(self) -> DataFrame:
-        """Per finished ``stage``: the ``action`` that this run took and the stored ``row_count``."""
-        return union_all(
-            self.tables[name].rows.selectExpr(f"'{name}' AS stage", f"'{action}' AS action", "count(*) AS row_count")
-            for name, action in self.actions.items()
-        )
+        """Per ``stage`` of a finished run: the ``action`` that it took and the stored ``row_count``."""
+        counts = {
+            name: self.tables[name].rows.selectExpr(f"'{self.actions[name]}' AS action", "count(*) AS row_count")
+            for name in STAGES
+        }
+        return stack_frames(counts, "stage")
 
     def _together(self, *stages: tuple) -> None:
         run_together(self.spark, [partial(self.stage, *stage) for stage in stages])

@@ -54,7 +54,7 @@ def store_model_cards(spark: SparkSession, data_dir: str, with_test: bool = Fals
 
 def store_model_inputs(cards: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
     """The same table for cards that already have a ``split``, from the given purchase summaries."""
-    return store(keep_columns(describe_cards(cards, summaries), MODEL_COLUMNS))
+    return store(keep_columns(describe_cards(cards, **summaries), MODEL_COLUMNS))
 
 
 def fit_encoder(cards: DataFrame) -> InputEncoder:
@@ -88,7 +88,7 @@ def fill_test_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def train_test_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wide feature, the gaps among train and test cards, and test cards with an unseen category."""
-    cards = store(describe_cards(read_all_cards(spark, data_dir), summarise_raw_sources(spark, data_dir)))
+    cards = store(describe_cards(read_all_cards(spark, data_dir), **summarise_raw_sources(spark, data_dir)))
     features = [name for name in cards.columns if name not in ("dataset", "card_id", "target")]
     continuous = [name for name in features if name not in CATEGORICAL_INPUTS]
 

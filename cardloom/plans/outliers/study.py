@@ -32,7 +32,7 @@ from cardloom.sources.outputs import Output
 from cardloom.sources.scratch import store
 
 TREE_DEPTH = 9
-LOGISTIC_PENALTY = 1e-3
+LOGISTIC_PENALTY = 0.01
 
 
 class OutlierStudy:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import literal, quoted
 
 SKIPPED, ACCEPTED = "skipped", "accepted"
-REJECTIONS = ("bad_shape", "bad_value", "missing_required")
-VERDICTS = (SKIPPED, *REJECTIONS, ACCEPTED)
+VERDICTS = (SKIPPED, "bad_shape", "bad_value", "missing_required", ACCEPTED)
+IS_SKIPPED = "line_no = 1 OR coalesce(line_text, '') = ''"
 
 # The ways in which a delivery spells a missing value.
 MISSING_MARKERS = ("", "NA", "NaN")
@@ -61,7 +61,7 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     misfits = [f"({text} IS NOT NULL AND {quoted(name)} IS NULL)" for name, text in texts.items()]
     absences = [f"{quoted(name)} IS NULL" for name in layout.required]
     verdict = f"""CASE
-        WHEN line_no = 1 OR coalesce(line_text, '') = '' THEN '{SKIPPED}'
+        WHEN {IS_SKIPPED} THEN '{SKIPPED}'
         WHEN _fields IS NULL OR size(_fields) != {len(layout.fields)} THEN 'bad_shape'
         WHEN {" OR ".join(misfits)} THEN 'bad_value'
         WHEN {" OR ".join(absences) or "FALSE"} THEN 'missing_required'

@@ -39,14 +39,14 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folders[context]}/{uuid.uuid4().hex}"
 
 
-def store(frame: DataFrame, location: str | None = None) -> DataFrame:
+def store(frame: DataFrame, location: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a new Parquet folder, scratch by default, and return the stored rows.
 
     Jobs call this before they make several passes over a result; each pass then reads only its columns.
     """
     spark = frame.sparkSession
     location = str(location or scratch_path(spark))
-    frame.write.mode("errorifexists").parquet(location)
+    frame.write.parquet(location, mode="errorifexists", partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(location)
 
 

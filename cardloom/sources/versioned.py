@@ -110,16 +110,20 @@ class KeyedTable:
         if len(self._live_versions()) > self.max_versions:
             self._publish(self.read(), _SNAPSHOT)
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``restrict`` drops whole keys before their versions are shuffled together."""
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``restrict`` drops whole keys before their versions are compared.
+
+        The oldest version holds most rows, and is not shuffled while the changes are small enough for Spark
+        to broadcast their keys.
+        """
         versions = self._live_versions()
-        rows = self._scan(versions)
-        if restrict:
-            rows = restrict(rows)
-        if len(versions) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_version", "_age")
+        oldest = restrict(self._scan(versions[:1])).drop("_version")
+        if len(versions) < 2:
+            return oldest
+        changes = restrict(self._scan(versions[1:]))
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+        return newest.unionByName(oldest.join(changes.select(self.key), self.key, "left_anti"))
 
     def read_all_versions(self) -> DataFrame:
         """The current rows and those they replaced since the last snapshot. Needs no shuffle."""

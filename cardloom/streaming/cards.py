@@ -98,7 +98,8 @@ def score_arriving_cards(
     table = AppendTable(output.spark, output.path("scores"), StructType.fromDDL("card_id string, prediction double"))
 
     def append_scores(batch: DataFrame, label: str) -> None:
-        table.append(model.score(describe_cards(batch, summaries)).select(*table.schema.names), label)
+        own = {source: rows.join(batch, "card_id", "left_semi") for source, rows in summaries.items()}
+        table.append(model.score(describe_cards(batch, **own)).select(*table.schema.names), label)
 
     run_stream(cards, output, append_scores)
     return table.read()
@@ -120,5 +121,5 @@ def stream_score_cards(spark: SparkSession, data_dir: str, output: str | None =
     fits = Versions(spark, folder.path("fit"))
     model_location = f"{fits.latest() if fits.finished() else fits.publish('loyalty', fit)}/model"
     scores = score_arriving_cards(read_arrivals(spark, data_dir, "test_cards"), summaries, model_location, folder)
-    at_once = score_cards(spark, model_location, describe_cards(read_table(spark, data_dir, "test_cards"), summaries))
+    at_once = score_cards(spark, model_location, describe_cards(read_table(spark, data_dir, "test_cards"), **summaries))
     return scores.join(at_once.withColumnRenamed("prediction", "batch_prediction"), "card_id")
