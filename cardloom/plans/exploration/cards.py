@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from cardloom.operators.distributions import density_curves, freedman_diaconis_b
 from cardloom.operators.quantiles import Summary, exact_quantiles, summarise_features
 from cardloom.operators.reshape import count_values, melt_numbers, melt_values, values_as_text
 from cardloom.operators.rollup import Recipe
-from cardloom.operators.tasks import run_together
 from cardloom.plans.exploration.correlations import COHORT_COLUMNS, EXPLORED_COLUMNS, correlate_pairs, rank_by_loyalty
 from cardloom.plans.features.cards import raw_card_features
 from cardloom.plans.features.recipes import RAW_CATEGORICAL
@@ -61,8 +59,7 @@ def explore_training_cards(spark: SparkSession, data_dir: str, output: str | Non
         "histograms": _histograms(values, summaries),
         "density_curves": density_curves(values, summaries),
     }
-    ranking, *_ = run_together(spark, [partial(folder.table, name, rows) for name, rows in tables.items()])
-    return ranking
+    return folder.tables(tables)["ranking"]
 
 
 @job

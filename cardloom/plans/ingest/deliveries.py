@@ -37,27 +37,24 @@ CSV_FILES = {
 _LINE_KEY = ("file_name", "line_no")
 
 
-def load_lines(lines: DataFrame, layout: Layout, location: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse lines into typed rows, and rejected lines with their ``reason``.
-
-    One pass writes both: the typed table is the partition ``verdict=accepted`` of ``location``.
-    """
-    kept_text = F.when(F.col("verdict") != ACCEPTED, F.col("line_text")).alias("line_text")
+def load_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """Parse lines once, into typed rows and rejected lines with their ``reason``."""
+    accepted = F.col("verdict") == ACCEPTED
     judged = judge_lines(lines.where(f"NOT ({IS_SKIPPED})"), layout)
-    judged = store(judged.select(*_LINE_KEY, *layout.fields, kept_text, "verdict"), location, partition_by="verdict")
-    accepted = judged.where(F.col("verdict") == ACCEPTED).select(*_LINE_KEY, *layout.fields)
-    rejected = judged.where(F.col("verdict") != ACCEPTED)
-    return accepted, rejected.select(*_LINE_KEY, F.col("verdict").alias("reason"), "line_text")
+    judged = store(judged.withColumn("line_text", F.when(~accepted, F.col("line_text"))))
+    return (
+        judged.where(accepted).select(*_LINE_KEY, *layout.fields),
+        judged.where(~accepted).select(*_LINE_KEY, F.col("verdict").alias("reason"), "line_text"),
+    )
 
 
 def load_feed(delivery: DataFrame, feed: str, output: Output) -> DataFrame:
-    """Write one feed's typed table under ``FEED`` and its rejected lines as ``FEED_rejected``.
+    """Write one feed's typed table as ``FEED`` and its rejected lines as ``FEED_rejected``.
 
     A line that was received twice counts once.
     """
-    accepted, rejected = load_lines(delivery.where(F.col("feed") == feed).distinct(), FEEDS[feed], output.path(feed))
-    output.table(f"{feed}_rejected", rejected)
-    return accepted
+    accepted, rejected = load_lines(delivery.where(F.col("feed") == feed).distinct(), FEEDS[feed])
+    return output.tables({feed: accepted, f"{feed}_rejected": rejected})[feed]
 
 
 @job

@@ -122,21 +122,15 @@ def clean_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None, merchant_gap: bool = True
 ) -> DataFrame:
     """Write a clean table per purchase source, with calendar parts and gaps, and return both together."""
-    folder, sources = Output(spark, output), read_purchase_sources(spark, data_dir)
-
-    def clean(source: str) -> DataFrame:
-        return folder.table(source, clean_purchases(sources[source], merchant_gap))
-
-    tables = run_together(spark, [partial(clean, source) for source in sources])
-    return stack_frames(dict(zip(sources, tables)), "source")
+    sources = read_purchase_sources(spark, data_dir)
+    cleaned = {source: clean_purchases(purchases, merchant_gap) for source, purchases in sources.items()}
+    return stack_frames(Output(spark, output).tables(cleaned), "source")
 
 
 @job
 def enrich_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a table of clean purchases with merchant attributes per source, and return both together."""
-    folder, sources = Output(spark, output), read_enriched_sources(spark, data_dir)
-    tables = run_together(spark, [partial(folder.table, source, rows) for source, rows in sources.items()])
-    return stack_frames(dict(zip(sources, tables)), "source")
+    return stack_frames(Output(spark, output).tables(read_enriched_sources(spark, data_dir)), "source")
 
 
 @job

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.sources.filesystem import Folder
-from cardloom.sources.scratch import scratch_path, store
+from cardloom.sources.scratch import scratch_path, store, store_all
 
 log = logging.getLogger("cardloom")
 
@@ -24,6 +25,10 @@ class Output(Folder):
         """Write a Parquet table and return its stored rows."""
         return store(frame, self.path(name))
 
+    def tables(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several Parquet tables side by side and return their stored rows."""
+        return store_all(frames, self)
+
     def report(self, name: str, figures: Any) -> None:
         """Log a few figures and keep them as ``NAME.json``."""
         log.info("%s: %s", name, json.dumps(figures))

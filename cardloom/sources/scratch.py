@@ -8,11 +8,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom.operators.tasks import run_together
 from cardloom.sources.filesystem import Folder
 
 _scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -39,17 +42,24 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folders[context]}/{uuid.uuid4().hex}"
 
 
-def store(frame: DataFrame, location: str | None = None, partition_by: str | None = None) -> DataFrame:
+def store(frame: DataFrame, location: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a new Parquet folder, scratch by default, and return the stored rows.
 
     Jobs call this before they make several passes over a result; each pass then reads only its columns.
     """
     spark = frame.sparkSession
     location = str(location or scratch_path(spark))
-    frame.write.parquet(location, mode="errorifexists", partitionBy=partition_by)
+    frame.write.parquet(location, mode="errorifexists")
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def store_all(frames: Mapping[str, DataFrame], folder: Folder | None = None) -> dict[str, DataFrame]:
+    """``store`` several frames side by side, each under its name if a ``folder`` is given."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = [partial(store, frame, folder and folder.path(name)) for name, frame in frames.items()]
+    return dict(zip(frames, run_together(spark, writes)))
+
+
 def freeze(frame: DataFrame) -> DataFrame:
     """Like ``store``, but keeps the partitions and the order of the rows in them."""
     shared_folder(frame.sparkSession)

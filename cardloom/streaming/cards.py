@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from cardloom.functions.text import literal, quoted
 from cardloom.models.regression import RegressionModel
 from cardloom.operators.reshape import keep_columns, melt_values, replace_columns, union_all, without_nan
 from cardloom.operators.rollup import Recipe, aggregate_features, finished_features
-from cardloom.operators.tasks import run_together
 from cardloom.plans.features.cards import describe_cards, summarise_raw_sources
 from cardloom.plans.features.recipes import RAW_PURCHASES
 from cardloom.plans.loyalty.experiment import Experiment
@@ -22,7 +20,7 @@ from cardloom.plans.loyalty.prediction import LOYALTY_TREES, score_cards
 from cardloom.plans.model_inputs.labels import train_validation_split
 from cardloom.plans.model_inputs.preprocessing import store_model_inputs
 from cardloom.sources.outputs import Output
-from cardloom.sources.scratch import store
+from cardloom.sources.scratch import store_all
 from cardloom.sources.tables import read_table
 from cardloom.sources.versioned import AppendTable, KeyedTable, Versions
 from cardloom.streaming.arrivals import read_arrivals, run_aggregation, run_stream
@@ -111,8 +109,7 @@ def stream_score_cards(spark: SparkSession, data_dir: str, output: str | None =
 
     The loyalty model is fitted and saved before the stream starts, unless ``output`` already holds one.
     """
-    folder, planned = Output(spark, output), summarise_raw_sources(spark, data_dir)
-    summaries = dict(zip(planned, run_together(spark, [partial(store, rows) for rows in planned.values()])))
+    folder, summaries = Output(spark, output), store_all(summarise_raw_sources(spark, data_dir))
 
     def fit(location: str) -> None:
         features = store_model_inputs(train_validation_split(spark, data_dir), summaries)

@@ -38,13 +38,14 @@ def test_preparation_rebuilds_only_what_is_missing_or_outdated(spark, tmp_path):
     inputs, features = table_locations(data_dir), {"train_features", "test_features"}
     with pytest.raises(PySparkException, match="stopped"):
         StoppedPreparation(spark, inputs, output).run()
-    assert built(Preparation(spark, inputs, output).run()) == {"historical_enriched", *features}
+    restarted = Preparation(spark, inputs, output).run()
+    assert built(restarted) == {"historical_enriched", "historical_summary", "new_summary", *features}
 
     before = stored_files(output)
     fewer = arrow_table("new_merchant_transactions", tables["new_merchant_transactions"][:100])
     pq.write_table(fewer, inputs["new_merchant_transactions"])
     after_delivery = Preparation(spark, inputs, output).run()
-    assert built(after_delivery) == {"new_clean", "new_enriched", *features}
+    assert built(after_delivery) == {"new_clean", "new_enriched", "new_summary", *features}
     assert ("new_enriched", "built", 100) in after_delivery.report().collect()
     assert before.items() <= stored_files(output).items()
 
