@@ -12,6 +12,7 @@ from cardloom.functions.numbers import floor_divide
 from cardloom.functions.text import quoted
 from cardloom.operators.reshape import keep_columns
 from cardloom.operators.skew import HeavyKeys
+from cardloom.sources.scratch import store
 
 _SECONDS_PER_DAY = 86_400
 
@@ -46,8 +47,11 @@ class Gaps:
         return keep_columns(result, [*events.columns, *self.keys])
 
     def add_by_day(self, events: DataFrame) -> DataFrame:
-        """For keys of any size: no window sees more than one row per second of a day, or per day."""
-        result = events
+        """For keys of any size: no window sees more than one row per second of a day, or per day.
+
+        The events are needed several times, so they are first stored rather than picked out of a larger table again.
+        """
+        result = events = store(events)
         for name, key in self.keys.items():
             result = result.join(self._leading_gaps(events, key, name), self.row_id, "left")
         # An event without a partner shares its second with an earlier one.

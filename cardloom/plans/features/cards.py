@@ -18,26 +18,23 @@ from cardloom.operators.rollup import (
 )
 from cardloom.operators.shares import value_shares
 from cardloom.plans.features.recipes import ACTIVATION_PARTS, RAW_PURCHASES, WIDE_RECIPES
-from cardloom.plans.preparation.merchants import read_clean_merchants
-from cardloom.plans.preparation.purchases import enrich_purchases, find_hotspots
-from cardloom.sources.tables import read_purchase_sources, read_table
+from cardloom.plans.preparation.purchases import plan_enrichment
+from cardloom.sources.tables import read_table
 
 
 def summarise_raw_sources(spark: SparkSession, data_dir: str, cards: DataFrame | None = None) -> dict[str, DataFrame]:
     """Per purchase source, the wide summary of every card, or at least of ``cards``, from the raw tables.
 
-    After the merchant join, one shuffle by card serves both gaps, the choice of cards and all aggregates.
+    One shuffle by card serves both gaps, the choice of cards and all aggregates.
     """
-    sources, merchants = read_purchase_sources(spark, data_dir), read_clean_merchants(spark, data_dir)
-    hotspots = find_hotspots(sources)
+    enrichments = plan_enrichment(spark, data_dir)
 
     def summary(source: str, recipe: Recipe) -> DataFrame:
         def light(rows: DataFrame) -> DataFrame:
             wanted = rows if cards is None else rows.join(cards.select("card_id"), "card_id")
             return aggregate_features(wanted, "card_id", recipe.features)
 
-        heavy = partial(summarise_heavy_keys, key="card_id", recipe=recipe)
-        return enrich_purchases(sources[source], merchants, hotspots[source], light, heavy)
+        return enrichments[source].rows(light, partial(summarise_heavy_keys, key="card_id", recipe=recipe))
 
     return {source: summary(source, recipe) for source, recipe in WIDE_RECIPES.items()}
 

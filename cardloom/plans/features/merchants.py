@@ -27,7 +27,8 @@ def card_merchant_repeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly a card returns to a merchant: statistics of the seconds between its purchases there."""
     pair = GAP_KEYS[MERCHANT_GAP]
     purchases = read_table(spark, data_dir, "historical_transactions").where("merchant_id IS NOT NULL")
-    visits = purchase_gaps(MERCHANT_GAP).add(add_elapsed(purchases), find_heavy_keys(purchases, pair))
+    timed = add_elapsed(purchases).select("txn_id", *pair, "purchase_Elapsed")
+    visits = purchase_gaps(MERCHANT_GAP).add(timed, find_heavy_keys(purchases, pair))
     statistics = [
         F.expr(STATISTICS[name].format(MERCHANT_GAP)).alias(f"gap_{name}")
         for name in ("sum", "mean", "min", "max", "std")

@@ -21,6 +21,8 @@ IS_VALID_RECORD = f"{nan_as_null('avg_sales_lag3')} IS NOT NULL"
 
 # Location is unknown for too many merchants to be of use; purchases carry their own.
 _LOCATION = ("city_id", "state_id", "category_2")
+# What a clean row takes in memory apart from its id, rounded up.
+_CLEAN_ROW_BYTES = 256
 
 
 def consolidate_merchants(records: DataFrame) -> DataFrame:
@@ -42,6 +44,11 @@ def _merge_rule(column: str) -> str:
     return f"max({column})"
 
 
+def clean_size_bound(records: DataFrame) -> int:
+    """An upper limit on the bytes of the clean merchants, in which only the id can be long."""
+    return records.selectExpr(f"coalesce(sum(octet_length(merchant_id) + {_CLEAN_ROW_BYTES}), 0)").first()[0]
+
+
 def read_clean_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean merchants of a data folder, computed on the fly."""
     return consolidate_merchants(read_table(spark, data_dir, "merchants"))

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom.catalog import job
 from cardloom.functions.calendar import ALL_PARTS, calendar_parts, epoch_seconds
 from cardloom.operators.gaps import Gaps
 from cardloom.operators.numbering import number_rows
-from cardloom.operators.reshape import keep_columns, stack_frames
-from cardloom.operators.skew import HeavyKeys, Step, find_all_heavy_keys, find_heavy_keys, lookup_join
+from cardloom.operators.reshape import stack_frames
+from cardloom.operators.skew import HeavyKeys, Step, broadcast_limit, find_all_heavy_keys, find_heavy_keys, lookup_join
 from cardloom.operators.tasks import run_together
-from cardloom.plans.preparation.merchants import read_clean_merchants
+from cardloom.plans.preparation.merchants import clean_size_bound, consolidate_merchants
 from cardloom.sources.csv_files import read_csv, write_csv
 from cardloom.sources.outputs import Output
 from cardloom.sources.schemas import PURCHASE_FIELDS
@@ -28,24 +29,11 @@ GAP_KEYS = {CARD_GAP: ("card_id",), MERCHANT_GAP: ("card_id", "merchant_id")}
 
 # Attributes that both a purchase and its merchant report.
 SHARED_ATTRIBUTES = ("category_1", "merchant_category_id", "subsector_id")
+NO_HEAVY_MERCHANTS = HeavyKeys(("merchant_id",))
 
 _DAY_PARTS = [part for part in ALL_PARTS if part != "Elapsed"]
 
 
-class Hotspots(NamedTuple):
-    """The cards and the merchants with too many purchases for one task."""
-
-    cards: HeavyKeys
-    merchants: HeavyKeys
-
-
-def find_hotspots(sources: Mapping[str, DataFrame]) -> dict[str, Hotspots]:
-    """The hotspots of several purchase tables, found in one job."""
-    keys = [(purchases, [key]) for purchases in sources.values() for key in ("card_id", "merchant_id")]
-    found = iter(find_all_heavy_keys(keys))
-    return {source: Hotspots(cards=next(found), merchants=next(found)) for source in sources}
-
-
 def purchase_gaps(*names: str) -> Gaps:
     """The named gaps of ``GAP_KEYS``, with purchases ordered by time and then by arrival."""
     return Gaps({name: GAP_KEYS[name] for name in names}, time="purchase_Elapsed", row_id="txn_id")
@@ -85,36 +73,60 @@ def attach_merchants(purchases: DataFrame, merchants: DataFrame, heavy: HeavyKey
     )
 
 
-def enrich_purchases(
-    purchases: DataFrame,
-    merchants: DataFrame,
-    hotspots: Hotspots,
-    then_light: Step = lambda rows: rows,
-    then_heavy: Step = lambda rows: rows,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Enrichment:
     """``clean_purchases`` followed by ``attach_merchants``, arranged for further work per card.
 
-    Ordinary cards meet their merchants first, so they leave partitioned by card and ``then_light`` can
-    group them without another shuffle. The rows of very busy cards stay spread out and go to ``then_heavy``.
+    ``heavy_merchants`` is None if the merchants have been found small enough to broadcast.
     """
-    gaps, timed = purchase_gaps(*GAP_KEYS), add_elapsed(purchases)
-
-    def light(rows: DataFrame) -> DataFrame:
-        enriched = gaps.add_by_window(attach_merchants(rows, merchants, hotspots.merchants))
-        own, attributes = enriched.columns[: len(rows.columns)], enriched.columns[len(rows.columns) :]
-        return then_light(expand_date(keep_columns(enriched, dict.fromkeys([*own, *GAP_KEYS, *attributes]))))
 
-    def heavy(rows: DataFrame) -> DataFrame:
-        return then_heavy(expand_date(attach_merchants(gaps.add_by_day(rows), merchants, hotspots.merchants)))
-
-    return hotspots.cards.route(timed, light, heavy)
+    purchases: DataFrame
+    merchants: DataFrame
+    heavy_cards: HeavyKeys
+    heavy_merchants: HeavyKeys | None
+
+    def rows(self, then_light: Step = lambda rows: rows, then_heavy: Step = lambda rows: rows) -> DataFrame:
+        """The enriched purchases, or what the two steps make of them.
+
+        Ordinary cards reach ``then_light`` partitioned by card, so it can group them without another
+        shuffle. The rows of very busy cards stay spread out and go to ``then_heavy``.
+        """
+        gaps = purchase_gaps(*GAP_KEYS)
+
+        def light(rows: DataFrame) -> DataFrame:
+            if self.heavy_merchants is None:
+                return self._attach(gaps.add_by_window(rows))
+            # A shuffle by merchant would undo the partitioning by card, so it has to come first.
+            joined, own = self._attach(rows), len(rows.columns)
+            return gaps.add_by_window(joined).select(*joined.columns[:own], *GAP_KEYS, *joined.columns[own:])
+
+        return self.heavy_cards.route(
+            add_elapsed(self.purchases),
+            light=lambda rows: then_light(expand_date(light(rows))),
+            heavy=lambda rows: then_heavy(expand_date(self._attach(gaps.add_by_day(rows)))),
+        )
+
+    def _attach(self, rows: DataFrame) -> DataFrame:
+        if self.heavy_merchants is None:
+            return attach_merchants(rows, F.broadcast(self.merchants), NO_HEAVY_MERCHANTS)
+        return attach_merchants(rows, self.merchants, self.heavy_merchants)
+
+
+def plan_enrichment(spark: SparkSession, data_dir: str) -> dict[str, Enrichment]:
+    """For each purchase source, how to enrich it, from a look at its keys and at the size of the merchants."""
+    sources, records = read_purchase_sources(spark, data_dir), read_table(spark, data_dir, "merchants")
+    keys = [(purchases, [key]) for purchases in sources.values() for key in ("card_id", "merchant_id")]
+    heavy, size = run_together(spark, [partial(find_all_heavy_keys, keys), partial(clean_size_bound, records)])
+    merchants, small = consolidate_merchants(records), size <= broadcast_limit(spark)
+    return {
+        source: Enrichment(sources[source], merchants, heavy_cards, None if small else heavy_merchants)
+        for source, (heavy_cards, heavy_merchants) in zip(sources, batched(heavy, 2))
+    }
 
 
 def read_enriched_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Both purchase tables of a data folder, cleaned and enriched on the fly."""
-    sources, merchants = read_purchase_sources(spark, data_dir), read_clean_merchants(spark, data_dir)
-    hotspots = find_hotspots(sources)
-    return {source: enrich_purchases(rows, merchants, hotspots[source]) for source, rows in sources.items()}
+    return {source: enrichment.rows() for source, enrichment in plan_enrichment(spark, data_dir).items()}
 
 
 @job

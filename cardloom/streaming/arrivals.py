@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom.operators.skew import Step
 from cardloom.sources.filesystem import Folder, escape_glob
 from cardloom.sources.outputs import Output
 from cardloom.sources.schemas import TABLES, ddl
-from cardloom.sources.scratch import store
 from cardloom.sources.tables import table_path
+from cardloom.sources.versioned import KeyedTable
 
 # Session setting: how much input one micro-batch may take, though never less than one file.
 BATCH_BYTES_SETTING = "spark.cardloom.maxBytesPerBatch"
@@ -45,10 +46,19 @@ def run_stream(
         query.stop()
 
 
-def run_aggregation(aggregates: DataFrame, output: Output, handle: Callable[[DataFrame, str], None]) -> None:
-    """``run_stream`` for an aggregation: ``handle`` gets only the groups that a micro-batch has changed.
+def upsert_aggregates(
+    aggregates: DataFrame, output: Output, table: KeyedTable, finish: Step = lambda changes: changes
+) -> None:
+    """Run a streaming aggregation, upserting what ``finish`` makes of the groups that each micro-batch changes.
 
-    Spark saves a batch's state as its rows are computed. They are therefore stored first, which makes that
-    happen exactly once whether ``handle`` reads them several times or, on a replay, not at all.
+    Spark saves a batch's state as its rows are computed, so ``finish`` must compute them exactly once, and
+    a replayed batch has to be computed even if the table already holds its result.
     """
-    run_stream(aggregates, output, lambda changes, label: handle(store(changes), label), "update")
+
+    def apply(changes: DataFrame, label: str) -> None:
+        if table.has(label):
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(finish(changes), label)
+
+    run_stream(aggregates, output, apply, "update")

@@ -20,10 +20,10 @@ from cardloom.plans.loyalty.prediction import LOYALTY_TREES, score_cards
 from cardloom.plans.model_inputs.labels import train_validation_split
 from cardloom.plans.model_inputs.preprocessing import store_model_inputs
 from cardloom.sources.outputs import Output
-from cardloom.sources.scratch import store_all
+from cardloom.sources.scratch import scratch_path, store_all
 from cardloom.sources.tables import read_table
 from cardloom.sources.versioned import AppendTable, KeyedTable, Versions
-from cardloom.streaming.arrivals import read_arrivals, run_aggregation, run_stream
+from cardloom.streaming.arrivals import read_arrivals, run_stream, upsert_aggregates
 
 
 @job
@@ -40,10 +40,13 @@ def stream_card_features(
     top_rows = [StructField(f"{top.name}_rows", LongType()) for top in recipe.features if top.statistic == "top"]
     table = KeyedTable(spark, folder.path("card_features"), StructType([*features, *top_rows]), "card_id")
 
-    def merge(changes: DataFrame, label: str) -> None:
-        table.upsert(_updated_cards(table, changes, recipe), label)
+    def update_cards(changes: DataFrame) -> DataFrame:
+        # The changes are read back in the caller's session, because the stream's own has no adaptive execution.
+        location = scratch_path(spark)
+        changes.write.parquet(location)
+        return _updated_cards(table, spark.read.schema(changes.schema).parquet(location), recipe)
 
-    run_aggregation(_running_totals(purchases, recipe), folder, merge)
+    upsert_aggregates(_running_totals(purchases, recipe), folder, table, update_cards)
     return keep_columns(table.read(), features.names)
 
 

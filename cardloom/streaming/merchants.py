@@ -8,7 +8,7 @@ from cardloom.catalog import job
 from cardloom.plans.preparation.merchants import consolidate_merchants
 from cardloom.sources.outputs import Output
 from cardloom.sources.versioned import KeyedTable
-from cardloom.streaming.arrivals import read_arrivals, run_aggregation
+from cardloom.streaming.arrivals import read_arrivals, upsert_aggregates
 
 
 @job
@@ -16,5 +16,5 @@ def stream_merchant_upsert(spark: SparkSession, data_dir: str, output: str | Non
     """Upsert the merchants that new or duplicate records change. The state per merchant has a fixed size."""
     folder, merchants = Output(spark, output), consolidate_merchants(read_arrivals(spark, data_dir, "merchants"))
     table = KeyedTable(spark, folder.path("merchants"), merchants.schema, "merchant_id")
-    run_aggregation(merchants, folder, table.upsert)
+    upsert_aggregates(merchants, folder, table)
     return table.read()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -57,16 +58,25 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def small_keys_are_heavy(spark: SparkSession) -> Iterator[None]:
-    """Send the busy keys of small tables down the paths meant for keys that do not fit in a task."""
-    spark.conf.set(MIN_HEAVY_ROWS_SETTING, "20")
-    yield
-    spark.conf.unset(MIN_HEAVY_ROWS_SETTING)
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting until the end of the test."""
+    with ExitStack() as undo:
+
+        def change(name: str, value: str) -> None:
+            spark.conf.set(name, value)
+            undo.callback(spark.conf.unset, name)
+
+        yield change
+
+
+@pytest.fixture
+def as_if_large(configure: Callable[[str, str], None]) -> None:
+    """Send small tables down the paths for data in which no table can be broadcast and busy keys fit no task."""
+    configure(MIN_HEAVY_ROWS_SETTING, "20")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture
-def no_coalescing(spark: SparkSession) -> Iterator[None]:
+def no_coalescing(configure: Callable[[str, str], None]) -> None:
     """Keep several partitions after a shuffle, however little data there is."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

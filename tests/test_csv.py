@@ -88,14 +88,11 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert export("second", [3]) == [3]
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     for name in ("a", "b"):
         (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, 2_001)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    try:
-        lines = read_lines(spark, tmp_path).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    lines = read_lines(spark, tmp_path).collect()
     assert len(lines) == 4_000
     assert all(line.line_text == f"{line.file_name[-1]}{line.line_no}" for line in lines)
 

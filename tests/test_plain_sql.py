@@ -15,5 +15,5 @@ def test_job_on_generated_tables(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_odd_rows_with_heavy_keys(spark, awkward_dir, small_keys_are_heavy, name):
+def test_job_on_odd_rows_with_heavy_keys(spark, awkward_dir, as_if_large, name):
     assert_same_rows(STATED_JOBS[name](spark, awkward_dir), expected_rows(name, awkward_dir))

@@ -7,7 +7,7 @@ from cardloom.plans.features.cards import card_features, raw_card_features
 from cardloom.plans.ingest.deliveries import csv_load_audit
 from cardloom.plans.outliers.baselines import baseline_threshold_metrics
 from cardloom.plans.preparation.merchants import read_clean_merchants
-from cardloom.plans.preparation.purchases import clean_purchases
+from cardloom.plans.preparation.purchases import clean_purchases, plan_enrichment
 from cardloom.sources.tables import read_table
 from tests.comparison import plan_of
 
@@ -27,12 +27,20 @@ def test_wide_features_shuffle_each_purchase_table_by_card_once(spark, small_dir
     assert shuffle_keys(features).count("card_id") <= 3
 
 
-def test_busy_cards_are_split_by_day_and_by_value(spark, awkward_dir, small_keys_are_heavy):
+def test_busy_cards_are_split_by_day_and_by_value(spark, awkward_dir, as_if_large):
     features = card_features(spark, awkward_dir)
     assert not UNSCALABLE.search(plan_of(features))
     assert {"card_id, _day", "card_id, merchant_id, _day", "card_id, column_name, value"} <= set(shuffle_keys(features))
 
 
+def test_merchants_are_broadcast_only_within_the_sessions_limit(spark, small_dir, configure):
+    assert plan_enrichment(spark, small_dir)["historical"].heavy_merchants is None
+    configure("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    features = card_features(spark, small_dir)
+    assert "Broadcast" not in plan_of(features)
+    assert plan_of(features).count("REPARTITION_BY_COL") == 2
+
+
 def test_one_shuffle_serves_both_gaps(spark, small_dir):
     assert shuffle_keys(clean_purchases(read_table(spark, small_dir, "historical_transactions"))) == ["card_id"]
 

@@ -18,15 +18,6 @@ def facts(spark):
     return spark.range(90_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key")
 
 
-@pytest.fixture
-def no_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.unset("spark.sql.adaptive.enabled")
-
-
 def test_only_the_busy_keys_are_heavy(facts):
     heavy = find_heavy_keys(facts, ["key"])
     assert {row.key for row in facts.where(heavy.condition).select("key").distinct().collect()} == {7, None}
@@ -41,7 +32,9 @@ def test_with_too_many_large_keys_none_is_taken_for_light(facts, monkeypatch):
     assert routed.count() == 90_000
 
 
-def test_lookup_join_spreads_heavy_keys_evenly(spark, facts, no_broadcasts):
+def test_lookup_join_spreads_heavy_keys_evenly(spark, facts, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
     lookup = spark.range(500).selectExpr("id AS key", "id * 2 AS twice")
     joined = lookup_join(facts, lookup, find_heavy_keys(facts, ["key"]), "id")
     assert_same_rows(joined, facts.join(lookup, "key", "left"))

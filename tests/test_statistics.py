@@ -77,14 +77,8 @@ def exact_correlation(xs, ys):
     return len(pairs), pytest.approx(statistics.correlation(*zip(*shifted)), abs=1e-7)
 
 
-@pytest.fixture
-def small_arrow_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_correlations_drop_gaps_pair_by_pair(spark, small_arrow_batches):
+def test_correlations_drop_gaps_pair_by_pair(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     random = np.random.default_rng(0)
     base, half = random.normal(size=200), np.arange(200) % 2 == 1
     columns = {

@@ -41,10 +41,8 @@ class Arrivals:
 
 
 @pytest.fixture(autouse=True)
-def one_file_per_batch(spark):
-    spark.conf.set(BATCH_BYTES_SETTING, "1")
-    yield
-    spark.conf.unset(BATCH_BYTES_SETTING)
+def one_file_per_batch(configure):
+    configure(BATCH_BYTES_SETTING, "1")
 
 
 def run_until_stopped(run, after_commit):
@@ -63,7 +61,7 @@ def run_until_stopped(run, after_commit):
 
 
 @pytest.mark.parametrize("name", ARRIVING_TABLES)
-def test_no_row_is_lost_or_counted_twice(spark, tmp_path, small_keys_are_heavy, name):
+def test_no_row_is_lost_or_counted_twice(spark, tmp_path, as_if_large, name):
     arrivals = Arrivals(tmp_path / "data", ARRIVING_TABLES[name], files=3)
 
     def run():
