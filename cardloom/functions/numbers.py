@@ -1,5 +1,11 @@
 """Missing and infinite numbers."""
 
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from cardloom.functions.text import literals, quoted
+
 
 def nan_as_null(number: str) -> str:
     """The floating-point value, or null for NaN. Spark would otherwise treat NaN as the largest number."""
@@ -11,6 +17,17 @@ def finite(number: str) -> str:
     return f"IF(abs(double({number})) < double('inf'), double({number}), NULL)"
 
 
+def number_array(columns: Iterable[str]) -> str:
+    """The named columns as one array of doubles."""
+    return f"array({', '.join(f'double({quoted(name)})' for name in columns)})"
+
+
+def filled_array(fills: Mapping[str, float]) -> str:
+    """``number_array`` with each column's fill in place of a missing or infinite value."""
+    fill = f"array({literals(fills.values())})[place]"
+    return f"transform({number_array(fills)}, (x, place) -> coalesce({finite('x')}, {fill}))"
+
+
 def sign_side(number: str) -> str:
     """'positive', 'negative', 'zero' or 'missing'."""
     return (

@@ -11,19 +11,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.numbers import finite
-from cardloom.functions.text import literal, literals, quoted
+from cardloom.functions.numbers import filled_array, finite, number_array
+from cardloom.functions.text import quoted
 from cardloom.operators.encoding import Vocabulary
-from cardloom.operators.imputation import DEVIATION_FLOOR, MedianFill
+from cardloom.operators.imputation import MedianFill, scaled_array
 from cardloom.operators.quantiles import Summary
 from cardloom.operators.reshape import replace_columns
 from cardloom.operators.tasks import run_together
 from cardloom.sources.filesystem import Folder
 from cardloom.sources.scratch import freeze
 
-# Scaled values are held within this, so that even an absurd input fits single precision.
-_SCALED_LIMIT = 1e30
-
 
 @dataclass(frozen=True)
 class InputEncoder:
@@ -62,21 +59,11 @@ class InputEncoder:
 
     def _as_arrays(self, frame: DataFrame) -> DataFrame:
         """Codes in place, and the numbers as ``_scaled`` and ``_flags``: one loop for hundreds of columns."""
-        names, filled = list(self.fill.medians), self.fill.filled.values()
-        median = f"array({literals(self.fill.medians.values())})[place]"
-        centre = f"array({literals(summary.mean or 0.0 for summary in filled)})[place]"
-        spread = f"array({literals((summary.std or 0.0) + DEVIATION_FLOOR for summary in filled)})[place]"
-        scaled = f"(coalesce({finite('x')}, {median}) - {centre}) / {spread}"
-        held = f"least(greatest({scaled}, {literal(-_SCALED_LIMIT)}), {literal(_SCALED_LIMIT)})"
-        flagged = f"CAST(array({literals(map(names.index, self.fill.flagged))}) AS ARRAY<INT>)"
-
         coded = self.vocabulary.encode(frame, self.key)
-        others = [quoted(name) for name in coded.columns if name not in self.fill.medians]
-        numbers = ", ".join(f"double({quoted(name)})" for name in names)
-        return coded.selectExpr(*others, f"array({numbers}) AS _numbers").selectExpr(
-            *others,
-            f"transform(_numbers, (x, place) -> {held}) AS _scaled",
-            f"transform({flagged}, place -> {finite('_numbers[place]')} IS NULL) AS _flags",
+        return coded.selectExpr(
+            *[quoted(name) for name in coded.columns if name not in self.fill.medians],
+            f"{scaled_array(filled_array(self.fill.medians), self.fill.filled.values())} AS _scaled",
+            f"transform({number_array(self.fill.flagged)}, x -> {finite('x')} IS NULL) AS _flags",
         )
 
     def save(self, spark: SparkSession, location: str) -> None:

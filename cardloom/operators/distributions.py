@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import literal
 from cardloom.operators.quantiles import Summary, exact_quantiles
-from cardloom.operators.reshape import union_all
-from cardloom.sources.tables import small_frame
+from cardloom.operators.reshape import small_frame, union_all
 
 # Beyond this many bandwidths the normal density is exactly 0 in double arithmetic.
 _KERNEL_REACH = 39

@@ -5,19 +5,21 @@ A gap is a null, NaN or infinite value. Only one or two figures per column are c
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import finite
-from cardloom.functions.text import literal, quoted
+from cardloom.functions.text import literal, literals, quoted
 from cardloom.operators.quantiles import Summary, exact_quantiles, summarise_features
 from cardloom.operators.reshape import melt_numbers, replace_columns
 
 # Added to a deviation before dividing by it, so that a constant column scales to 0.
 DEVIATION_FLOOR = 1e-7
+# Scaled model inputs are held within this, so that even an absurd one fits single precision.
+_SCALED_LIMIT = 1e30
 
 
 def summarise_columns(frame: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
@@ -55,6 +57,14 @@ def standardize(frame: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame
     return replace_columns(frame, {name: scaled(name, summary) for name, summary in summaries.items()})
 
 
+def scaled_array(numbers: str, summaries: Collection[Summary]) -> str:
+    """SQL that centres and scales an array of gapless numbers, one for each summary."""
+    centre = f"array({literals(summary.mean or 0.0 for summary in summaries)})[place]"
+    spread = f"array({literals((summary.std or 0.0) + DEVIATION_FLOOR for summary in summaries)})[place]"
+    held = f"least(greatest((x - {centre}) / {spread}, {literal(-_SCALED_LIMIT)}), {literal(_SCALED_LIMIT)})"
+    return f"transform({numbers}, (x, place) -> {held})"
+
+
 @dataclass(frozen=True)
 class MedianFill:
     """Exact medians to fill gaps with, the columns that had gaps, and each column's summary once filled."""

@@ -8,9 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.reshape import keep_columns
+from cardloom.operators.reshape import keep_columns, small_frame
 from cardloom.sources.scratch import freeze
-from cardloom.sources.tables import small_frame
 
 
 def number_rows(

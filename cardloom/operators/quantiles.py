@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardloom.sources.tables import small_frame
+from cardloom.operators.reshape import small_frame
 
 MAX_SORTED_VALUES = 50_000
 

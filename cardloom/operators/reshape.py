@@ -1,19 +1,28 @@
-"""Choosing columns, stacking frames and turning wide rows into long ones."""
+"""Making small frames, choosing columns, stacking frames and turning wide rows into long ones."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, NumericType
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from cardloom.functions.numbers import finite, nan_as_null
+from cardloom.functions.numbers import finite, nan_as_null, number_array
 from cardloom.functions.text import literal, literals, quoted
 
-# Spark stops generating code for rows of over 100 fields, and sorts instead of hashing once a task meets
-# over 128 groups with sketch or list states. Wider tables are melted in slices that stay below both.
-_MELT_WIDTH = 96
+# Wide tables are melted in slices. From about 90 columns the generated code is too long for the JVM to compile,
+# and from 128 a task that keeps a sketch per column starts to sort its rows.
+_MELT_WIDTH = 60
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A few Python rows as a frame whose exact size the optimiser knows and that needs no Python worker."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def numeric_columns(frame: DataFrame, excluding: Iterable[str] = ()) -> list[str]:
@@ -66,8 +75,7 @@ def melt_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     kept = [quoted(name) for name in keep]
 
     def melt(names: Sequence[str]) -> DataFrame:
-        numbers = ", ".join(f"double({quoted(name)})" for name in names)
-        return frame.selectExpr(*kept, f"posexplode(array({numbers})) AS (_place, _number)").selectExpr(
+        return frame.selectExpr(*kept, f"posexplode({number_array(names)}) AS (_place, _number)").selectExpr(
             *kept, f"array({literals(names)})[_place] AS feature", f"{finite('_number')} AS value"
         )
 

@@ -11,7 +11,7 @@ from cardloom.catalog import job
 from cardloom.operators.correlation import mirror_pairs
 from cardloom.operators.distributions import density_curves, freedman_diaconis_bins, histogram
 from cardloom.operators.quantiles import Summary, exact_quantiles, summarise_features
-from cardloom.operators.reshape import count_values, melt_numbers, melt_values, values_as_text
+from cardloom.operators.reshape import count_values, melt_numbers, melt_values, small_frame, values_as_text
 from cardloom.operators.rollup import Recipe
 from cardloom.plans.exploration.correlations import COHORT_COLUMNS, EXPLORED_COLUMNS, correlate_pairs, rank_by_loyalty
 from cardloom.plans.features.cards import raw_card_features
@@ -19,7 +19,6 @@ from cardloom.plans.features.recipes import RAW_CATEGORICAL
 from cardloom.plans.model_inputs.labels import COHORT, IS_EXTREME
 from cardloom.sources.outputs import Output
 from cardloom.sources.scratch import store
-from cardloom.sources.tables import small_frame
 
 _MEANS = Recipe(statistics=dict.fromkeys(("purchase_amount", "installments", "month_lag"), ("mean",)))
 PLOTTED_COLUMNS = ("target", *(feature.name for feature in _MEANS.features))

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.catalog import job
-from cardloom.models.classifiers import DecisionTree, fit_logistic
+from cardloom.functions.numbers import filled_array
+from cardloom.models.classifiers import DecisionTree, fit_logistic_to_convergence
 from cardloom.models.inputs import Examples
-from cardloom.operators.imputation import column_means, fill_gaps, standardize, summarise_columns
+from cardloom.operators.imputation import column_means, fill_gaps, scaled_array, summarise_columns
+from cardloom.operators.reshape import small_frame
 from cardloom.operators.sampling import add_balanced_weights
 from cardloom.plans.features.cards import raw_card_features
 from cardloom.plans.model_inputs.labels import IS_EXTREME, NORMAL, OUTLIER
 from cardloom.plans.model_inputs.preprocessing import numeric_inputs
 from cardloom.plans.outliers.study import TREE_DEPTH
 from cardloom.sources.scratch import store
-from cardloom.sources.tables import small_frame
 
 
 @job
@@ -24,9 +25,9 @@ def outlier_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The root is node 1. Node k sends cards whose ``feature`` is at most ``threshold`` to 2k, others to 2k + 1.
     """
-    cards, inputs = _mean_filled_cards(spark, data_dir)
-    examples = Examples.of(cards.withColumn("inputs", F.array(*inputs)), ["card_id"], IS_EXTREME)
-    tree = DecisionTree.fit(examples, TREE_DEPTH)
+    cards, means = _cards_and_means(spark, data_dir)
+    examples = Examples.of(cards.withColumn("inputs", F.expr(filled_array(means))), ["card_id"], IS_EXTREME)
+    tree, inputs = DecisionTree.fit(examples, TREE_DEPTH), list(means)
     rules = [(node, node.bit_length() - 1, inputs[place], cut) for node, (place, cut) in tree.splits.items()]
     leaves = [(node, node.bit_length() - 1, None, None) for node in tree.shares]
     nodes = small_frame(spark, rules + leaves, "node_id int, depth int, feature string, threshold double")
@@ -51,22 +52,21 @@ def outlier_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFra
 
     There are no rows unless both classes occur.
     """
-    cards, inputs = _mean_filled_cards(spark, data_dir)
-    scales = summarise_columns(cards, inputs)
-    scaled = standardize(cards, scales).withColumn("inputs", F.array(*inputs))
+    cards, means = _cards_and_means(spark, data_dir)
+    scales = summarise_columns(fill_gaps(cards, means), list(means))
+    scaled = cards.withColumn("inputs", F.expr(scaled_array(filled_array(means), scales.values())))
     examples = Examples.of(add_balanced_weights(scaled, F.expr(IS_EXTREME)), ["card_id"], IS_EXTREME, "weight")
     terms = []
     if examples.vary:
         # The weights sum to the number of cards, so this sets half the squared coefficients against the total loss.
-        penalty = 1 / examples.labels.count
-        model = fit_logistic(examples, penalty, standardize=False, tolerance=1e-6, max_iterations=1_000)
-        terms = [(name, scales[name].mean, scales[name].std, value) for name, value in zip(inputs, model.coefficients)]
+        model = fit_logistic_to_convergence(examples, penalty=1 / examples.labels.count)
+        terms = [(name, scales[name].mean, scales[name].std, value) for name, value in zip(scales, model.coefficients)]
         terms.append(("intercept", None, None, model.intercept))
     return small_frame(spark, terms, "term string, mean double, std double, coefficient double")
 
 
-def _mean_filled_cards(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def _cards_and_means(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, float]]:
     features = raw_card_features(spark, data_dir)
     inputs = numeric_inputs(features)
     cards = store(features.select("card_id", "target", *inputs))
-    return fill_gaps(cards, column_means(cards, inputs)), inputs
+    return cards, column_means(cards, inputs)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.catalog import job
+from cardloom.functions.numbers import filled_array
 from cardloom.models.classifiers import DecisionTree, fit_logistic, fit_svm
 from cardloom.models.inputs import Examples
-from cardloom.operators.imputation import column_means, fill_gaps
+from cardloom.operators.imputation import column_means
 from cardloom.operators.metrics import classification_metrics
 from cardloom.operators.reshape import stack_frames
 from cardloom.operators.sampling import TRAIN, VALIDATION, add_balanced_weights, add_balancing_draws
@@ -84,8 +85,7 @@ class OutlierStudy:
         return self._judge("logistic", scored, cut=0.5, copies="draws")
 
     def _mean_filled(self, cards: DataFrame, weight: str = "1") -> DataFrame:
-        filled = fill_gaps(cards, column_means(cards, self.inputs, weight))
-        return filled.selectExpr("*", f"array({', '.join(self.inputs)}) AS inputs")
+        return cards.withColumn("inputs", F.expr(filled_array(column_means(cards, self.inputs, weight))))
 
     def _judge(self, model: str, scored: DataFrame, cut: float, copies: str = "1") -> DataFrame:
         columns = ["card_id", "split", f"{COHORT} AS label", "score"]

@@ -63,7 +63,7 @@ def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     verdict = f"""CASE
         WHEN {IS_SKIPPED} THEN '{SKIPPED}'
         WHEN _fields IS NULL OR size(_fields) != {len(layout.fields)} THEN 'bad_shape'
-        WHEN {" OR ".join(misfits)} THEN 'bad_value'
+        WHEN exists(array({", ".join(misfits)}), misfit -> misfit) THEN 'bad_value'
         WHEN {" OR ".join(absences) or "FALSE"} THEN 'missing_required'
         ELSE '{ACCEPTED}' END"""
     return typed.withColumn("verdict", F.expr(verdict)).drop("_fields")

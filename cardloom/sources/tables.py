@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cardloom.operators.reshape import stack_frames
 from cardloom.sources.schemas import PURCHASE_SOURCES, RAW_TABLES, TABLES, ddl
@@ -47,10 +42,3 @@ def read_all_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test cards in one frame, told apart by ``dataset``. Test cards have a null target."""
     cards = {dataset: read_table(spark, data_dir, f"{dataset}_cards") for dataset in ("train", "test")}
     return stack_frames(cards, "dataset")
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A few Python rows as a frame whose exact size the optimiser knows and that needs no Python worker."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

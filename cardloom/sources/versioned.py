@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cardloom.operators.reshape import small_frame
 from cardloom.sources.filesystem import Folder
-from cardloom.sources.tables import small_frame
 
 _MARKER = "_FINISHED"
 _NUMBER_DIGITS = 8

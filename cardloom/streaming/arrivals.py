@@ -21,7 +21,8 @@ DEFAULT_BATCH_BYTES = 2**40
 def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark ignores a file that is over a week older than the newest one it has seen.
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     location = table_path(data_dir, name)
     if Folder(spark, location).is_folder():
         return reader.parquet(location)

@@ -16,6 +16,8 @@ from tests.awkward_data import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+AS_IF_LARGE = {MIN_HEAVY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -72,8 +74,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
     """Send small tables down the paths for data in which no table can be broadcast and busy keys fit no task."""
-    configure(MIN_HEAVY_ROWS_SETTING, "20")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture

@@ -6,11 +6,12 @@ from datetime import date, datetime
 
 import pytest
 
+from cardloom.operators.reshape import small_frame
 from cardloom.plans.ingest.deliveries import import_csv_files, load_card_csv
 from cardloom.plans.preparation.purchases import enriched_csv_round_trip
 from cardloom.sources.csv_files import read_csv, read_lines, write_csv
 from cardloom.sources.csv_lines import Layout, judge_lines
-from cardloom.sources.tables import read_table, small_frame
+from cardloom.sources.tables import read_table
 from tests.awkward_data import ODD_TEXTS, write_tables
 from tests.comparison import assert_same_rows, rows_by
 

@@ -12,7 +12,7 @@ from cardloom.functions.aggregates import first_present, flag_consensus, highest
 from cardloom.functions.calendar import calendar_parts
 from cardloom.functions.numbers import finite, floor_divide, sign_side
 from cardloom.functions.text import literals, quoted
-from cardloom.sources.tables import small_frame
+from cardloom.operators.reshape import small_frame
 from tests.awkward_data import ODD_TEXTS
 
 

@@ -9,9 +9,9 @@ from cardloom.models.inputs import InputEncoder
 from cardloom.operators import encoding
 from cardloom.operators.imputation import MedianFill, column_means
 from cardloom.operators.metrics import classification_metrics, confusion_matrix, regression_metrics
+from cardloom.operators.reshape import small_frame
 from cardloom.plans.model_inputs.columns import CATEGORICAL_INPUTS, CONTINUOUS_INPUTS
 from cardloom.plans.model_inputs.preprocessing import model_matrix
-from cardloom.sources.tables import small_frame
 from tests.comparison import expected_rows, rows_by
 
 SCHEMA = "id int, size bigint, colour string, never string, x double, whole double, void double"

@@ -1,19 +1,37 @@
 """Every job whose result plain SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardloom.catalog import all_jobs
 from cardloom.plain_sql import sql_files
 from tests.comparison import assert_same_rows, expected_rows
+from tests.conftest import AS_IF_LARGE
 
 STATED_JOBS = {name: function for name, function in all_jobs().items() if name in sql_files()}
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_generated_tables(spark, small_dir, name):
-    assert_same_rows(STATED_JOBS[name](spark, small_dir), expected_rows(name, small_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir, awkward_dir):
+    """The rows of every selected case, with its data folder. Jobs this small mostly plan, so they run side by side."""
+    large_style = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        large_style.conf.set(name, value)
+    setups = {"generated": (spark, small_dir), "odd_and_as_if_large": (large_style, awkward_dir)}
+
+    def run(name, data):
+        session, data_dir = setups[data]
+        return STATED_JOBS[name](session, data_dir).toArrow(), data_dir
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_odd_rows_with_heavy_keys(spark, awkward_dir, as_if_large, name):
-    assert_same_rows(STATED_JOBS[name](spark, awkward_dir), expected_rows(name, awkward_dir))
+@pytest.mark.parametrize("data", ["generated", "odd_and_as_if_large"])
+def test_job_gives_what_its_sql_states(results, name, data):
+    rows, data_dir = results[name, data].result()
+    assert_same_rows(rows, expected_rows(name, data_dir))

@@ -5,10 +5,10 @@ import math
 import pytest
 
 from cardloom.operators import shares
+from cardloom.operators.reshape import small_frame
 from cardloom.operators.rollup import Recipe, add_features, attach_summaries, summarise
 from cardloom.operators.skew import HeavyKeys
 from cardloom.plans.features.cards import card_category_shares
-from cardloom.sources.tables import small_frame
 from tests.comparison import assert_same_rows, expected_rows, rows_by
 
 RECIPE = Recipe(

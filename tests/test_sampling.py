@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cardloom.operators import sampling
 from cardloom.operators.numbering import number_rows, slice_rows
+from cardloom.operators.reshape import small_frame
 from cardloom.operators.sampling import add_balanced_weights, add_balancing_draws, add_split, repeat_rows, sample_rows
 from cardloom.plans.model_inputs.labels import bootstrap_balance, sample_cards, train_validation_split
-from cardloom.sources.tables import read_table, small_frame
+from cardloom.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_by
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardloom.operators import skew
 from cardloom.operators.gaps import Gaps
+from cardloom.operators.reshape import small_frame
 from cardloom.operators.skew import HeavyKeys, find_heavy_keys, lookup_join
-from cardloom.sources.tables import small_frame
 from tests.comparison import assert_same_rows, rows_by
 
 

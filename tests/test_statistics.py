@@ -12,7 +12,7 @@ from cardloom.operators import quantiles
 from cardloom.operators.correlation import correlation_matrix, rank_correlations, target_correlations
 from cardloom.operators.distributions import density_curves, freedman_diaconis_bins, histogram, scott_bins
 from cardloom.operators.quantiles import exact_quantiles, summarise_features
-from cardloom.sources.tables import small_frame
+from cardloom.operators.reshape import small_frame
 from tests.comparison import rows_by
 
 

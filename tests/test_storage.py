@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from cardloom.operators.reshape import small_frame
 from cardloom.plans.preparation.purchases import transactions_in_time_order
 from cardloom.sources.outputs import Output
 from cardloom.sources.scratch import scratch_path, shared_folder
-from cardloom.sources.tables import small_frame
 from cardloom.sources.versioned import AppendTable, KeyedTable, Versions
 
 

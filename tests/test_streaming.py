@@ -1,5 +1,6 @@
 """Streams end with the batch result however they are cut, ordered, stopped and restarted."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -36,8 +37,11 @@ class Arrivals:
             pq.write_table(arrow_table(name, fixed), folder / f"{name}.parquet")
 
     def deliver(self, files):
+        """Each file is dated a month before the one that arrived ahead of it."""
         for _ in range(files):
-            pq.write_table(arrow_table(self.table, self.waiting.pop()), self.inbox / f"{len(self.waiting)}.parquet")
+            rows, path = self.waiting.pop(), self.inbox / f"{len(self.waiting)}.parquet"
+            pq.write_table(arrow_table(self.table, rows), path)
+            os.utime(path, (0, 1.5e9 + len(self.waiting) * 30 * 86_400))
 
 
 @pytest.fixture(autouse=True)
