@@ -75,7 +75,8 @@ def export_csv(spark: SparkSession, table: str, output: str, compression: str =
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
     options = vars(_parser().parse_args(arguments))
-    command, master = options.pop("command"), options.pop("master")
+    command = options.pop("command")
+    master = options.pop("master")
     if command is None:
         for name, function in all_jobs().items():
             print(f"{name}: {_summary(function)}")

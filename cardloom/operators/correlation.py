@@ -129,10 +129,14 @@ def _task_moments(batches: Batches) -> Batches:
 def _block_moments(values: np.ndarray) -> _Moments:
     known = np.isfinite(values)
     centres = _first_known(values, known)
-    shifted, present = np.where(known, values - centres, 0.0), known.astype(float)
-    rows, sums, raw_squares = present.T @ present, shifted.T @ present, (shifted**2).T @ present
+    shifted = np.where(known, values - centres, 0.0)
+    present = known.astype(float)
+    rows = present.T @ present
+    sums = shifted.T @ present
+    raw_squares = (shifted**2).T @ present
     means = sums / np.maximum(rows, 1)
-    squares, products = raw_squares - sums * means, shifted.T @ shifted - sums * means.T
+    squares = raw_squares - sums * means
+    products = shifted.T @ shifted - sums * means.T
     means += centres[:, None]
 
     # A column that is constant, or nearly so, on the rows it shares with another is measured again there.
@@ -163,7 +167,8 @@ def _deviations(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.n
 def _merge(left: _Moments, right: _Moments) -> _Moments:
     """The pairwise update of Chan, Golub and LeVeque."""
     rows = left.rows + right.rows
-    right_share, distance = right.rows / np.maximum(rows, 1), right.means - left.means
+    right_share = right.rows / np.maximum(rows, 1)
+    distance = right.means - left.means
     return _Moments(
         rows,
         left.means + distance * right_share,

@@ -111,7 +111,8 @@ def density_curves(values: DataFrame, summaries: Mapping[str, Summary], points:
     for feature, summary in summaries.items():
         if summary.std:
             bandwidth = summary.std * summary.count**-0.2
-            start, stop = summary.minimum - 3 * bandwidth, summary.maximum + 3 * bandwidth
+            start = summary.minimum - 3 * bandwidth
+            stop = summary.maximum + 3 * bandwidth
             grids.append((feature, start, (stop - start) / (points - 1), bandwidth, summary.count))
     schema = "feature string, start double, step double, bandwidth double, total bigint"
     grids = small_frame(values.sparkSession, grids, schema)

@@ -19,7 +19,8 @@ def later_copies(frame: DataFrame, columns: Sequence[str], row_id: str) -> DataF
     Earlier means a smaller ``row_id``. Null equals null. Copies are rare in most tables, so hashes are
     counted first, and only rows whose hash recurs are compared in full.
     """
-    first, hashed = f"first_{row_id}", frame.withColumn("_hash", F.xxhash64(*columns))
+    first = f"first_{row_id}"
+    hashed = frame.withColumn("_hash", F.xxhash64(*columns))
     recurring = store(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
     heavy = find_heavy_keys(hashed, ["_hash"])
     suspects = store(lookup_join(hashed, recurring, heavy, row_id, "inner")).withColumn("_key", F.struct(*columns))

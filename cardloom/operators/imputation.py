@@ -76,7 +76,8 @@ class MedianFill:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> MedianFill:
         """Learn from ``frame``, which is scanned a few times. A column without values gets the median 0."""
-        rows, summaries = frame.count(), summarise_columns(frame, columns)
+        rows = frame.count()
+        summaries = summarise_columns(frame, columns)
         found = exact_quantiles(melt_numbers(frame, columns), summaries, [0.5])
         medians = {name: found[name][0] if name in found else 0.0 for name in columns}
         gaps = {name: rows - summary.count for name, summary in summaries.items()}
@@ -96,5 +97,6 @@ def _with_copies(summary: Summary, value: float, copies: int) -> Summary:
         return Summary(copies, value, 0.0 if copies > 1 else None, value, value)
     count, distance = summary.count + copies, value - summary.mean
     squares = (summary.std or 0.0) ** 2 * (summary.count - 1) + distance**2 * summary.count * copies / count
-    mean, std = summary.mean + distance * copies / count, (squares / (count - 1)) ** 0.5
+    mean = summary.mean + distance * copies / count
+    std = (squares / (count - 1)) ** 0.5
     return Summary(count, mean, std, summary.minimum, summary.maximum)

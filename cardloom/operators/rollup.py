@@ -78,7 +78,8 @@ class Recipe:
         def plain(column: str, statistic: str) -> Feature:
             if statistic not in templates:
                 raise ValueError(f"unknown statistic {statistic!r}; choose from {sorted(templates)}")
-            name, from_counters = f"{self.prefix}{column}_{statistic}", _OVER_KNOWN_VALUES.get(statistic)
+            name = f"{self.prefix}{column}_{statistic}"
+            from_counters = _OVER_KNOWN_VALUES.get(statistic)
             if from_counters and column in self.domains:
                 return Feature(name, column, statistic, from_counters(quoted(column), self.domains[column]))
             return Feature(name, column, statistic, templates[statistic].format(quoted(column)), bool(from_counters))
@@ -115,7 +116,11 @@ def add_features(entities: DataFrame, events: DataFrame, key: str, recipe: Recip
 
 
 def summarise(events: DataFrame, key: str, recipe: Recipe, heavy: HeavyKeys | None = None) -> DataFrame:
-    """One row per key that has events, to be finished by ``attach_summaries``."""
+    """One row per key that has events, to be finished by ``attach_summaries``.
+
+    Heavy keys are combined before any shuffle. Light keys are shuffled as rows: their few events rarely
+    share an input file, and a partial state with sets of values is several times the size of a row.
+    """
     if not recipe.value_features:
         return aggregate_features(events, key, recipe.features)
     return (heavy or find_heavy_keys(events, [key])).route(

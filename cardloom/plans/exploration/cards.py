@@ -49,7 +49,8 @@ def explore_training_cards(spark: SparkSession, data_dir: str, output: str | Non
     The features are built once. The tables are ``ranking``, ``correlations``, ``value_counts``,
     ``histograms`` and ``density_curves``.
     """
-    folder, cards = Output(spark, output), store(raw_card_features(spark, data_dir))
+    folder = Output(spark, output)
+    cards = store(raw_card_features(spark, data_dir))
     values, summaries = _plotted_values(cards)
     tables = {
         "ranking": rank_by_loyalty(cards, EXPLORED_COLUMNS),

@@ -70,7 +70,8 @@ def refresh_card_features(spark: SparkSession, data_dir: str, output: str | None
     latest_month = f"coalesce({month_start('max(purchase_date)')}, DATE '1970-01-01')"
     month, last_id = purchases.selectExpr(latest_month, "coalesce(max(txn_id), 0)").first()
 
-    location, first_label = Output(spark, output).path("card_features"), f"through_{last_id}_before_{month}"
+    location = Output(spark, output).path("card_features")
+    first_label = f"through_{last_id}_before_{month}"
     table = open_feature_table(location, first_label, cards, purchases.where(_covered_by(first_label)))
     covered = _covered_by(table.labels()[-1])
     merge_delivery(table, f"through_{last_id}", cards, purchases.where(covered), purchases.where(~covered))

@@ -85,7 +85,8 @@ class Preparation:
             location, self.actions[name] = current[-1], "reused"
         else:
             rows = build(*(source.rows for source in sources))
-            location, self.actions[name] = versions.publish(digest, partial(self.write, name, rows)), "built"
+            location = versions.publish(digest, partial(self.write, name, rows))
+            self.actions[name] = "built"
         log.info("stage %s: %s", name, self.actions[name])
         self.tables[name] = Stored(self.spark.read.parquet(location), location.rpartition("/")[2])
 

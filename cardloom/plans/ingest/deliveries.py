@@ -72,7 +72,8 @@ def load_merchant_csv(spark: SparkSession, data_dir: str, output: str | None = N
 @job
 def load_card_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delivered train and test card lines as two typed tables, returned together with their ``dataset``."""
-    delivery, folder = read_table(spark, data_dir, "csv_lines"), Output(spark, output)
+    delivery = read_table(spark, data_dir, "csv_lines")
+    folder = Output(spark, output)
     cards = stack_frames({feed: load_feed(delivery, feed, folder) for feed in ("train", "test")}, "dataset")
     return cards.select(*_LINE_KEY, "dataset", *SCORED_CARD_FIELDS)
 
@@ -102,7 +103,7 @@ def import_csv_files(
 
     Purchases and merchants get their place in the file as ``txn_id`` or ``row_id``, because cleaning breaks
     ties by it. Rejected lines go to ``rejected/TABLE``. The header decides the order of the columns, and a
-    "file" may also be a folder of files with the same header.
+    "file" may also be a folder of files with the same header. A record must fit on one line.
     """
     folder = Output(spark, output)
     imported = {}

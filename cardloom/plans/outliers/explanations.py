@@ -27,7 +27,8 @@ def outlier_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cards, means = _cards_and_means(spark, data_dir)
     examples = Examples.of(cards.withColumn("inputs", F.expr(filled_array(means))), ["card_id"], IS_EXTREME)
-    tree, inputs = DecisionTree.fit(examples, TREE_DEPTH), list(means)
+    tree = DecisionTree.fit(examples, TREE_DEPTH)
+    inputs = list(means)
     rules = [(node, node.bit_length() - 1, inputs[place], cut) for node, (place, cut) in tree.splits.items()]
     leaves = [(node, node.bit_length() - 1, None, None) for node in tree.shares]
     nodes = small_frame(spark, rules + leaves, "node_id int, depth int, feature string, threshold double")

@@ -44,7 +44,7 @@ def flag_outliers(features: DataFrame, output: Output, settings: NetworkSettings
     cards, examples = prepare_upsampled(features)
     if examples.vary:
         network = settings.fit(examples)
-        losses = {TRAIN: network.losses(examples.rows), VALIDATION: network.losses(_held_out(cards))}
+        losses = {TRAIN: network.running_losses, VALIDATION: network.losses(_held_out(cards))}
         output.report("loss_by_epoch", losses)
         scored = network.predict(cards, "probability")
     else:
@@ -67,8 +67,8 @@ def outlier_network(spark: SparkSession, data_dir: str, output: str | None = Non
 def outlier_network_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neural classifier's log loss after one epoch at each learning rate from 0.00001 to 1."""
     cards, examples = prepare_upsampled(store_model_cards(spark, data_dir))
-    if not examples.vary:
-        raise ValueError("a sweep needs both outliers and normal cards in the 'train' split")
+    if not examples.labels.count:
+        raise ValueError("a sweep needs at least two train cards, one to fit and one to validate on")
     return sweep_rates(replace(OUTLIER_NETWORK, rounds=1), examples, _held_out(cards), range(-5, 1))
 
 

@@ -97,7 +97,8 @@ class OutlierStudy:
 
 def quality_by_split(scored: DataFrame) -> DataFrame:
     """The confusion counts, accuracy, and outlier precision and recall of a classifier's scored cards."""
-    actual, predicted = f"label = '{OUTLIER}'", f"prediction = '{OUTLIER}'"
+    actual = f"label = '{OUTLIER}'"
+    predicted = f"prediction = '{OUTLIER}'"
     return classification_metrics(scored, actual, predicted, "split", [TRAIN, VALIDATION], weight="copies")
 
 

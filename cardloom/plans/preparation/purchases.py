@@ -114,10 +114,12 @@ class Enrichment:
 
 def plan_enrichment(spark: SparkSession, data_dir: str) -> dict[str, Enrichment]:
     """For each purchase source, how to enrich it, from a look at its keys and at the size of the merchants."""
-    sources, records = read_purchase_sources(spark, data_dir), read_table(spark, data_dir, "merchants")
+    sources = read_purchase_sources(spark, data_dir)
+    records = read_table(spark, data_dir, "merchants")
     keys = [(purchases, [key]) for purchases in sources.values() for key in ("card_id", "merchant_id")]
     heavy, size = run_together(spark, [partial(find_all_heavy_keys, keys), partial(clean_size_bound, records)])
-    merchants, small = consolidate_merchants(records), size <= broadcast_limit(spark)
+    merchants = consolidate_merchants(records)
+    small = size <= broadcast_limit(spark)
     return {
         source: Enrichment(sources[source], merchants, heavy_cards, None if small else heavy_merchants)
         for source, (heavy_cards, heavy_merchants) in zip(sources, batched(heavy, 2))
@@ -151,7 +153,8 @@ def enriched_csv_round_trip(spark: SparkSession, data_dir: str, output: str | No
 
     Each export is a new version of its folder, so it takes the place of the last one only once complete.
     """
-    folder, sources = Output(spark, output), read_enriched_sources(spark, data_dir)
+    folder = Output(spark, output)
+    sources = read_enriched_sources(spark, data_dir)
 
     def export(source: str) -> DataFrame:
         versions = Versions(spark, folder.path(source))

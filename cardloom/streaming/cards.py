@@ -16,7 +16,7 @@ from cardloom.operators.rollup import Recipe, aggregate_features, finished_featu
 from cardloom.plans.features.cards import describe_cards, summarise_raw_sources
 from cardloom.plans.features.recipes import RAW_PURCHASES
 from cardloom.plans.loyalty.experiment import Experiment
-from cardloom.plans.loyalty.prediction import LOYALTY_TREES, score_cards
+from cardloom.plans.loyalty.prediction import LOYALTY_TREES
 from cardloom.plans.model_inputs.labels import train_validation_split
 from cardloom.plans.model_inputs.preprocessing import store_model_inputs
 from cardloom.sources.outputs import Output
@@ -35,7 +35,8 @@ def stream_card_features(
     The stream's state has one entry per card for the running statistics, and one counter per card, column
     and value. No entry grows, a busy card's counters spread over all tasks, and no purchase is read twice.
     """
-    folder, purchases = Output(spark, output), read_arrivals(spark, data_dir, "historical_transactions")
+    folder = Output(spark, output)
+    purchases = read_arrivals(spark, data_dir, "historical_transactions")
     features = aggregate_features(purchases, "card_id", recipe.features).schema
     top_rows = [StructField(f"{top.name}_rows", LongType()) for top in recipe.features if top.statistic == "top"]
     table = KeyedTable(spark, folder.path("card_features"), StructType([*features, *top_rows]), "card_id")
@@ -75,12 +76,14 @@ def _updated_cards(table: KeyedTable, changes: DataFrame, recipe: Recipe) -> Dat
     stored = table.read(restrict=lambda rows: rows.join(running, "card_id", "left_semi"))
     news, merged = [F.count("*")], {}
     for feature in recipe.value_features:
-        name, own = quoted(feature.name), f"FILTER (WHERE column_name = {literal(feature.column)})"
+        name = quoted(feature.name)
+        own = f"FILTER (WHERE column_name = {literal(feature.column)})"
         if feature.statistic == "nunique":
             news.append(F.expr(f"count_if(is_new) {own} AS {name}"))
             merged[feature.name] = f"coalesce({name}, 0) + coalesce(stored.{name}, 0)"
         else:
-            kind, rows = table.schema[feature.name].dataType.simpleString(), quoted(f"{feature.name}_rows")
+            kind = table.schema[feature.name].dataType.simpleString()
+            rows = quoted(f"{feature.name}_rows")
             news.append(F.expr(f"min(struct(-rows AS rank, value.{kind} AS value)) {own} AS {name}"))
             best = f"least({name}, struct(-coalesce(stored.{rows}, 0) AS rank, stored.{name} AS value))"
             merged |= {feature.name: f"{best}.value", f"{feature.name}_rows": f"-{best}.rank"}
@@ -92,10 +95,9 @@ def _updated_cards(table: KeyedTable, changes: DataFrame, recipe: Recipe) -> Dat
 
 
 def score_arriving_cards(
-    cards: DataFrame, summaries: Mapping[str, DataFrame], model_location: str, output: Output
+    cards: DataFrame, summaries: Mapping[str, DataFrame], model: RegressionModel, output: Output
 ) -> DataFrame:
-    """Score a stream of cards with a saved model, given the stored purchase summaries of all cards."""
-    model = RegressionModel.load(output.spark, model_location)
+    """Score a stream of cards with a fitted model, given the stored purchase summaries of all cards."""
     table = AppendTable(output.spark, output.path("scores"), StructType.fromDDL("card_id string, prediction double"))
 
     def append_scores(batch: DataFrame, label: str) -> None:
@@ -112,14 +114,18 @@ def stream_score_cards(spark: SparkSession, data_dir: str, output: str | None =
 
     The loyalty model is fitted and saved before the stream starts, unless ``output`` already holds one.
     """
-    folder, summaries = Output(spark, output), store_all(summarise_raw_sources(spark, data_dir))
+    folder = Output(spark, output)
+    summaries = store_all(summarise_raw_sources(spark, data_dir))
 
     def fit(location: str) -> None:
         features = store_model_inputs(train_validation_split(spark, data_dir), summaries)
         Experiment.from_features(features).fit_and_save(LOYALTY_TREES, Output(spark, location))
 
     fits = Versions(spark, folder.path("fit"))
-    model_location = f"{fits.latest() if fits.finished() else fits.publish('loyalty', fit)}/model"
-    scores = score_arriving_cards(read_arrivals(spark, data_dir, "test_cards"), summaries, model_location, folder)
-    at_once = score_cards(spark, model_location, describe_cards(read_table(spark, data_dir, "test_cards"), **summaries))
-    return scores.join(at_once.withColumnRenamed("prediction", "batch_prediction"), "card_id")
+    if not fits.finished():
+        fits.publish("loyalty", fit)
+    model = RegressionModel.load(spark, f"{fits.latest()}/model")
+
+    scores = score_arriving_cards(read_arrivals(spark, data_dir, "test_cards"), summaries, model, folder)
+    all_cards = describe_cards(read_table(spark, data_dir, "test_cards"), **summaries)
+    return scores.join(model.score(all_cards, "batch_prediction").select("card_id", "batch_prediction"), "card_id")

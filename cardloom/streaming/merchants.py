@@ -14,7 +14,8 @@ from cardloom.streaming.arrivals import read_arrivals, upsert_aggregates
 @job
 def stream_merchant_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the merchants that new or duplicate records change. The state per merchant has a fixed size."""
-    folder, merchants = Output(spark, output), consolidate_merchants(read_arrivals(spark, data_dir, "merchants"))
+    folder = Output(spark, output)
+    merchants = consolidate_merchants(read_arrivals(spark, data_dir, "merchants"))
     table = KeyedTable(spark, folder.path("merchants"), merchants.schema, "merchant_id")
     upsert_aggregates(merchants, folder, table)
     return table.read()
