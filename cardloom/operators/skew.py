@@ -26,6 +26,7 @@ MAX_LISTED_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 200
 _SALTS_PER_PARTITION = 4
+_COMPRESSION_RATIO = 6
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -109,10 +110,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows a broadcast table; negative if it allows none."""
+    """The most bytes in memory that the session allows a broadcast table; negative if it allows none.
+
+    Spark holds its threshold against compressed files, which take several times as much once read.
+    """
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit)
+    return _COMPRESSION_RATIO * int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def _key_hash(columns: Sequence[str]) -> str:

@@ -37,9 +37,10 @@ def merge_delivery(
 ) -> None:
     """Replace the rows of the cards that occur in ``delivery``; ``earlier`` holds all purchases before it.
 
-    Distinct counts and top values cannot be updated from their stored values, so the touched cards, and
-    only they, are summarised afresh. The new rows owe nothing to the old ones, so however often a merge
-    is repeated or interrupted, no purchase counts twice.
+    Updating exact distinct counts and top values would take a counter per card, column and value, which
+    is more rows than the purchases themselves. So the touched cards, and only they, are summarised afresh.
+    The new rows owe nothing to the old ones: however often a merge is repeated or interrupted, no purchase
+    counts twice.
     """
     if table.has(label):
         return

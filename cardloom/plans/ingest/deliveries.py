@@ -12,7 +12,7 @@ from cardloom.catalog import job
 from cardloom.operators.numbering import number_rows
 from cardloom.operators.reshape import stack_frames, union_all
 from cardloom.sources.csv_files import read_lines
-from cardloom.sources.csv_lines import ACCEPTED, IS_SKIPPED, SKIPPED, VERDICTS, Layout, judge_lines
+from cardloom.sources.csv_lines import ACCEPTED, IS_SKIPPED, SKIPPED, VERDICTS, Layout, parse_lines
 from cardloom.sources.outputs import Output
 from cardloom.sources.schemas import CARD_FIELDS, MERCHANT_FIELDS, PURCHASE_FIELDS, SCORED_CARD_FIELDS, TABLES
 from cardloom.sources.scratch import store
@@ -40,11 +40,11 @@ _LINE_KEY = ("file_name", "line_no")
 def load_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """Parse lines once, into typed rows and rejected lines with their ``reason``."""
     accepted = F.col("verdict") == ACCEPTED
-    judged = judge_lines(lines.where(f"NOT ({IS_SKIPPED})"), layout)
-    judged = store(judged.withColumn("line_text", F.when(~accepted, F.col("line_text"))))
+    parsed = parse_lines(lines.where(f"NOT ({IS_SKIPPED})"), layout)
+    parsed = store(parsed.withColumn("line_text", F.when(~accepted, F.col("line_text"))))
     return (
-        judged.where(accepted).select(*_LINE_KEY, *layout.fields),
-        judged.where(~accepted).select(*_LINE_KEY, F.col("verdict").alias("reason"), "line_text"),
+        parsed.where(accepted).select(*_LINE_KEY, *layout.fields),
+        parsed.where(~accepted).select(*_LINE_KEY, F.col("verdict").alias("reason"), "line_text"),
     )
 
 
@@ -82,11 +82,11 @@ def load_card_csv(spark: SparkSession, data_dir: str, output: str | None = None)
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, the lines received and how many distinct lines got each verdict.
 
-    Lines are judged where they are read, so their text is never shuffled. An unknown feed is skipped.
+    Lines are parsed where they are read, so their text is never shuffled. An unknown feed is skipped.
     """
     delivery = read_table(spark, data_dir, "csv_lines")
     line = ["file_name", "feed", "line_no", "verdict"]
-    known = [judge_lines(delivery.where(F.col("feed") == feed), layout) for feed, layout in FEEDS.items()]
+    known = [parse_lines(delivery.where(F.col("feed") == feed), layout) for feed, layout in FEEDS.items()]
     unknown = delivery.where(~F.col("feed").isin(*FEEDS)).withColumn("verdict", F.lit(SKIPPED))
     copies = union_all(lines.select(*line) for lines in (*known, unknown)).groupBy(*line).count()
     return copies.groupBy("file_name", "feed").agg(

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: parsed_lines
 SELECT file_name, line_no, feed AS dataset,
        fields[1] AS card_id,
        (fields[2] || '-01')::DATE AS first_active_month,
@@ -6,5 +6,5 @@ SELECT file_name, line_no, feed AS dataset,
        fields[4]::INT AS feature_2,
        fields[5]::INT AS feature_3,
        fields[6]::DOUBLE AS target
-FROM judged_lines
+FROM parsed_lines
 WHERE feed IN ('train', 'test') AND verdict = 'accepted'

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: parsed_lines
 SELECT file_name, line_no,
        fields[1] AS merchant_id,
        fields[2]::BIGINT AS merchant_group_id,
@@ -22,5 +22,5 @@ SELECT file_name, line_no,
        fields[20]::BIGINT AS city_id,
        fields[21]::BIGINT AS state_id,
        fields[22]::INT AS category_2
-FROM judged_lines
+FROM parsed_lines
 WHERE feed = 'merchants' AND verdict = 'accepted'

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: parsed_lines
 SELECT file_name, line_no,
        fields[1] AS card_id,
        fields[2] AS merchant_id,
@@ -14,5 +14,5 @@ SELECT file_name, line_no,
        fields[12]::BIGINT AS subsector_id,
        fields[13]::BIGINT AS city_id,
        fields[14]::BIGINT AS state_id
-FROM judged_lines
+FROM parsed_lines
 WHERE feed = 'transactions' AND verdict = 'accepted'

@@ -35,8 +35,10 @@ FLAGGING_CONFIDENCE = 0.8
 IN_TRAIN = f"split = '{TRAIN}'"
 IN_VALIDATION = f"split = '{VALIDATION}'"
 
+# The default seeds of the train/validation split, and of samples and resampling.
 SPLIT_SEED = 238923
 SAMPLE_SEED = 281316
+
 EXTRA_OUTLIER_COPIES = 10
 
 

@@ -58,14 +58,14 @@ class OutlierStudy:
         """A plain decision tree. The score is the outlier share of the card's leaf."""
         cards = self._mean_filled(self.cards)
         tree = DecisionTree.fit(Examples.of(cards.where(IN_TRAIN), ["card_id"], IS_EXTREME), TREE_DEPTH)
-        return self._judge("tree", tree.score(cards), cut=0.5)
+        return self._assess("tree", tree.score(cards), cut=0.5)
 
     def svm(self) -> DataFrame:
         """A linear support vector classifier in which both classes weigh the same in total."""
         cards = self._mean_filled(self.cards)
         weighted = add_balanced_weights(cards.where(IN_TRAIN), F.expr(IS_EXTREME))
         model = fit_svm(Examples.of(weighted, ["card_id"], IS_EXTREME, weight="weight"))
-        return self._judge("svm", model.margin(cards), cut=0.0)
+        return self._assess("svm", model.margin(cards), cut=0.0)
 
     def logistic(self) -> DataFrame:
         """Logistic regression with the training outliers resampled to match the normal cards in number.
@@ -82,12 +82,12 @@ class OutlierStudy:
         validation = self._mean_filled(self.cards.where(IN_VALIDATION).withColumn("draws", F.lit(1)))
         examples = Examples.of(train.where("draws > 0"), ["card_id"], IS_EXTREME, weight="draws")
         scored = fit_logistic(examples, LOGISTIC_PENALTY).probability(train.unionByName(validation))
-        return self._judge("logistic", scored, cut=0.5, copies="draws")
+        return self._assess("logistic", scored, cut=0.5, copies="draws")
 
     def _mean_filled(self, cards: DataFrame, weight: str = "1") -> DataFrame:
         return cards.withColumn("inputs", F.expr(filled_array(column_means(cards, self.inputs, weight))))
 
-    def _judge(self, model: str, scored: DataFrame, cut: float, copies: str = "1") -> DataFrame:
+    def _assess(self, model: str, scored: DataFrame, cut: float, copies: str = "1") -> DataFrame:
         columns = ["card_id", "split", f"{COHORT} AS label", "score"]
         verdict = f"IF(score > {cut}, '{OUTLIER}', '{NORMAL}') AS prediction"
         cards = self.output.table(f"{model}_scores", scored.selectExpr(*columns, verdict, f"{copies} AS copies"))

@@ -45,7 +45,7 @@ class Layout:
     required: tuple[str, ...]
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed fields and a ``verdict`` to rows with ``line_no`` and ``line_text``.
 
     The verdict is the first that applies of 'skipped' (header or blank), 'bad_shape' (broken quoting or

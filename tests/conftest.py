@@ -49,7 +49,7 @@ def small_dir(scales: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(scales: Path) -> str:
-    """About 14,000 train cards, enough to judge a model by."""
+    """About 14,000 train cards, enough to measure a model on."""
     return str(scales / "sf0.1")
 
 

@@ -1,4 +1,4 @@
-"""Judging CSV lines, importing raw files and exporting without loss."""
+"""Parsing CSV lines, importing raw files and exporting without loss."""
 
 import math
 import random
@@ -10,7 +10,7 @@ from cardloom.operators.reshape import small_frame
 from cardloom.plans.ingest.deliveries import import_csv_files, load_card_csv
 from cardloom.plans.preparation.purchases import enriched_csv_round_trip
 from cardloom.sources.csv_files import read_csv, read_lines, write_csv
-from cardloom.sources.csv_lines import Layout, judge_lines
+from cardloom.sources.csv_lines import Layout, parse_lines
 from cardloom.sources.tables import read_table
 from tests.awkward_data import ODD_TEXTS, write_tables
 from tests.comparison import assert_same_rows, rows_by
@@ -39,9 +39,9 @@ VERDICTS = {
 def test_each_line_gets_the_first_verdict_that_applies(spark):
     lines = small_frame(spark, enumerate(["a,0,", *VERDICTS], start=1), "line_no bigint, line_text string")
     layout = Layout({"name": "string", "count": "int", "month": "date"}, required=("name",))
-    judged = rows_by(judge_lines(lines, layout), "line_text")
-    assert {text: row.verdict for text, row in judged.items()} == {"a,0,": "skipped", **VERDICTS}
-    assert [row[2:5] for row in judged.values() if row.verdict == "accepted"] == [
+    parsed = rows_by(parse_lines(lines, layout), "line_text")
+    assert {text: row.verdict for text, row in parsed.items()} == {"a,0,": "skipped", **VERDICTS}
+    assert [row[2:5] for row in parsed.values() if row.verdict == "accepted"] == [
         ("a", 1, date(2017, 3, 1)),
         ('a,"b"', 3, None),
         (" a ", None, None),

@@ -1,4 +1,4 @@
-"""Filling, encoding and scaling, and the figures by which predictions are judged."""
+"""Filling, encoding and scaling, and the figures by which predictions are measured."""
 
 import math
 
