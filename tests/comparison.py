@@ -20,7 +20,8 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
             location = Path(data_dir, f"{name}.parquet")
             if location.exists():
                 files = location / "*.parquet" if location.is_dir() else location
-                connection.read_parquet(str(files)).create_view(name)
+                # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(query).to_arrow_table()
 
 
