@@ -21,7 +21,11 @@ from cardloom.sources.tables import read_all_purchases, read_purchase_sources, r
 
 @job
 def merchant_duplicate_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every merchant record that repeats an earlier merchant id, with the ``row_id`` of the first."""
+    """The second and later records of each merchant, pointing to its first by ``first_row_id``.
+
+    These are the rows that would multiply purchases in a join with the raw table. The totals of records and of
+    distinct ids are reported.
+    """
     records = read_table(spark, data_dir, "merchants")
     totals = records.selectExpr("count(*) AS records", "count(DISTINCT merchant_id) AS merchant_ids")
     Output(spark, output).report("merchant_totals", totals.first().asDict())
@@ -68,7 +72,11 @@ def merchant_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def merchant_attribute_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a purchase and its clean merchant agree on each attribute that both report."""
+    """Compare the three attributes on a purchase with the same three on its clean merchant.
+
+    Enrichment keeps both versions; this shows whether they are worth keeping apart. A comparison with a null is
+    ``undecided``, and purchases without a clean merchant are left out.
+    """
     merchants = read_clean_merchants(spark, data_dir).withColumn("matched", F.lit(True))
 
     def tally(attribute: str) -> str:

@@ -47,7 +47,7 @@ def funnel(counts: DataFrame) -> DataFrame:
 
 @job
 def frequent_amount_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By sign, how many historical purchases and amounts survive the filter on recurring amounts."""
+    """What dropping one-off amounts would cost: purchases and distinct amounts before and after, per sign."""
     return funnel(count_amounts(read_table(spark, data_dir, "historical_transactions")))
 
 

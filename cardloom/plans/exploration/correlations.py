@@ -53,13 +53,16 @@ def cohort_correlation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def wide_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All numeric columns of the wide feature table, ranked by correlation with the loyalty score."""
+    """Which wide features track loyalty, from the most positive correlation down to the most negative.
+
+    Flags count as 0 and 1, and each feature uses the cards on which it is finite.
+    """
     cards = store(card_features(spark, data_dir))
     return rank_by_loyalty(cards, numeric_columns(cards))
 
 
 @job
 def wide_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every pair of numeric columns of the wide feature table, to find redundant ones."""
+    """Half of the correlation matrix of the wide features; a value near 1 or -1 marks a spare feature."""
     cards = card_features(spark, data_dir)
     return correlate_pairs(cards, numeric_columns(cards))

@@ -34,7 +34,7 @@ def _distinct_sketch(*columns: str, precision: int) -> Column:
 
 @job
 def approx_card_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At about how many merchants, places and lines of business each train card buys (error about 2%)."""
+    """The five ``_nunique`` features of each train card from sketches, with an error of about 2%."""
     counted = {feature.name: feature.column for feature in RAW_PURCHASES.features if feature.statistic == "nunique"}
     estimates = (
         read_table(spark, data_dir, "historical_transactions")
@@ -46,7 +46,7 @@ def approx_card_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active cards, merchants and card-merchant pairs per month and overall (error about 1%).
+    """How many different cards, merchants and pairs of them buy in each month and in all (error about 1%).
 
     The overall figures merge the monthly sketches, so the purchases are read once.
     """
@@ -71,7 +71,7 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_common_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dominant historical amounts and about how often each occurs, without shuffling any amount."""
+    """Amounts that make up 0.15% or more of the historical purchases, found without shuffling any amount."""
     purchases = read_table(spark, data_dir, "historical_transactions")
     # Adding zero turns -0.0 into 0.0.
     amounts = purchases.selectExpr(f"{finite('purchase_amount')} + 0D AS amount").dropna()

@@ -59,7 +59,10 @@ def load_feed(delivery: DataFrame, feed: str, output: Output) -> DataFrame:
 
 @job
 def load_transaction_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Delivered purchase lines as a typed table, keyed by file and line."""
+    """Delivered purchase lines as a typed table, keyed by file and line.
+
+    A line needs a card and a time. Those that do not fit go to ``transactions_rejected`` with the reason.
+    """
     return load_feed(read_table(spark, data_dir, "csv_lines"), "transactions", Output(spark, output))
 
 

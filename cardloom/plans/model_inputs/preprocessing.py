@@ -64,7 +64,10 @@ def fit_encoder(cards: DataFrame) -> InputEncoder:
 
 @job
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model inputs of all cards, filled, flagged, encoded and scaled as the 'train' split teaches."""
+    """The model inputs of all cards, filled, flagged, encoded and scaled as the 'train' split teaches.
+
+    This is what the loyalty models see, with names, for inspection or for fitting a model elsewhere.
+    """
     cards = store_model_cards(spark, data_dir, with_test=True)
     return fit_encoder(cards.where(IN_TRAIN)).prepare(cards)
 
@@ -77,7 +80,7 @@ def patch_test_features(cards: DataFrame) -> DataFrame:
 
 @job
 def fill_test_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test cards' features that ``patch_test_features`` touches, after the patching."""
+    """The activation parts and merchant deviations of the test cards, with the gaps patched before a submission."""
     activation = calendar_parts("first_active_month", "first_active_month", ["Year", "Month", "Week"])
     cards = read_table(spark, data_dir, "test_cards").selectExpr("card_id", *activation)
     purchases = read_table(spark, data_dir, "historical_transactions")

@@ -36,7 +36,7 @@ def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def baseline_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How accuracy, precision and recall trade off as the declined share needed for a flag rises."""
+    """The quality of flagging cards by their share of declined purchases, at cut-offs from 0% to 90%."""
     return threshold_metrics(_declined_shares(spark, data_dir), IS_OUTLIER, "probability", range(0, 100, 10))
 
 

@@ -21,7 +21,7 @@ from cardloom.sources.scratch import store
 
 @job
 def outlier_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fitted outlier tree as readable rules, with the cards of each class at every node.
+    """The decision tree for outliers as a table: each node's rule, and how many cards of either class reach it.
 
     The root is node 1. Node k sends cards whose ``feature`` is at most ``threshold`` to 2k, others to 2k + 1.
     """

@@ -104,19 +104,25 @@ def quality_by_split(scored: DataFrame) -> DataFrame:
 
 @job
 def outlier_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Separate outlier cards from normal ones with a decision tree."""
+    """Score each train card by the outlier share of its leaf in one unweighted decision tree.
+
+    It is the yardstick for the two classifiers that correct for how rare outliers are.
+    """
     return OutlierStudy.from_tables(spark, data_dir, output).tree().drop("copies")
 
 
 @job
 def outlier_svm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Detect outlier cards with a linear classifier that pays more for missing the rare class."""
+    """Score each train card by its signed distance from a linear boundary, fitted with balanced class weights."""
     return OutlierStudy.from_tables(spark, data_dir, output).svm().drop("copies")
 
 
 @job
 def outlier_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Detect outlier cards with logistic regression fitted on classes resampled to equal size."""
+    """Score each train card by a logistic model that sees as many outliers as normal cards while it learns.
+
+    The score ranks cards well, but it overstates the real chance of being an outlier.
+    """
     return OutlierStudy.from_tables(spark, data_dir, output).logistic().drop("copies")
 
 

@@ -21,7 +21,7 @@ AS_IF_LARGE = {MIN_HEAVY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThresho
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session that retries a failed task once, in a zone with daylight saving that no result may show."""
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
@@ -29,7 +29,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,5 +1,7 @@
 """The command line, from raw tables to scores one step at a time."""
 
+from pathlib import Path
+
 import pytest
 
 from cardloom.cli import main
@@ -11,6 +13,8 @@ def test_every_job_is_listed_with_a_summary(capsys):
     jobs = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert {"clean_merchants", "loyalty_submission", "stream_purchase_gaps"} <= jobs.keys()
     assert all(summary.endswith(".") for summary in jobs.values())
+    readme = Path(__file__).parent.parent.joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs if f"| `{name}` |" not in readme] == []
 
 
 @pytest.mark.parametrize("arguments", [["run", "nothing", "data"], ["run", "table_profile", "data", "--output", "x"]])
