@@ -112,22 +112,27 @@ class Recipe:
 
 def add_features(entities: DataFrame, events: DataFrame, key: str, recipe: Recipe) -> DataFrame:
     """Give every entity the features of its events. Events of other keys are ignored."""
-    return attach_summaries(entities, key, [(summarise(events, key, recipe), recipe)])
+    return attach_summaries(entities, key, [(summarise(events, key, recipe, wanted=entities), recipe)])
 
 
-def summarise(events: DataFrame, key: str, recipe: Recipe, heavy: HeavyKeys | None = None) -> DataFrame:
-    """One row per key that has events, to be finished by ``attach_summaries``.
+def summarise(
+    events: DataFrame, key: str, recipe: Recipe, heavy: HeavyKeys | None = None, wanted: DataFrame | None = None
+) -> DataFrame:
+    """One row per key that has events, or at least per such key in ``wanted``, for ``attach_summaries``.
 
     Heavy keys are combined before any shuffle. Light keys are shuffled as rows: their few events rarely
     share an input file, and a partial state with sets of values is several times the size of a row.
     """
     if not recipe.value_features:
         return aggregate_features(events, key, recipe.features)
-    return (heavy or find_heavy_keys(events, [key])).route(
-        events,
-        light=lambda rows: aggregate_features(rows.repartition(key), key, recipe.features),
-        heavy=lambda rows: summarise_heavy_keys(rows, key, recipe),
-    )
+
+    def summarise_light_keys(rows: DataFrame) -> DataFrame:
+        if wanted is not None:
+            rows = rows.join(wanted, key, "left_semi")
+        return aggregate_features(rows.repartition(key), key, recipe.features)
+
+    heavy = heavy or find_heavy_keys(events, [key])
+    return heavy.route(events, summarise_light_keys, lambda rows: summarise_heavy_keys(rows, key, recipe))
 
 
 def aggregate_features(events: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cardloom.catalog import job
 from cardloom.functions.calendar import month_start
-from cardloom.operators.rollup import Recipe, add_features, aggregate_features, attach_summaries, summarise_heavy_keys
-from cardloom.operators.skew import find_heavy_keys
+from cardloom.operators.rollup import Recipe, add_features
 from cardloom.plans.features.recipes import RAW_PURCHASES
 from cardloom.sources.outputs import Output
 from cardloom.sources.scratch import store
@@ -45,16 +44,7 @@ def merge_delivery(
     if table.has(label):
         return
     touched = store(cards.join(delivery.select("card_id").distinct(), "card_id"))
-    purchases = earlier.unionByName(delivery)
-
-    def summarise_touched(rows: DataFrame) -> DataFrame:
-        rows = rows.join(touched, "card_id", "left_semi").repartition("card_id")
-        return aggregate_features(rows, "card_id", recipe.features)
-
-    summary = find_heavy_keys(purchases, ["card_id"]).route(
-        purchases, light=summarise_touched, heavy=lambda rows: summarise_heavy_keys(rows, "card_id", recipe)
-    )
-    features = attach_summaries(touched, "card_id", [(summary, recipe)])
+    features = add_features(touched, earlier.unionByName(delivery), "card_id", recipe)
     table.upsert(features.withColumn("refreshed", F.lit(True)), label)
 
 

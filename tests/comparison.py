@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cardloom.plain_sql import plain_sql
@@ -17,11 +18,9 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            location = Path(data_dir, f"{name}.parquet")
-            if location.exists():
-                files = location / "*.parquet" if location.is_dir() else location
-                # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
+            if name in query:
+                # Copied in, because DuckDB draws wrong conclusions about NaN from the statistics of Parquet files.
+                connection.from_arrow(pq.read_table(Path(data_dir, f"{name}.parquet"))).create(name)
         return connection.sql(query).to_arrow_table()
 
 

@@ -45,6 +45,12 @@ def test_one_shuffle_serves_both_gaps(spark, small_dir):
     assert shuffle_keys(clean_purchases(read_table(spark, small_dir, "historical_transactions"))) == ["card_id"]
 
 
+def test_choosing_the_cards_costs_the_purchases_no_second_shuffle(spark, small_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    purchases, card_ids, cards = shuffle_keys(raw_card_features(spark, small_dir))
+    assert purchases == card_ids == cards == "card_id"
+
+
 def test_merchants_are_merged_by_hashing_before_their_one_shuffle(spark, small_dir):
     merchants = read_clean_merchants(spark, small_dir)
     assert shuffle_keys(merchants) == ["merchant_id"]
