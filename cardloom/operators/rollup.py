@@ -172,7 +172,8 @@ def attach_summaries(
     """Join summaries to the entities and apply ``finished_features``. Every entity keeps its row."""
     joined = entities
     for summary, _ in summaries:
-        joined = joined.join(summary, key, "left")
+        # A stored summary compresses well enough to pass for small, but it is the wide side and must not be broadcast.
+        joined = joined.join(summary.hint("merge"), key, "left")
     features = [text for summary, recipe in summaries for text in finished_features(summary, recipe)]
     return joined.selectExpr(*map(quoted, entities.columns), *features)
 

@@ -63,5 +63,6 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     blocks = lines.groupBy(*block).agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
     lines_so_far = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block"))
-    shifts = blocks.select(*block, (lines_so_far - F.col("_last")).alias("_shift"))
+    # Stored, the shifts have a known size, so Spark can choose a join that leaves the text where it is.
+    shifts = store(blocks.select(*block, (lines_so_far - F.col("_last")).alias("_shift")))
     return lines.join(shifts, block).selectExpr("file_name", "_serial + _shift AS line_no", "line_text")
