@@ -10,14 +10,20 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` that sends this package's code along, so executors need not have it installed."""
+def ship_code() -> None:
+    """From now on, send this package's code along with task functions, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules["cardloom"])
+
+
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with a function of this package."""
+    ship_code()
     return frame.mapInArrow(function, schema)
 
 

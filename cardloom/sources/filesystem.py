@@ -28,6 +28,10 @@ class Folder:
         """The location of an entry of this folder."""
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The full location with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toUri().toASCIIString()
+
     def is_folder(self) -> bool:
         """Whether a folder, rather than a file or nothing, is at this location."""
         return self._files.isDirectory(self._hadoop_path(self.location))
