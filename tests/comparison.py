@@ -11,16 +11,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cardloom.plain_sql import plain_sql
-from cardloom.sources.schemas import TABLES
 
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if name in query:
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in query:
                 # Copied in, because DuckDB draws wrong conclusions about NaN from the statistics of Parquet files.
-                connection.from_arrow(pq.read_table(Path(data_dir, f"{name}.parquet"))).create(name)
+                connection.from_arrow(pq.read_table(table)).create(table.stem)
         return connection.sql(query).to_arrow_table()
 
 
