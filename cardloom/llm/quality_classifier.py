@@ -42,7 +42,7 @@ class ClassifierSettings:
 
     max_ngram: int = 3
     hash_bits: int = 20
-    smoothing: float = 1.0
+    smoothing: float = 4.0
     cost: float = 1.0
     max_fit_rows: int = 20_000
     max_fit_bytes: int = 32 << 20
@@ -165,37 +165,37 @@ def _sample(examples: DataFrame, settings: ClassifierSettings) -> DataFrame:
 def _fit_sample(
     vectors: list[np.ndarray], classes: np.ndarray, counts: np.ndarray, settings: ClassifierSettings
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Ratios, weights and bias. The rows that calibrate the scores are kept out of the counts and the descent."""
+    """Ratios, weights and bias. The rows that calibrate the scores are kept out of the descent."""
     sizes = np.bincount(classes, minlength=2)
     if not sizes.all():
         nothing = np.zeros(counts.shape[1], np.float32)
         return nothing, nothing, float(np.log((sizes[1] + 1) / (sizes[0] + 1)))
 
-    step, counts = _CALIBRATE_ON_EVERY, counts.astype(float)
     fitting = calibrating = np.arange(len(classes))
-    if sizes.min() >= step:
-        calibrating = np.concatenate([np.flatnonzero(classes == label)[::step] for label in (0, 1)])
+    if sizes.min() >= _CALIBRATE_ON_EVERY:
+        calibrating = np.concatenate([np.flatnonzero(classes == label)[::_CALIBRATE_ON_EVERY] for label in (0, 1)])
         fitting = np.setdiff1d(fitting, calibrating)
-        for row in calibrating:
-            counts[classes[row], vectors[row]] -= 1
-    ratios = log_count_ratios(counts, settings.smoothing)
+    totals = counts.sum(axis=1)
 
     def scaled(row: int) -> tuple[np.ndarray, np.ndarray]:
-        values = ratios[vectors[row]]
+        """A row's own counts are left out. Its rare n-grams would betray its label, as an unseen text's cannot."""
+        others = counts[:, vectors[row]]
+        others[classes[row]] -= 1
+        values = log_count_ratios(others, totals, settings.smoothing)
         return vectors[row], values / (np.linalg.norm(values) or 1)
 
     rows = [scaled(row) for row in fitting]
-    weights, bias = fit_hinge(rows, 2 * classes[fitting] - 1, len(ratios), settings.cost, settings.seed)
+    weights, bias = fit_hinge(rows, 2 * classes[fitting] - 1, counts.shape[1], settings.cost, settings.seed)
     margins = np.array([weights[features] @ values + bias for features, values in map(scaled, calibrating)])
     slope, shift = fit_sigmoid(margins, classes[calibrating])
+    ratios = log_count_ratios(counts, totals, settings.smoothing)
     return ratios, (slope * weights).astype(np.float32), slope * bias + shift
 
 
-def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
+def log_count_ratios(counts: np.ndarray, totals: np.ndarray, smoothing: float) -> np.ndarray:
     """How much more common each feature is under label 1 than under label 0, as a logarithm.
 
-    The classes share the smoothing in proportion to their totals, so that an unseen feature has ratio 0.
+    The classes share the smoothing in proportion to their ``totals``, so that an unseen feature has ratio 0.
     """
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    shares = counts / totals + 2 * smoothing / totals.sum()
+    shares = counts / np.maximum(totals, 1)[:, None] + 2 * smoothing / max(totals.sum(), 1)
     return np.log(shares[1] / shares[0]).astype(np.float32)

@@ -26,7 +26,7 @@ def text_of(number):
 
 
 def test_log_count_ratios_by_hand():
-    ratios = log_count_ratios(np.array([[3, 0, 1, 0], [0, 3, 1, 0]]), smoothing=1)
+    ratios = log_count_ratios(np.array([[3, 0, 1, 0], [0, 3, 1, 0]]), np.array([4, 4]), smoothing=1)
     assert ratios == pytest.approx(np.log([1 / 4, 4, 1, 1]))
 
 
