@@ -41,7 +41,8 @@ class Kind:
 
 _EMAIL = r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d.-]{1,250}\.\p{L}{2,24}"
 _IBAN = r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"
-_CARD = r"(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
+# Check digits are not tested, because a mistyped card number gives away nearly as much as a right one.
+_CARD = r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _COUNTRY_CODE = r"\+(?:[17]|\d{2,3}(?=\D)|\d\d)[ .-]?"
 _NATIONAL_NUMBER = r"(?:(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4})"
