@@ -23,8 +23,9 @@ from cardloom.llm.arrays import offsets, portions, ranges, runs
 from cardloom.llm.documents import bind, matches
 from cardloom.operators.tasks import Batches, map_batches
 
-# How byte-level BPE vocabularies cut a text into pieces before merging.
-BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies cut a text into pieces before merging. The pattern engine's stack ends at a
+# million, so a longer run of white space is taken as several pieces.
+BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,900000}(?!\S)|\s+"""
 # Which of the sections that a token overlaps gets it. With "most", that with most of its characters, or the first.
 CROSSING_RULES = ("most", "first", "last")
 

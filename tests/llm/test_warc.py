@@ -78,7 +78,8 @@ def test_files_roll_by_size_in_id_order_and_never_vary(spark, tmp_path):
 
 def test_a_repeated_task_leaves_the_same_file_and_damage_is_noticed(spark, tmp_path):
     record = page_record({"page_id": 1, "url": None, "payload": b"payload"}, None, 0, SMALL_FILES.captured)
-    first, second = (next(write_files(iter([(1, record)]), tmp_path.as_uri(), 0, 99, SMALL_FILES.captured)) for _ in "12")
+    attempts = [write_files(iter([(1, record)]), tmp_path.as_uri(), 0, 99, SMALL_FILES.captured) for _ in range(2)]
+    [first], [second] = attempts
     assert first == second and [path.name for path in tmp_path.iterdir()] == [first["file"]]
     with pytest.raises(FileNotFoundError):
         read_archives(spark, str(tmp_path))
