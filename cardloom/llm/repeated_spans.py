@@ -65,7 +65,9 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     ship_code()
 
     def blocks() -> GroupedData:
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).groupBy("block")
+        # A cogroup hashes each side's key by its own type, so this must be an int like a receiver.
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+        return texts.withColumn("block", block).groupBy("block")
 
     def per_group(groups: GroupedData, step: Callable) -> DataFrame:
         return groups.applyInArrow(lambda key, rows: step(key[0].as_py(), rows), _MAIL)
