@@ -31,8 +31,10 @@ def target_correlations(frame: DataFrame, columns: Sequence[str], target: str) -
     """Each column's correlation with ``target``: ``feature``, ``rows`` and ``corr``."""
     values = melt_numbers(frame.withColumn("_target", F.expr(finite(quoted(target)))), columns, ["_target"])
     corr = _pearson("regr_sxy(_target, value)", "regr_sxx(_target, value)", "regr_syy(_target, value)")
-    features = with_groups(values, "feature", columns).groupBy("feature")
-    return features.agg(F.expr("regr_count(_target, value) AS rows"), F.expr(f"{corr} AS corr"))
+    # Merged moments can leave a constant column a tiny spread, so the ranges decide whether it varies.
+    varied = "min(value) < max(value) AND min(_target) < max(_target)"
+    features = with_groups(values.dropna(subset=["value", "_target"]), "feature", columns).groupBy("feature")
+    return features.agg(F.expr("regr_count(_target, value) AS rows"), F.expr(f"IF({varied}, {corr}, NULL) AS corr"))
 
 
 def rank_correlations(correlations: DataFrame) -> DataFrame:

@@ -49,11 +49,14 @@ def summarise_features(values: DataFrame) -> dict[str, Summary]:
     rows = values.groupBy("feature").agg(
         F.count("value"), F.avg("value"), F.stddev_samp("value"), F.min("value"), F.max("value")
     )
-    # Rounding can push a mean out of the range, which would make a constant feature look off-centre.
-    return {
-        feature: Summary(count, min(max(mean, low), high), std, low, high) if count else Summary()
-        for feature, count, mean, std, low, high in rows.collect()
-    }
+    return {feature: _settled(*figures) for feature, *figures in rows.collect()}
+
+
+def _settled(count: int, mean: float | None, std: float | None, low: float | None, high: float | None) -> Summary:
+    """Undo rounding that has pushed the mean out of the range or given a constant feature a deviation."""
+    if not count:
+        return Summary()
+    return Summary(count, min(max(mean, low), high), 0.0 if count > 1 and low == high else std, low, high)
 
 
 def exact_quantiles(

@@ -18,6 +18,7 @@ def results(request, spark, small_dir, awkward_dir):
     large_style = spark.newSession()
     for name, value in AS_IF_LARGE.items():
         large_style.conf.set(name, value)
+    large_style.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setups = {"generated": (spark, small_dir), "odd_and_as_if_large": (large_style, awkward_dir)}
 
     def run(name, data):
