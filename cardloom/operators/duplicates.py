@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import literal, quoted
 from cardloom.operators.reshape import without_nan
-from cardloom.operators.skew import find_heavy_keys, lookup_join
+from cardloom.operators.skew import find_heavy_keys, heavy_among, lookup_join
 from cardloom.sources.scratch import store
 
 
@@ -21,8 +21,8 @@ def later_copies(frame: DataFrame, columns: Sequence[str], row_id: str) -> DataF
     """
     first = f"first_{row_id}"
     hashed = frame.withColumn("_hash", F.xxhash64(*columns))
-    recurring = store(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
-    heavy = find_heavy_keys(hashed, ["_hash"])
+    counts = store(hashed.groupBy("_hash").count().where("count > 1"))
+    recurring, heavy = counts.drop("count"), heavy_among(counts, ["_hash"])
     suspects = store(lookup_join(hashed, recurring, heavy, row_id, "inner")).withColumn("_key", F.struct(*columns))
     firsts = suspects.groupBy("_hash", F.col("_key").alias("_first_key")).agg(F.min(row_id).alias(first))
     copies = lookup_join(suspects, firsts, heavy, row_id, "inner").where("_key = _first_key")

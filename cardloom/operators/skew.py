@@ -6,7 +6,9 @@ Every row is processed whichever way its key is classed.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,7 +27,8 @@ MAX_LIGHT_ROWS = 1_000_000
 MAX_LISTED_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 200
-_SALTS_PER_PARTITION = 4
+_FILES_WORTH_COUNTING = 64
+_SALTS_PER_LIGHT_KEY = 4
 _COMPRESSION_RATIO = 6
 
 Step = Callable[[DataFrame], DataFrame]
@@ -36,11 +39,23 @@ class HeavyKeys:
     """The heavy values of a key, held as 64-bit hashes. A collision only makes a light key count as heavy.
 
     ``overflowed`` says that there are too many very large keys to list, so that none can be assumed light.
+    ``salts`` holds, for each hash, the number of parts that a join splits its key into.
     """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     overflowed: bool = False
+    salts: tuple[int, ...] = ()
+
+    @property
+    def salt_count(self) -> str:
+        """SQL for the number of parts of a row's key. After an overflow, the smallest listed key stands for all."""
+        by_count = defaultdict(list)
+        for key_hash, count in zip(self.hashes, self.salts, strict=True):
+            by_count[count].append(key_hash)
+        key = _key_hash(self.columns)
+        cases = " ".join(f"WHEN {key} IN ({literals(hashes)}) THEN {count}" for count, hashes in by_count.items())
+        return f"CASE {cases} ELSE {min(self.salts) if self.overflowed else 1} END"
 
     @property
     def condition(self) -> str:
@@ -63,42 +78,59 @@ def find_heavy_keys(frame: DataFrame, columns: Sequence[str]) -> HeavyKeys:
 
 def find_all_heavy_keys(keys: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[HeavyKeys]:
     """``find_heavy_keys`` for several frames and keys in one job, which reads only the key columns."""
+
+    def estimated_sizes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+        # Counting a large table first allows a far thinner sample, because its keys are heavy only at more rows.
+        rows = frame.count() if len(frame.inputFiles()) > _FILES_WORTH_COUNTING else 0
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / _light_limit(frame.sparkSession, rows))
+        return frame.selectExpr(f"{_key_hash(columns)} AS hash", f"1 / {fraction}D AS rows").sample(fraction, seed=0)
+
+    return _heaviest([(estimated_sizes(*key), key[1]) for key in keys])
+
+
+def heavy_among(counts: DataFrame, columns: Sequence[str]) -> HeavyKeys:
+    """``find_heavy_keys`` for keys whose rows have been counted already, as ``count``."""
+    return _heaviest([(counts.selectExpr(f"{_key_hash(columns)} AS hash", "count AS rows"), columns)])[0]
+
+
+def _heaviest(keys: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[HeavyKeys]:
     spark = keys[0][0].sparkSession
-    min_rows = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
 
-    def largest(place: int, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-        sample = frame.selectExpr(f"{_key_hash(columns)} AS hash").sample(fraction, seed=0)
-        sizes = sample.rollup("hash").agg(F.expr(f"count(*) / {fraction}D AS rows"))
-        top = sizes.where(f"rows >= {min_rows}").orderBy(F.desc("rows")).limit(MAX_LISTED_KEYS + 1)
-        return top.selectExpr(f"{place} AS place", "hash", "rows")
+    def largest(place: int, sizes: DataFrame) -> DataFrame:
+        totals = sizes.rollup("hash").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= _light_limit(spark, 0))
+        return totals.orderBy(F.desc("rows")).limit(MAX_LISTED_KEYS + 1).withColumn("place", F.lit(place))
 
-    found = union_all(largest(place, *key) for place, key in enumerate(keys)).collect()
+    found = union_all(largest(place, sizes) for place, (sizes, _) in enumerate(keys)).collect()
     results = []
     for place, (_, columns) in enumerate(keys):
         sizes = {row.hash: row.rows for row in found if row.place == place}
-        all_rows = sizes.pop(None, 0)
-        limit = min(all_rows / (2 * shuffle_partitions(spark)), MAX_LIGHT_ROWS)
-        hashes = tuple(sorted(key_hash for key_hash, rows in sizes.items() if rows > limit))
+        limit = _light_limit(spark, sizes.pop(None, 0))
+        hashes = tuple(sorted(key_hash for key_hash, rows in sizes.items() if rows >= limit))
+        salts = tuple(2 ** math.ceil(math.log2(_SALTS_PER_LIGHT_KEY * sizes[each] / limit)) for each in hashes)
         overflowed = len(sizes) >= MAX_LISTED_KEYS and min(sizes.values()) > MAX_LIGHT_ROWS
-        results.append(HeavyKeys(tuple(columns), hashes, overflowed))
+        results.append(HeavyKeys(tuple(columns), hashes, overflowed, salts))
     return results
 
 
+def _light_limit(spark: SparkSession, all_rows: float) -> float:
+    """The number of rows from which a key is heavy in a table of this size."""
+    least = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+    return max(least, min(all_rows / (2 * shuffle_partitions(spark)), MAX_LIGHT_ROWS))
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, heavy: HeavyKeys, row_id: str, how: str = "left"
 ) -> DataFrame:
     """Join many ``facts`` to a ``lookup`` with one row per key; the key is ``heavy.columns``.
 
-    The rows of a heavy key are dealt over all partitions by a hash of ``row_id``, and only those keys'
-    lookup rows are copied. No broadcast is forced: Spark chooses one when the lookup is small enough.
+    The rows of a heavy key are dealt by a hash of ``row_id`` into as many parts as its size calls for, and only
+    those keys' lookup rows are copied. No broadcast is forced: Spark chooses one when the lookup is small enough.
     """
     keys = list(heavy.columns)
     columns = [*facts.columns, *(name for name in lookup.columns if name not in keys)]
     if heavy.hashes:
-        salts = f"IF({heavy.condition}, {_SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)}, 1)"
-        facts = facts.selectExpr("*", f"int(pmod(xxhash64({quoted(row_id)}), {salts})) AS _salt")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+        facts = facts.selectExpr("*", f"int(pmod(xxhash64({quoted(row_id)}), {heavy.salt_count})) AS _salt")
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, {heavy.salt_count} - 1)) AS _salt")
         keys.append("_salt")
     return keep_columns(facts.join(lookup, keys, how), columns)
 

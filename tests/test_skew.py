@@ -1,6 +1,7 @@
 """Heavy keys are found and spread out, and the result never depends on which keys count as heavy."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cardloom.operators import skew
 from cardloom.operators.gaps import Gaps
 from cardloom.operators.reshape import small_frame
-from cardloom.operators.skew import HeavyKeys, find_heavy_keys, lookup_join
+from cardloom.operators.skew import HeavyKeys, find_heavy_keys, heavy_among, lookup_join
 from tests.comparison import assert_same_rows, rows_by
 
 
@@ -32,6 +33,13 @@ def test_with_too_many_large_keys_none_is_taken_for_light(facts, monkeypatch):
     assert routed.count() == 90_000
 
 
+def test_salts_follow_the_size_of_a_key_and_cover_all_keys_after_an_overflow(spark):
+    counts = small_frame(spark, [(1, 600_000), (2, 150_000), (3, 50)], "key int, count bigint")
+    heavy = heavy_among(counts, ["key"])
+    assert dict(counts.selectExpr("key", heavy.salt_count).collect()) == {1: 32, 2: 8, 3: 1}
+    assert dict(counts.selectExpr("key", replace(heavy, overflowed=True).salt_count).collect()) == {1: 32, 2: 8, 3: 8}
+
+
 def test_lookup_join_spreads_heavy_keys_evenly(spark, facts, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
