@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +16,10 @@ from cardloom.operators.reshape import stack_frames
 from cardloom.operators.skew import HeavyKeys, Step, broadcast_limit, find_all_heavy_keys, find_heavy_keys, lookup_join
 from cardloom.operators.tasks import run_together
 from cardloom.plans.preparation.merchants import clean_size_bound, consolidate_merchants
-from cardloom.sources.csv_files import read_csv, write_csv
+from cardloom.sources.csv_files import read_csv, replace_csv
 from cardloom.sources.outputs import Output
 from cardloom.sources.schemas import PURCHASE_FIELDS
 from cardloom.sources.tables import read_purchase_sources, read_table
-from cardloom.sources.versioned import Versions
 
 CARD_GAP = "elapsed_since_last_purchase"
 MERCHANT_GAP = "elapsed_since_last_merch_purchase"
@@ -116,14 +114,16 @@ def plan_enrichment(spark: SparkSession, data_dir: str) -> dict[str, Enrichment]
     """For each purchase source, how to enrich it, from a look at its keys and at the size of the merchants."""
     sources = read_purchase_sources(spark, data_dir)
     records = read_table(spark, data_dir, "merchants")
-    keys = [(purchases, [key]) for purchases in sources.values() for key in ("card_id", "merchant_id")]
-    heavy, size = run_together(spark, [partial(find_all_heavy_keys, keys), partial(clean_size_bound, records)])
+
+    def heavy(key: str) -> list[HeavyKeys]:
+        return find_all_heavy_keys([(purchases, [key]) for purchases in sources.values()])
+
+    def heavy_merchants() -> list[HeavyKeys | None]:
+        return [None] * len(sources) if clean_size_bound(records) <= broadcast_limit(spark) else heavy("merchant_id")
+
     merchants = consolidate_merchants(records)
-    small = size <= broadcast_limit(spark)
-    return {
-        source: Enrichment(sources[source], merchants, heavy_cards, None if small else heavy_merchants)
-        for source, (heavy_cards, heavy_merchants) in zip(sources, batched(heavy, 2))
-    }
+    found = run_together(spark, [partial(heavy, "card_id"), heavy_merchants])
+    return {source: Enrichment(sources[source], merchants, *keys) for source, *keys in zip(sources, *found)}
 
 
 def read_enriched_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -151,15 +151,14 @@ def enrich_transactions(spark: SparkSession, data_dir: str, output: str | None =
 def enriched_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the enriched purchases as headed CSV, a folder per source, and read the export back.
 
-    Each export is a new version of its folder, so it takes the place of the last one only once complete.
+    A later export into the same ``output`` takes the place of this one, once it is complete.
     """
     folder = Output(spark, output)
     sources = read_enriched_sources(spark, data_dir)
 
     def export(source: str) -> DataFrame:
-        versions = Versions(spark, folder.path(source))
-        versions.publish("csv", partial(write_csv, sources[source]))
-        return read_csv(spark, versions.latest(), sources[source].schema)
+        replace_csv(sources[source], folder, source)
+        return read_csv(spark, folder.path(source), sources[source].schema)
 
     tables = run_together(spark, [partial(export, source) for source in sources])
     return stack_frames(dict(zip(sources, tables)), "source")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardloom.functions.numbers import nan_as_null
 from cardloom.functions.text import quoted
+from cardloom.sources.filesystem import Folder
 from cardloom.sources.scratch import store
 
 # RFC 4180 quoting with nothing trimmed. Naming the line separator stops Spark from rewriting the
@@ -22,6 +25,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_EXPORT_MARKER = "_EXPORT"
 
 
 def write_csv(frame: DataFrame, location: str, compression: str = "none") -> None:
@@ -30,22 +34,44 @@ def write_csv(frame: DataFrame, location: str, compression: str = "none") -> Non
     frame.selectExpr(*cells).write.options(**_DIALECT).csv(str(location), compression=compression)
 
 
+def replace_csv(frame: DataFrame, folder: Folder, name: str) -> None:
+    """Export to ``NAME`` in a folder, in place of an earlier export and only once the new one is complete.
+
+    The earlier export is kept under ``_superseded``, which readers skip. Anything else of that name is refused.
+    """
+    if folder.matching(name) and not folder.matching(f"{name}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{folder.path(name)} exists and is not an earlier export")
+    edition = f"{name}-{uuid.uuid4().hex}"
+    write_csv(frame, folder.path(f"_{edition}"))
+    folder.touch(f"_{edition}/{_EXPORT_MARKER}")
+    if folder.matching(name):
+        folder.rename(name, f"_superseded/{edition}")
+    folder.rename(f"_{edition}", name)
+
+
 def _cell(column: str, kind: str) -> str:
     if kind == "string":
         return f"nullif({column}, '')"
     return nan_as_null(column) if kind in ("float", "double") else column
 
 
-def read_csv(spark: SparkSession, location: str, schema: str | StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, schema: str | StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read headed CSV files, failing on a header or a value that does not fit ``schema``.
 
-    Without a schema, an extra pass infers the types. Text may hold line breaks, so each file is read by
-    one task; ``write_csv`` makes one file per partition.
+    Without a schema, an extra pass infers the types. While text may hold ``line_breaks`` each file is read by
+    one task, which suits the files of ``write_csv``, one per partition. Without them large files are split.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
     return reader.csv(str(location), schema=schema, inferSchema=schema is None)
 
 
+def read_header(spark: SparkSession, location: str) -> list[str]:
+    """The column names of headed CSV files."""
+    return spark.read.options(**_DIALECT).csv(str(location)).columns
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Text files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 

@@ -46,6 +46,13 @@ class Folder:
         """Create an empty file. Fails if it exists."""
         self._files.create(self._hadoop_path(self.path(name)), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        target = self._hadoop_path(self.path(new_name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._hadoop_path(self.path(name)), target):
+            raise OSError(f"could not rename {self.path(name)} to {new_name}")
+
     def write_json(self, name: str, content: Any) -> None:
         """Create a small JSON file that appears whole or not at all. Fails if it exists."""
         target = self._hadoop_path(self.path(name))

@@ -9,8 +9,9 @@ import pytest
 from cardloom.operators.reshape import small_frame
 from cardloom.plans.ingest.deliveries import import_csv_files, load_card_csv
 from cardloom.plans.preparation.purchases import enriched_csv_round_trip
-from cardloom.sources.csv_files import read_csv, read_lines, write_csv
+from cardloom.sources.csv_files import read_csv, read_lines, replace_csv, write_csv
 from cardloom.sources.csv_lines import Layout, parse_lines
+from cardloom.sources.filesystem import Folder
 from cardloom.sources.tables import read_table
 from tests.awkward_data import ODD_TEXTS, write_tables
 from tests.comparison import assert_same_rows, rows_by
@@ -87,6 +88,14 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
 
     assert export("first", [1, 2]) == [1, 2]
     assert export("second", [3]) == [3]
+    plain = spark.read.csv(str(tmp_path / "out/historical"), header=True, recursiveFileLookup=True)
+    assert [row.txn_id for row in plain.collect()] == ["3"]
+
+
+def test_an_export_takes_the_place_of_nothing_but_an_export(spark, tmp_path):
+    (tmp_path / "notes").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        replace_csv(spark.range(1), Folder(spark, str(tmp_path)), "notes")
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
