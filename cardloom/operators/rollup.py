@@ -55,6 +55,7 @@ class Recipe:
         custom: Further statistics, as aggregate SQL in which ``{0}`` stands for the column.
         domains: Columns that are certain to hold only the given values. Their distinct counts and top
             values then come from the same cheap counters as their shares.
+        labels: What to put in a share's name for text values that cannot stand in one as they are.
     """
 
     statistics: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -63,6 +64,7 @@ class Recipe:
     prefix: str = ""
     custom: Mapping[str, str] = field(default_factory=dict)
     domains: Mapping[str, Sequence[bool | int | str]] = field(default_factory=dict)
+    labels: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         uses = Counter(feature.name.lower() for feature in self.features)
@@ -85,7 +87,7 @@ class Recipe:
             return Feature(name, column, statistic, templates[statistic].format(quoted(column)), bool(from_counters))
 
         def share(column: str, value: bool | int | str) -> Feature:
-            name = f"{self.prefix}{column}_{value}_ratio"
+            name = f"{self.prefix}{column}_{self.labels.get(value, value)}_ratio"
             return Feature(name, column, "ratio", share_of(quoted(column), value))
 
         return [
@@ -149,21 +151,25 @@ def summarise_heavy_keys(events: DataFrame, key: str, recipe: Recipe) -> DataFra
     if not recipe.value_features:
         return aggregate_features(events, key, recipe.features)
     counts = count_values(without_nan(events), recipe.value_columns, by=[key])
+    summary = value_features(counts, key, recipe, dict(events.dtypes))
+    if not recipe.running_features:
+        return summary
+    return aggregate_features(events, key, recipe.running_features).join(summary, key, "left")
+
+
+def value_features(counts: DataFrame, key: str, recipe: Recipe, kinds: Mapping[str, str]) -> DataFrame:
+    """Each key's distinct counts and top values, from its ``count_values`` and the types of the counted columns."""
     per_column = counts.groupBy(key, "column_name").agg(
         F.expr("count(*) AS nunique"), F.expr("min(struct(-rows, value)).value AS top")
     )
-    kinds = dict(events.dtypes)
 
     def pick(feature: Feature) -> str:
         result = "nunique" if feature.statistic == "nunique" else f"top.{quoted(kinds[feature.column])}"
         return f"max({result}) FILTER (WHERE column_name = {literal(feature.column)})"
 
-    summary = per_column.groupBy(key).agg(
+    return per_column.groupBy(key).agg(
         *[F.expr(f"{pick(feature)} AS {quoted(feature.name)}") for feature in recipe.value_features]
     )
-    if not recipe.running_features:
-        return summary
-    return aggregate_features(events, key, recipe.running_features).join(summary, key, "left")
 
 
 def attach_summaries(

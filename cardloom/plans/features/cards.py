@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,9 @@ from cardloom.plans.preparation.purchases import plan_enrichment
 from cardloom.sources.tables import read_table
 
 
-def summarise_raw_sources(spark: SparkSession, data_dir: str, cards: DataFrame | None = None) -> dict[str, DataFrame]:
+def summarise_raw_sources(
+    spark: SparkSession, data_dir: str, cards: DataFrame | None = None, recipes: Mapping[str, Recipe] = WIDE_RECIPES
+) -> dict[str, DataFrame]:
     """Per purchase source, the wide summary of every card, or at least of ``cards``, from the raw tables.
 
     One shuffle by card serves both gaps, the choice of cards and all aggregates.
@@ -36,7 +39,7 @@ def summarise_raw_sources(spark: SparkSession, data_dir: str, cards: DataFrame |
 
         return enrichments[source].rows(light, partial(summarise_heavy_keys, key="card_id", recipe=recipe))
 
-    return {source: summary(source, recipe) for source, recipe in WIDE_RECIPES.items()}
+    return {source: summary(source, recipe) for source, recipe in recipes.items()}
 
 
 def summarise_enriched(purchases: DataFrame, source: str) -> DataFrame:
@@ -44,22 +47,25 @@ def summarise_enriched(purchases: DataFrame, source: str) -> DataFrame:
     return summarise(purchases, "card_id", WIDE_RECIPES[source])
 
 
-def describe_cards(cards: DataFrame, historical: DataFrame, new: DataFrame) -> DataFrame:
+def describe_cards(
+    cards: DataFrame, historical: DataFrame, new: DataFrame, recipes: Mapping[str, Recipe] = WIDE_RECIPES
+) -> DataFrame:
     """Split each card's activation month into calendar parts and attach the summaries of both sources."""
     activation = calendar_parts("first_active_month", "first_active_month", ACTIVATION_PARTS)
     dated = cards.selectExpr("*", *activation).drop("first_active_month")
-    return attach_summaries(dated, "card_id", [(historical, WIDE_RECIPES["historical"]), (new, WIDE_RECIPES["new"])])
+    return attach_summaries(dated, "card_id", [(historical, recipes["historical"]), (new, recipes["new"])])
 
 
 @job
-def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_features(spark: SparkSession, data_dir: str, recipes: Mapping[str, Recipe] = WIDE_RECIPES) -> DataFrame:
     """The wide feature table of the train cards, from which the loyalty models learn.
 
     It holds the calendar parts of the activation month and, for historical purchases and again for new
     ones (prefix ``merch_``), statistics, category shares and most frequent values of the enriched purchases.
+    Pass ``recipes``, one for 'historical' and one for 'new', for other features.
     """
     cards = read_table(spark, data_dir, "train_cards")
-    return describe_cards(cards, **summarise_raw_sources(spark, data_dir, cards))
+    return describe_cards(cards, **summarise_raw_sources(spark, data_dir, cards, recipes), recipes=recipes)
 
 
 def add_raw_features(cards: DataFrame, data_dir: str, recipe: Recipe = RAW_PURCHASES) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.catalog import job
 from cardloom.operators.reshape import stack_frames
+from cardloom.operators.rollup import Recipe, summarise
 from cardloom.operators.tasks import run_together
-from cardloom.plans.features.cards import describe_cards, summarise_enriched
+from cardloom.plans.features.cards import describe_cards
+from cardloom.plans.features.recipes import WIDE_RECIPES
 from cardloom.plans.preparation.merchants import consolidate_merchants
 from cardloom.plans.preparation.purchases import attach_merchants, clean_purchases
 from cardloom.sources.outputs import Output, log
@@ -41,7 +43,7 @@ class Stored:
 class Preparation:
     """One run of the preparation, from the raw tables at ``inputs`` into the folder ``output``.
 
-    A stage is stored under a digest of the editions of its inputs, and reused while that digest holds.
+    A stage is stored under a digest of the editions of its inputs and of its recipe, and reused while that holds.
     ``actions`` records, as the run goes, whether each stage was 'built' or 'reused'.
     """
 
@@ -51,35 +53,53 @@ class Preparation:
         self.tables = _raw_tables(spark, inputs)
         self.actions: dict[str, str] = {}
 
-    def run(self) -> Preparation:
-        """Bring all stages up to date.
+    def run(self, recipes: Mapping[str, Recipe] = WIDE_RECIPES) -> Preparation:
+        """Bring all stages up to date."""
+        return self.enrich().describe(recipes)
 
-        Each source's card summary is kept as well. Train and test features share it, and a delivery to one
-        source leaves the other's alone.
-        """
+    def enrich(self) -> Preparation:
+        """Bring the clean merchants and the clean and enriched purchases up to date."""
         self._together(
-            ("merchants", consolidate_merchants, "merchants_raw"),
-            ("historical_clean", clean_purchases, "historical_transactions_raw"),
-            ("new_clean", clean_purchases, "new_merchant_transactions_raw"),
+            ("merchants", consolidate_merchants, ["merchants_raw"]),
+            ("historical_clean", clean_purchases, ["historical_transactions_raw"]),
+            ("new_clean", clean_purchases, ["new_merchant_transactions_raw"]),
         )
         self._together(
-            ("historical_enriched", attach_merchants, "historical_clean", "merchants"),
-            ("new_enriched", attach_merchants, "new_clean", "merchants"),
+            ("historical_enriched", attach_merchants, ["historical_clean", "merchants"]),
+            ("new_enriched", attach_merchants, ["new_clean", "merchants"]),
         )
+        return self
+
+    def describe(self, recipes: Mapping[str, Recipe]) -> Preparation:
+        """After ``enrich``, bring the features of train and test cards up to date.
+
+        Each source's card summary is kept as well. Train and test features share it, and a delivery to one
+        source leaves the other's alone.
+        """
         self._together(
-            ("historical_summary", partial(summarise_enriched, source="historical"), "historical_enriched"),
-            ("new_summary", partial(summarise_enriched, source="new"), "new_enriched"),
+            *(
+                (f"{source}_summary", partial(summarise, key="card_id", recipe=recipe), [f"{source}_enriched"], recipe)
+                for source, recipe in recipes.items()
+            )
         )
+        describe = partial(describe_cards, recipes=recipes)
         self._together(
-            ("train_features", describe_cards, "train_cards_raw", "historical_summary", "new_summary"),
-            ("test_features", describe_cards, "test_cards_raw", "historical_summary", "new_summary"),
+            ("train_features", describe, ["train_cards_raw", "historical_summary", "new_summary"]),
+            ("test_features", describe, ["test_cards_raw", "historical_summary", "new_summary"]),
         )
         return self
 
-    def stage(self, name: str, build: Callable[..., DataFrame], *inputs: str) -> None:
-        """Make sure that the stored stage ``name`` is ``build`` applied to the current ``inputs``."""
+    def features(self) -> DataFrame:
+        """After ``describe``, the stored features of all cards with their ``dataset``."""
+        return stack_frames({name: self.tables[f"{name}_features"].rows for name in ("train", "test")}, "dataset")
+
+    def stage(
+        self, name: str, build: Callable[..., DataFrame], inputs: Sequence[str], recipe: Recipe = Recipe()
+    ) -> None:
+        """Make sure that the stored stage ``name`` is ``build``, which follows ``recipe``, applied to ``inputs``."""
         sources = [self.tables[source] for source in inputs]
-        digest = hashlib.sha256(" ".join(source.edition for source in sources).encode()).hexdigest()[:16]
+        origins = [*(source.edition for source in sources), *map(repr, recipe.features)]
+        digest = hashlib.sha256(" ".join(origins).encode()).hexdigest()[:16]
         versions = Versions(self.spark, self.output.path(name))
         if current := versions.finished(digest):
             location, self.actions[name] = current[-1], "reused"
@@ -116,7 +136,8 @@ def _raw_tables(spark: SparkSession, inputs: Mapping[str, str]) -> dict[str, Sto
 
 
 @job
-def process_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def process_data(
+    spark: SparkSession, data_dir: str, output: str | None = None, recipes: Mapping[str, Recipe] = WIDE_RECIPES
+) -> DataFrame:
     """Run or resume the preparation, and return the wide features of all cards with their ``dataset``."""
-    tables = Preparation(spark, table_locations(data_dir), output).run().tables
-    return stack_frames({dataset: tables[f"{dataset}_features"].rows for dataset in ("train", "test")}, "dataset")
+    return Preparation(spark, table_locations(data_dir), output).run(recipes).features()
