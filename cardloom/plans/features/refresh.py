@@ -1,51 +1,87 @@
-"""Keeping a stored card feature table current as purchases are delivered."""
+"""Keeping a stored card feature table current as purchases are delivered. Each purchase is read only then."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.catalog import job
 from cardloom.functions.calendar import month_start
-from cardloom.operators.rollup import Recipe, add_features
+from cardloom.operators.reshape import count_values, without_nan
+from cardloom.operators.rollup import Recipe, attach_summaries, value_features
+from cardloom.operators.tallies import merge_tallies, tallied_features, tally
+from cardloom.operators.tasks import run_together
 from cardloom.plans.features.recipes import RAW_PURCHASES
+from cardloom.sources.filesystem import Folder
 from cardloom.sources.outputs import Output
 from cardloom.sources.scratch import store
 from cardloom.sources.tables import read_table
-from cardloom.sources.versioned import KeyedTable
-
-
-def open_feature_table(
-    location: str, label: str, cards: DataFrame, purchases: DataFrame, recipe: Recipe = RAW_PURCHASES
-) -> KeyedTable:
-    """The feature table at ``location``, built from these cards and purchases if it is not there yet."""
-    features = add_features(cards, purchases, "card_id", recipe).withColumn("refreshed", F.lit(False))
-    table = KeyedTable(cards.sparkSession, location, features.schema, "card_id")
-    if not table.labels():
-        table.upsert(features, label)
-    return table
-
-
-def merge_delivery(
-    table: KeyedTable,
-    label: str,
-    cards: DataFrame,
-    earlier: DataFrame,
-    delivery: DataFrame,
-    recipe: Recipe = RAW_PURCHASES,
-) -> None:
-    """Replace the rows of the cards that occur in ``delivery``; ``earlier`` holds all purchases before it.
-
-    Updating exact distinct counts and top values would take a counter per card, column and value, which
-    is more rows than the purchases themselves. So the touched cards, and only they, are summarised afresh.
-    The new rows owe nothing to the old ones: however often a merge is repeated or interrupted, no purchase
-    counts twice.
+from cardloom.sources.versioned import KeyedTable, Versions
+
+
+class FeatureStore:
+    """The feature table ``card_features``, and beside it the ``tallies`` and ``value_counts`` that it follows from.
+
+    Those two cover every card that has bought anything, so a card that is listed late finds its past there.
     """
-    if table.has(label):
-        return
-    touched = store(cards.join(delivery.select("card_id").distinct(), "card_id"))
-    features = add_features(touched, earlier.unionByName(delivery), "card_id", recipe)
-    table.upsert(features.withColumn("refreshed", F.lit(True)), label)
+
+    def __init__(self, folder: Folder, cards: DataFrame, purchases: DataFrame, recipe: Recipe = RAW_PURCHASES):
+        """``purchases`` only lends its schema."""
+        self.cards, self.recipe, self._kinds = cards, recipe, dict(purchases.dtypes)
+
+        def table(name: str, rows: DataFrame, key: str = "card_id") -> KeyedTable:
+            return KeyedTable(folder.spark, folder.path(name), rows.schema, key)
+
+        self.tallies = table("tallies", tally(purchases, "card_id", recipe))
+        self.value_counts = table("value_counts", self._count_values(purchases), "counter")
+        self.features = table("card_features", self._features_of(cards, None))
+
+    def merge(self, delivery: DataFrame, label: str) -> None:
+        """Add the purchases, and replace the rows of their cards; those get ``label`` as their ``delivery``.
+
+        The totals know a delivery by its ``txn_id`` values. So however often a merge is interrupted, or repeated
+        under any label, no purchase counts twice.
+        """
+        if self.features.has(label):
+            return
+        content = "{}_{}".format(*delivery.selectExpr("count(*)", "bit_xor(xxhash64(txn_id))").first())
+        run_together(
+            delivery.sparkSession,
+            [lambda: self._add_tallies(delivery, content), lambda: self._add_value_counts(delivery, content)],
+        )
+        touched = store(self.cards.join(delivery.select("card_id").distinct(), "card_id"))
+        self.features.upsert(self._features_of(touched, label), label)
+
+    def add_missing_cards(self) -> None:
+        """Give a row to each listed card that has none, with or without purchases."""
+        missing = store(self.cards.join(self.features.read_all_versions(), "card_id", "left_anti"))
+        if not missing.isEmpty():
+            self.features.upsert(self._features_of(missing, None), f"cards_{self.features.versions.next_number()}")
+
+    def _add_tallies(self, delivery: DataFrame, label: str) -> None:
+        new = store(tally(delivery, "card_id", self.recipe))
+        old = self.tallies.read(restrict=lambda rows: rows.join(new, "card_id", "left_semi"))
+        self.tallies.upsert(merge_tallies(old, new, "card_id", self.recipe), label)
+
+    def _add_value_counts(self, delivery: DataFrame, label: str) -> None:
+        new = store(self._count_values(delivery))
+        old = self.value_counts.read(restrict=lambda rows: rows.join(new, "counter", "left_semi"))
+        self.value_counts.upsert(old.unionByName(new).groupBy("counter").agg(F.sum("rows").alias("rows")), label)
+
+    def _count_values(self, purchases: DataFrame) -> DataFrame:
+        counts = count_values(without_nan(purchases), self.recipe.value_columns, by=["card_id"])
+        return counts.selectExpr("struct(card_id, column_name, value) AS counter", "rows")
+
+    def _features_of(self, cards: DataFrame, label: str | None) -> DataFrame:
+        ids, owned = cards.select("card_id"), F.expr("counter.card_id = card_id")
+        tallies = self.tallies.read(restrict=lambda rows: rows.join(ids, "card_id", "left_semi"))
+        counts = self.value_counts.read(restrict=lambda rows: rows.join(ids, owned, "left_semi"))
+        from_values = value_features(counts.select("counter.*", "rows"), "card_id", self.recipe, self._kinds)
+        summary = tallied_features(tallies, "card_id", self.recipe).join(from_values, "card_id", "left")
+        features = attach_summaries(cards, "card_id", [(summary, self.recipe)])
+        return features.withColumn("delivery", F.lit(label).cast("string"))
 
 
 @job
@@ -53,24 +89,42 @@ def refresh_card_features(spark: SparkSession, data_dir: str, output: str | None
     """Merge the newly delivered historical purchases into the stored raw card features.
 
     The first run with an ``output`` builds the table from all but the latest calendar month, and takes that
-    month as the delivery. Later runs take whatever has arrived since. ``refreshed`` marks the cards that a
-    merge has replaced.
+    month as the delivery. Later runs take whatever has arrived since. ``refreshed`` marks the cards with a
+    purchase in the latest delivery.
     """
-    cards = read_table(spark, data_dir, "train_cards")
+    folder, cards = Output(spark, output), read_table(spark, data_dir, "train_cards")
     purchases = read_table(spark, data_dir, "historical_transactions")
-    latest_month = f"coalesce({month_start('max(purchase_date)')}, DATE '1970-01-01')"
-    month, last_id = purchases.selectExpr(latest_month, "coalesce(max(txn_id), 0)").first()
+    table = FeatureStore(folder, cards, purchases)
+    labels = _plan_deliveries(Versions(spark, folder.path("deliveries")), purchases)
+    for before, label in pairwise([None, *labels]):
+        table.merge(purchases.where(_covered_by(label) & ~_covered_by(before)), label)
+        if label in (labels[0], labels[-1]):
+            table.add_missing_cards()
+    listed = table.features.read().join(cards, "card_id", "left_semi")
+    return listed.withColumn("refreshed", F.col("delivery").eqNullSafe(labels[-1])).drop("delivery")
+
+
+def _plan_deliveries(journal: Versions, purchases: DataFrame) -> list[str]:
+    """The labels of all deliveries so far. One is noted before its merge starts, so a restart takes the same rows."""
+    if not journal.labels():
+        latest_month = f"coalesce({month_start('max(purchase_date)')}, DATE '1970-01-01')"
+        month, last_id = purchases.selectExpr(latest_month, f"coalesce(max(txn_id), {-(2**63)})").first()
+        journal.publish(f"through_{last_id}_before_{month}", lambda location: None)
+    latest = journal.labels()[-1]
+    last_id = purchases.where(F.col("txn_id") > _last_id(latest)).agg(F.max("txn_id")).first()[0]
+    label = f"through_{_last_id(latest) if last_id is None else last_id}"
+    if label != latest:
+        journal.publish(label, lambda location: None)
+    return journal.labels()
+
 
-    location = Output(spark, output).path("card_features")
-    first_label = f"through_{last_id}_before_{month}"
-    table = open_feature_table(location, first_label, cards, purchases.where(_covered_by(first_label)))
-    covered = _covered_by(table.labels()[-1])
-    merge_delivery(table, f"through_{last_id}", cards, purchases.where(covered), purchases.where(~covered))
-    return table.read()
+def _last_id(label: str) -> int:
+    return int(label.split("_")[1])
 
 
-def _covered_by(label: str) -> Column:
-    """The purchases that the table reflects after the write with this label."""
-    last_id, _, month = label.removeprefix("through_").partition("_before_")
-    arrived = F.col("txn_id") <= int(last_id)
+def _covered_by(label: str | None) -> Column:
+    """The purchases that the table reflects after the delivery with this label."""
+    if label is None:
+        return F.lit(False)
+    arrived, month = F.col("txn_id") <= _last_id(label), label.partition("_before_")[2]
     return arrived & (F.col("purchase_date") < F.lit(month).cast("timestamp_ntz")) if month else arrived

@@ -8,7 +8,7 @@ Superseded subfolders are left for the owner's retention rules. A table has one
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,10 @@ class Versions:
         markers = self.folder.matching(f"{_NUMBER_GLOB}-{label}/{_MARKER}")
         return [self.folder.path(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
 
+    def labels(self) -> list[str]:
+        """The labels of the complete versions, oldest first."""
+        return [version.rpartition("/")[2].partition("-")[2] for version in self.finished()]
+
     def latest(self) -> str:
         """Location of the newest complete version."""
         versions = self.finished()
@@ -57,7 +61,8 @@ class Versions:
 
 
 def _read_versions(spark: SparkSession, versions: list[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*versions) if versions else small_frame(spark, [], schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*versions) if versions else small_frame(spark, [], schema)
 
 
 class AppendTable:
@@ -83,21 +88,21 @@ class KeyedTable:
 
     Reading keeps each key's newest row. After ``max_versions`` upserts the table is folded into a
     snapshot, which bounds the number of stored rows per key that a reader meets.
+
+    ``part`` is an integer expression that is the same for all versions of a row. It sorts the rows into
+    subfolders, so that a reader can open only those that it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, key: str, max_versions: int = 16
+        self, spark: SparkSession, location: str, schema: StructType, key: str, max_versions: int = 16, part: str = ""
     ):
         self.spark = spark
         self.schema = schema
         self.key = key
+        self.part = part
         self.max_versions = max_versions
         self.versions = Versions(spark, location)
 
-    def labels(self) -> list[str]:
-        """The labels of the upserts that have been applied, oldest first."""
-        return [version.rpartition("/")[2].split("-", 2)[2] for version in self.versions.finished("upsert-*")]
-
     def has(self, label: str) -> bool:
         """Whether the upsert with this label has been applied."""
         return bool(self.versions.finished(f"upsert-{label}"))
@@ -129,6 +134,12 @@ class KeyedTable:
         """The current rows and those they replaced since the last snapshot. Needs no shuffle."""
         return self._scan(self._live_versions())
 
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """``read_all_versions`` for some values of ``part``. No file of another part is listed or opened."""
+        wanted = {f"part={part}" for part in parts}
+        versions = [Folder(self.spark, version) for version in self._live_versions()]
+        return self._scan([each.path(name) for each in versions for name in each.matching("part=*") if name in wanted])
+
     def _scan(self, versions: list[str]) -> DataFrame:
         return _read_versions(self.spark, versions, StructType([*self.schema, StructField("_version", LongType())]))
 
@@ -138,4 +149,8 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, label: str) -> None:
         numbered = rows.withColumn("_version", F.lit(self.versions.next_number()).cast("bigint"))
-        self.versions.publish(label, numbered.write.parquet)
+        writer = numbered.write
+        if self.part:
+            parted = numbered.selectExpr("*", f"{self.part} AS part")
+            writer = parted.hint("rebalance", "part").write.partitionBy("part")
+        self.versions.publish(label, writer.parquet)

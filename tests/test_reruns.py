@@ -1,5 +1,6 @@
 """Batch jobs that are stopped, repeated or given new input."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardloom.plans.features.refresh import merge_delivery, open_feature_table, refresh_card_features
+from cardloom.plans.features.recipes import WIDE_RECIPES
+from cardloom.plans.features.refresh import FeatureStore, refresh_card_features
 from cardloom.plans.features.stages import Preparation, process_data
+from cardloom.sources.filesystem import Folder
 from cardloom.sources.tables import read_table, table_locations
 from tests.awkward_data import arrow_table, awkward_tables, write_tables
 from tests.comparison import assert_same_rows, expected_rows
@@ -53,33 +56,43 @@ def test_preparation_rebuilds_only_what_is_missing_or_outdated(spark, tmp_path):
     assert_same_rows(process_data(spark, data_dir, output), expected_rows("process_data", data_dir))
     assert stored_files(output) == before
 
+    recipes = WIDE_RECIPES | {"new": replace(WIDE_RECIPES["new"], shares={"purchase_Year": [2019]})}
+    after_change = Preparation(spark, inputs, output).run(recipes)
+    assert built(after_change) == {"new_summary", *features}
+    assert "merch_purchase_Year_2019_ratio" in after_change.features().columns
+
 
 def test_a_merge_writes_only_touched_cards_and_survives_stops_and_repeats(spark, awkward_dir, tmp_path):
-    cards = read_table(spark, awkward_dir, "train_cards")
+    cards, folder = read_table(spark, awkward_dir, "train_cards"), Folder(spark, str(tmp_path))
     purchases = read_table(spark, awkward_dir, "historical_transactions")
     earlier, delivery = purchases.where("txn_id >= 200"), purchases.where("txn_id < 200")
-    table = open_feature_table(str(tmp_path), "initial", cards, earlier)
+    table = FeatureStore(folder, cards, purchases)
+    table.merge(earlier, "initial")
+    table.add_missing_cards()
     with pytest.raises(PySparkException, match="stopped"):
-        merge_delivery(table, "late", cards, failing(earlier, "txn_id"), delivery)
-    assert table.read().where("refreshed").count() == 0
+        FeatureStore(folder, failing(cards, "card_id"), purchases).merge(delivery, "late")
+    assert table.features.read().where("delivery = 'late'").count() == 0
 
     for label in ("late", "late", "late-again"):
-        merge_delivery(table, label, cards, earlier, delivery)
-    assert_same_rows(table.read().drop("refreshed"), expected_rows("raw_card_features", awkward_dir))
+        table.merge(delivery, label)
+    assert_same_rows(table.features.read().drop("delivery"), expected_rows("raw_card_features", awkward_dir))
     touched = cards.join(delivery, "card_id", "left_semi").count()
     assert 0 < touched < cards.count()
-    assert table.read_all_versions().count() == cards.count() + 2 * touched
+    assert table.features.read_all_versions().count() == cards.count() + 2 * touched
 
 
-def test_refreshing_catches_up_on_every_purchase_since_the_last_run(spark, tmp_path):
+def test_a_later_refresh_needs_only_its_delivery_and_takes_in_new_cards(spark, tmp_path):
     tables, output = awkward_tables(), str(tmp_path / "out")
     purchases = sorted(tables["historical_transactions"], key=lambda row: row["txn_id"])
-    so_far = tables | {"historical_transactions": purchases[:1_400]}
+    so_far = tables | {"historical_transactions": purchases[:1_400], "train_cards": tables["train_cards"][20:]}
     refresh_card_features(spark, write_tables(tmp_path / "a", **so_far), output)
 
-    data_dir = write_tables(tmp_path / "b", **tables)
-    features = refresh_card_features(spark, data_dir, output)
-    assert_same_rows(features.drop("refreshed"), expected_rows("raw_card_features", data_dir))
+    delivery_only = write_tables(tmp_path / "b", **tables | {"historical_transactions": purchases[1_400:]})
+    features = refresh_card_features(spark, delivery_only, output)
+    everything = write_tables(tmp_path / "c", **tables)
+    assert_same_rows(features.drop("refreshed"), expected_rows("raw_card_features", everything))
+    buyers = {purchase["card_id"] for purchase in purchases[1_400:]}
+    assert all(card.refreshed == (card.card_id in buyers) for card in features.collect())
     before = stored_files(output)
-    refresh_card_features(spark, data_dir, output)
+    refresh_card_features(spark, everything, output)
     assert stored_files(output) == before
