@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom.operators.skew import Step
 from cardloom.sources.filesystem import Folder, escape_glob
 from cardloom.sources.outputs import Output
 from cardloom.sources.schemas import TABLES, ddl
+from cardloom.sources.scratch import scratch_path
 from cardloom.sources.tables import table_path
 from cardloom.sources.versioned import KeyedTable
 
@@ -47,6 +51,22 @@ def run_stream(
         query.stop()
 
 
+def store_batch(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A micro-batch's rows, stored and read back in ``spark``. The stream's own session has no adaptive execution."""
+    location = scratch_path(spark)
+    batch.write.parquet(location)
+    return spark.read.schema(batch.schema).parquet(location)
+
+
+def batch_number() -> Column:
+    """In a stream, the number of the micro-batch. Spark tells it to tasks, but has no SQL function for it."""
+
+    def repeat_number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return F.arrow_udf(repeat_number, "bigint")(F.lit(True))
+
+
 def upsert_aggregates(
     aggregates: DataFrame, output: Output, table: KeyedTable, finish: Step = lambda changes: changes
 ) -> None:

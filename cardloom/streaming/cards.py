@@ -14,16 +14,15 @@ from cardloom.models.regression import RegressionModel
 from cardloom.operators.reshape import keep_columns, melt_values, replace_columns, union_all, without_nan
 from cardloom.operators.rollup import Recipe, aggregate_features, finished_features
 from cardloom.plans.features.cards import describe_cards, summarise_raw_sources
-from cardloom.plans.features.recipes import RAW_PURCHASES
+from cardloom.plans.features.recipes import RAW_PURCHASES, WIDE_RECIPES
 from cardloom.plans.loyalty.experiment import Experiment
 from cardloom.plans.loyalty.prediction import LOYALTY_TREES
 from cardloom.plans.model_inputs.labels import train_validation_split
 from cardloom.plans.model_inputs.preprocessing import store_model_inputs
 from cardloom.sources.outputs import Output
-from cardloom.sources.scratch import scratch_path, store_all
 from cardloom.sources.tables import read_table
 from cardloom.sources.versioned import AppendTable, KeyedTable, Versions
-from cardloom.streaming.arrivals import read_arrivals, run_stream, upsert_aggregates
+from cardloom.streaming.arrivals import batch_number, read_arrivals, run_stream, store_batch, upsert_aggregates
 
 
 @job
@@ -42,10 +41,7 @@ def stream_card_features(
     table = KeyedTable(spark, folder.path("card_features"), StructType([*features, *top_rows]), "card_id")
 
     def update_cards(changes: DataFrame) -> DataFrame:
-        # The changes are read back in the caller's session, because the stream's own has no adaptive execution.
-        location = scratch_path(spark)
-        changes.write.parquet(location)
-        return _updated_cards(table, spark.read.schema(changes.schema).parquet(location), recipe)
+        return _updated_cards(table, store_batch(spark, changes), recipe)
 
     upsert_aggregates(_running_totals(purchases, recipe), folder, table, update_cards)
     return keep_columns(table.read(), features.names)
@@ -54,9 +50,9 @@ def stream_card_features(
 def _running_totals(purchases: DataFrame, recipe: Recipe) -> DataFrame:
     """Two kinds of rows: a card's running features, and its ``rows`` with one value of one column.
 
-    A stream's current time is that of the micro-batch, so a value ``is_new`` if it was seen at only one.
+    A value ``is_new`` if it has been seen in only one micro-batch.
     """
-    arrived = without_nan(purchases).withColumn("seen", F.current_timestamp())
+    arrived = without_nan(purchases).withColumn("seen", batch_number())
     counters = (
         melt_values(arrived, recipe.value_columns, ["card_id", "seen"])
         .where("value IS NOT NULL")
@@ -112,19 +108,22 @@ def score_arriving_cards(
 def stream_score_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score test cards as they arrive, next to the ``batch_prediction`` that scoring them at once gives.
 
-    The loyalty model is fitted and saved before the stream starts, unless ``output`` already holds one.
+    The loyalty model is fitted and saved before the stream starts, unless ``output`` already holds one. The
+    purchase summaries of all cards are saved beside it, so a later run reads no purchase.
     """
     folder = Output(spark, output)
-    summaries = store_all(summarise_raw_sources(spark, data_dir))
 
     def fit(location: str) -> None:
-        features = store_model_inputs(train_validation_split(spark, data_dir), summaries)
-        Experiment.from_features(features).fit_and_save(LOYALTY_TREES, Output(spark, location))
+        saved = Output(spark, location)
+        by_source = saved.tables(summarise_raw_sources(spark, data_dir))
+        features = store_model_inputs(train_validation_split(spark, data_dir), by_source)
+        Experiment.from_features(features).fit_and_save(LOYALTY_TREES, saved)
 
     fits = Versions(spark, folder.path("fit"))
     if not fits.finished():
         fits.publish("loyalty", fit)
     model = RegressionModel.load(spark, f"{fits.latest()}/model")
+    summaries = {source: spark.read.parquet(f"{fits.latest()}/{source}") for source in WIDE_RECIPES}
 
     scores = score_arriving_cards(read_arrivals(spark, data_dir, "test_cards"), summaries, model, folder)
     all_cards = describe_cards(read_table(spark, data_dir, "test_cards"), **summaries)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from cardloom.catalog import all_jobs
 from cardloom.sources.filesystem import Folder
+from cardloom.sources.versioned import Versions
 from cardloom.streaming.arrivals import BATCH_BYTES_SETTING
 from cardloom.streaming.cards import stream_score_cards
+from cardloom.streaming.purchases import stream_purchase_gaps
 from tests.awkward_data import arrow_table, awkward_tables
 from tests.comparison import assert_same_rows, expected_rows, rows_by
 
@@ -80,6 +83,32 @@ def test_no_row_is_lost_or_counted_twice(spark, tmp_path, as_if_large, name):
     assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]"))) == 3
 
 
+def spoil(files):
+    """Deliberately corrupt these files, so that opening any of them fails."""
+    assert [file.write_bytes(b"made-up damage") for file in files]
+
+
+def test_a_late_purchase_corrects_later_months_without_opening_their_files(spark, tmp_path):
+    inbox = tmp_path / "data/historical_transactions.parquet"
+    inbox.mkdir(parents=True)
+
+    def deliver(*purchases):
+        start = datetime(1970, 1, 1)
+        rows = [
+            {"txn_id": day, "card_id": "c", "merchant_id": shop, "purchase_date": start + timedelta(days=day)}
+            for day, shop in purchases
+        ]
+        pq.write_table(arrow_table("historical_transactions", rows), inbox / f"{len(rows)}.parquet")
+        stream_purchase_gaps(spark, str(inbox.parent), str(tmp_path / "out"))
+
+    deliver((1, "a"), (2, "b"), (70, "b"), (71, "b"), (100, "a"))
+    spoil([*inbox.iterdir(), *tmp_path.glob("out/gaps/*/*/*.parquet")])
+    deliver((40, "a"))
+    written = spark.read.parquet(Versions(spark, str(tmp_path / "out/gaps")).latest())
+    gaps_in_days = {row.txn_id: (row[4] / 86_400, row[5] / 86_400) for row in written.collect()}
+    assert gaps_in_days == {40: (38, 39), 70: (30, 68), 100: (29, 60)}
+
+
 def test_each_arriving_card_is_scored_once_as_in_a_batch(spark, tmp_path):
     arrivals = Arrivals(tmp_path / "data", "test_cards", files=2)
 
@@ -88,6 +117,7 @@ def test_each_arriving_card_is_scored_once_as_in_a_batch(spark, tmp_path):
 
     arrivals.deliver(2)
     run_until_stopped(run, after_commit=True)
+    spoil(tmp_path.glob("data/*_transactions.parquet"))
     scores = rows_by(run(), "card_id")
     assert scores.keys() == {card["card_id"] for card in awkward_tables()["test_cards"]}
     assert all(row.prediction == pytest.approx(row.batch_prediction) for row in scores.values())
