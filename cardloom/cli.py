@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -11,23 +12,37 @@ from pyspark.sql import SparkSession
 
 from cardloom.catalog import all_jobs
 from cardloom.plans.features.cards import describe_cards, summarise_enriched
-from cardloom.plans.ingest.deliveries import import_csv_files
+from cardloom.plans.ingest.csv_stages import clean_merchant_csv, clean_purchase_csv, enrich_csv, read_stage
+from cardloom.plans.ingest.deliveries import FEEDS, LINE_KEY, import_csv_files, load_csv
 from cardloom.plans.loyalty.experiment import Experiment
 from cardloom.plans.loyalty.prediction import LOYALTY_NETWORK, LOYALTY_TREES, score_cards
 from cardloom.plans.preparation.purchases import attach_merchants, clean_purchases
 from cardloom.session import build_session
-from cardloom.sources.csv_files import write_csv
+from cardloom.sources.csv_files import read_header, write_csv
 from cardloom.sources.outputs import Output, log
 
 
-def run(spark: SparkSession, job: str, data_dir: str, output: str | None = None, result: str | None = None) -> None:
-    """Run a job by name. It keeps its own tables under --output; its result goes to --result or is previewed."""
+def run(
+    spark: SparkSession,
+    job: str,
+    data_dir: str,
+    output: str | None = None,
+    result: str | None = None,
+    options: str = "{}",
+) -> None:
+    """Run a job by name. It keeps its own tables under --output; its result goes to --result or is previewed.
+
+    ``options`` is a JSON object of further arguments for the job, such as {"trials": 50}.
+    """
     function = all_jobs().get(job)
     if function is None:
         raise SystemExit(f"there is no job {job!r}; the command 'list' shows them all")
-    if output and "output" not in inspect.signature(function).parameters:
+    accepted, arguments = list(inspect.signature(function).parameters)[2:], json.loads(options)
+    if output and "output" not in accepted:
         raise SystemExit(f"{job} keeps no tables of its own; use --result to store what it returns")
-    frame = function(spark, data_dir, output=output) if output else function(spark, data_dir)
+    if unknown := arguments.keys() - accepted:
+        raise SystemExit(f"{job} takes the options {accepted}, not {sorted(unknown)}")
+    frame = function(spark, data_dir, **arguments | ({"output": output} if output else {}))
     if result:
         frame.write.parquet(result)
     else:
@@ -56,6 +71,14 @@ def features(spark: SparkSession, cards: str, historical: str, new: str, output:
     describe_cards(spark.read.parquet(cards), **summaries).write.parquet(output)
 
 
+def features_csv(spark: SparkSession, cards: str, historical: str, new: str, output: str) -> None:
+    """Write the wide features of a raw CSV file of train or test cards, from two outputs of enrich-csv."""
+    feed = "train" if "target" in map(str.strip, read_header(spark, cards)) else "test"
+    locations = {"historical": historical, "new": new}
+    summaries = {source: summarise_enriched(read_stage(spark, locations[source]), source) for source in locations}
+    write_csv(describe_cards(load_csv(spark, cards, FEEDS[feed])[0].drop(*LINE_KEY), **summaries), output)
+
+
 def fit(spark: SparkSession, features: str, output: str, network: bool = False) -> None:
     """Fit a loyalty model to the wide features of train cards, and save it as OUTPUT/model."""
     experiment = Experiment.from_wide_features(spark.read.parquet(features))
@@ -87,12 +110,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    """One subcommand per function above: required parameters are positional and the others are options."""
+    """One subcommand per function: required parameters are positional and the others are options."""
     parser = argparse.ArgumentParser(prog="cardloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="Show all jobs.").set_defaults(command=None)
-    for function in (run, import_csv, clean, enrich, features, fit, score, export_csv):
+    csv_stages = clean_merchant_csv, clean_purchase_csv, enrich_csv, features_csv
+    for function in (run, import_csv, clean, enrich, features, fit, score, export_csv, *csv_stages):
         summary = _summary(function)
         command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
         command.set_defaults(command=function)

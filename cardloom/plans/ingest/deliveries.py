@@ -34,7 +34,7 @@ CSV_FILES = {
     "merchants": ("merchants.csv", "merchants"),
 }
 
-_LINE_KEY = ("file_name", "line_no")
+LINE_KEY = ("file_name", "line_no")
 
 
 def load_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -43,8 +43,8 @@ def load_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     parsed = parse_lines(lines.where(f"NOT ({IS_SKIPPED})"), layout)
     parsed = store(parsed.withColumn("line_text", F.when(~accepted, F.col("line_text"))))
     return (
-        parsed.where(accepted).select(*_LINE_KEY, *layout.fields),
-        parsed.where(~accepted).select(*_LINE_KEY, F.col("verdict").alias("reason"), "line_text"),
+        parsed.where(accepted).select(*LINE_KEY, *layout.fields),
+        parsed.where(~accepted).select(*LINE_KEY, F.col("verdict").alias("reason"), "line_text"),
     )
 
 
@@ -78,7 +78,7 @@ def load_card_csv(spark: SparkSession, data_dir: str, output: str | None = None)
     delivery = read_table(spark, data_dir, "csv_lines")
     folder = Output(spark, output)
     cards = stack_frames({feed: load_feed(delivery, feed, folder) for feed in ("train", "test")}, "dataset")
-    return cards.select(*_LINE_KEY, "dataset", *SCORED_CARD_FIELDS)
+    return cards.select(*LINE_KEY, "dataset", *SCORED_CARD_FIELDS)
 
 
 @job
@@ -112,15 +112,20 @@ def import_csv_files(
     imported = {}
     for table in tables:
         file_name, feed = CSV_FILES[table]
-        lines = read_lines(spark, f"{csv_dir}/{file_name}")
-        rows, rejected = load_lines(lines, _follow_header(lines, FEEDS[feed], file_name))
+        rows, rejected = load_csv(spark, f"{csv_dir}/{file_name}", FEEDS[feed])
         folder.table(f"rejected/{table}", rejected)
         for serial_column in TABLES[table].keys() - FEEDS[feed].fields.keys():
-            rows = number_rows(rows, _LINE_KEY, serial_column)
+            rows = number_rows(rows, LINE_KEY, serial_column)
         imported[table] = folder.table(f"{table}.parquet", rows.select(*TABLES[table]))
     return imported
 
 
+def load_csv(spark: SparkSession, location: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """``load_lines`` for a headed file, or a folder of them, whose columns may come in any order."""
+    lines = read_lines(spark, location)
+    return load_lines(lines, _follow_header(lines, layout, location))
+
+
 def _follow_header(lines: DataFrame, layout: Layout, file_name: str) -> Layout:
     """The layout with its fields in the order of the header line."""
     headers = lines.where("line_no = 1").select("line_text").distinct().take(2)
