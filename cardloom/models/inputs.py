@@ -19,7 +19,7 @@ from cardloom.operators.quantiles import Summary
 from cardloom.operators.reshape import replace_columns
 from cardloom.operators.tasks import run_together
 from cardloom.sources.filesystem import Folder
-from cardloom.sources.scratch import freeze
+from cardloom.sources.scratch import freeze, scratch_path
 
 
 @dataclass(frozen=True)
@@ -86,11 +86,10 @@ class InputEncoder:
 class Examples:
     """Checkpointed training rows (``label``, ``weight``, ``inputs``) and the summary of their labels.
 
-    The first inputs are category codes, one for each of ``category_sizes``.
+    The first inputs are category codes, one for each of ``category_sizes``. ``ticket`` is a row's random number.
     """
 
     rows: DataFrame
-    partitions: int
     labels: Summary
     category_sizes: tuple[int, ...] = ()
 
@@ -104,21 +103,32 @@ class Examples:
         input was stored and whatever the size of the cluster.
         """
         rows = frame.select(
-            F.xxhash64(*key).alias("_order"),
+            F.xxhash64(*key).alias("ticket"),
             F.expr(f"double({label}) AS label"),
             F.expr(f"double({weight}) AS weight"),
             "inputs",
         )
         count, mean, low, high = rows.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
-        partitions = _partitions_for(count)
-        dealt = rows.repartition(partitions, "_order").sortWithinPartitions("_order").drop("_order")
-        return cls(freeze(dealt), partitions, Summary(count, mean, None, low, high), tuple(category_sizes))
+        dealt = rows.repartition(_partitions_for(count), "ticket").sortWithinPartitions("ticket")
+        return cls(freeze(dealt), Summary(count, mean, None, low, high), tuple(category_sizes))
 
     @property
     def vary(self) -> bool:
         """Whether there is anything to learn, that is, at least two different labels."""
         return self.labels.minimum != self.labels.maximum
 
+    def segments(self, tasks: int, rows_per_task: int) -> list[DataFrame]:
+        """The rows in random segments of ``tasks`` partitions of at most about that size. Each is read on its own."""
+        count = math.ceil(self.labels.count / (tasks * rows_per_task))
+        rows = self.rows.withColumn("segment", F.pmod(F.xxhash64("ticket"), F.lit(count)))
+        if count > 1:
+            location = scratch_path(rows.sparkSession)
+            rows.hint("rebalance", "segment").write.partitionBy("segment").parquet(location)
+            rows = rows.sparkSession.read.schema(rows.schema).parquet(location)
+        task = F.pmod("ticket", F.lit(tasks)).cast("int")
+        segments = (rows.where(F.col("segment") == number) for number in range(count))
+        return [segment.repartitionById(tasks, task).sortWithinPartitions("ticket") for segment in segments]
+
 
 def _partitions_for(rows: int) -> int:
     """At least four; small ones until there are enough to keep a few dozen cores busy; never very large ones."""

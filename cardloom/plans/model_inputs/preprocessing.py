@@ -22,15 +22,17 @@ from cardloom.operators.reshape import (
     union_all,
 )
 from cardloom.operators.rollup import Recipe, add_features
+from cardloom.operators.sampling import add_split
 from cardloom.operators.tasks import run_together
 from cardloom.plans.features.cards import add_raw_features, describe_cards, raw_card_features, summarise_raw_sources
 from cardloom.plans.features.recipes import MERCHANT_MEASURES, RAW_CATEGORICAL, RAW_CONTINUOUS
+from cardloom.plans.features.stages import Preparation
 from cardloom.plans.model_inputs.columns import CATEGORICAL_INPUTS, CONTINUOUS_INPUTS
-from cardloom.plans.model_inputs.labels import IN_TRAIN, train_validation_split
+from cardloom.plans.model_inputs.labels import IN_TRAIN, SPLIT_SEED, train_validation_split
 from cardloom.plans.preparation.merchants import read_clean_merchants
 from cardloom.plans.preparation.purchases import attach_merchants
 from cardloom.sources.scratch import store
-from cardloom.sources.tables import read_all_cards, read_table
+from cardloom.sources.tables import read_all_cards, read_table, table_locations
 
 TEST = "test"
 MODEL_COLUMNS = ("card_id", "split", "target", *CATEGORICAL_INPUTS, *CONTINUOUS_INPUTS)
@@ -41,8 +43,18 @@ ACTIVATION_FILLS = {"first_active_monthYear": 2017, "first_active_monthMonth": 1
 _MERCHANT_SPREADS = Recipe(statistics=dict.fromkeys(MERCHANT_MEASURES, ("std",)))
 
 
-def store_model_cards(spark: SparkSession, data_dir: str, with_test: bool = False) -> DataFrame:
-    """``card_id``, ``split``, ``target`` and the unprepared model inputs. Test cards have the split 'test'."""
+def store_model_cards(
+    spark: SparkSession, data_dir: str, with_test: bool = False, prepared: str | None = None
+) -> DataFrame:
+    """``card_id``, ``split``, ``target`` and the unprepared model inputs. Test cards have the split 'test'.
+
+    ``prepared`` names an output folder of ``process_data``. While its stages are current, no purchase is read.
+    """
+    if prepared:
+        stages = Preparation(spark, table_locations(data_dir), prepared).run().tables
+        cards = add_split(stages["train_features"].rows, "card_id", SPLIT_SEED)
+        test_cards = stages["test_features"].rows.withColumn("split", F.lit(TEST))
+        return keep_columns(union_all([cards, test_cards]) if with_test else cards, MODEL_COLUMNS)
     wanted = None if with_test else read_table(spark, data_dir, "train_cards")
     cards, summaries = run_together(
         spark, [lambda: train_validation_split(spark, data_dir), lambda: summarise_raw_sources(spark, data_dir, wanted)]

@@ -58,15 +58,17 @@ def flag_outliers(features: DataFrame, output: Output, settings: NetworkSettings
 
 
 @job
-def outlier_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def outlier_network(
+    spark: SparkSession, data_dir: str, output: str | None = None, prepared: str | None = None
+) -> DataFrame:
     """Each train card's probability of being an outlier, and a flag where that is above 80%."""
-    return flag_outliers(store_model_cards(spark, data_dir), Output(spark, output))
+    return flag_outliers(store_model_cards(spark, data_dir, prepared=prepared), Output(spark, output))
 
 
 @job
-def outlier_network_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_network_rate_sweep(spark: SparkSession, data_dir: str, prepared: str | None = None) -> DataFrame:
     """The neural classifier's log loss after one epoch at each learning rate from 0.00001 to 1."""
-    cards, examples = prepare_upsampled(store_model_cards(spark, data_dir))
+    cards, examples = prepare_upsampled(store_model_cards(spark, data_dir, prepared=prepared))
     if not examples.labels.count:
         raise ValueError("a sweep needs at least two train cards, one to fit and one to validate on")
     return sweep_rates(replace(OUTLIER_NETWORK, rounds=1), examples, _held_out(cards), range(-5, 1))

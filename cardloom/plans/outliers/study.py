@@ -65,6 +65,7 @@ class OutlierStudy:
         cards = self._mean_filled(self.cards)
         weighted = add_balanced_weights(cards.where(IN_TRAIN), F.expr(IS_EXTREME))
         model = fit_svm(Examples.of(weighted, ["card_id"], IS_EXTREME, weight="weight"))
+        self.output.report("svm_fit", {"iterations": model.iterations})
         return self._assess("svm", model.margin(cards), cut=0.0)
 
     def logistic(self) -> DataFrame:
@@ -81,7 +82,9 @@ class OutlierStudy:
         train = self._mean_filled(train, weight="draws")
         validation = self._mean_filled(self.cards.where(IN_VALIDATION).withColumn("draws", F.lit(1)))
         examples = Examples.of(train.where("draws > 0"), ["card_id"], IS_EXTREME, weight="draws")
-        scored = fit_logistic(examples, LOGISTIC_PENALTY).probability(train.unionByName(validation))
+        model = fit_logistic(examples, LOGISTIC_PENALTY)
+        self.output.report("logistic_fit", {"iterations": model.iterations})
+        scored = model.probability(train.unionByName(validation))
         return self._assess("logistic", scored, cut=0.5, copies="draws")
 
     def _mean_filled(self, cards: DataFrame, weight: str = "1") -> DataFrame:

@@ -13,6 +13,8 @@ from tests.comparison import expected_rows
 
 TARGETS = {card["card_id"]: card["target"] for card in awkward_tables()["train_cards"]}
 TEST_CARDS = sorted(card["card_id"] for card in awkward_tables()["test_cards"])
+# Enough for the last trial to be guided by the others.
+TRIALS = 11
 BOUNDS = 1.2 * min(TARGETS.values()), 1.2 * max(TARGETS.values())
 
 
@@ -26,7 +28,7 @@ def started_jobs(request, spark, awkward_dir):
     """The selected jobs, running side by side."""
 
     def run(name):
-        options = {"trials": 3} if name.endswith("search") else {}
+        options = {"trials": TRIALS} if name.endswith("search") else {}
         return all_jobs()[name](spark, awkward_dir, **options).toArrow().to_pandas()
 
     selected = [item for item in request.session.items if item.module is request.module]
@@ -98,8 +100,8 @@ def test_the_decision_value_is_linear_in_the_filled_inputs(result, awkward_dir):
 
 @runs("hyperparameter_search", "network_hyperparameter_search")
 def test_trials_differ_and_one_is_best(result):
-    assert result.trial.tolist() == [1, 2, 3]
-    assert len({json.loads(params)["learning_rate"] for params in result.params}) == 3
+    assert result.trial.tolist() == list(range(1, TRIALS + 1))
+    assert len({json.loads(params)["learning_rate"] for params in result.params}) == TRIALS
     assert result.loss[result.is_best].tolist() == [result.loss.min()]
 
 
@@ -110,6 +112,11 @@ def test_a_sweep_covers_six_rates(result):
     assert result.train_loss.min() < result.train_loss[0]
 
 
+@runs("loyalty_network_diagnostics")
+def test_both_phases_of_the_diagnostics_have_one_best_step(result):
+    assert result.groupby("phase").is_best.agg(["size", "sum"]).to_numpy().tolist() == [[4, 1], [6, 1]]
+
+
 @runs("training_loss_curve")
 def test_the_training_loss_falls_with_every_tree(result):
     assert result.round_no.tolist() == list(range(1, 21))

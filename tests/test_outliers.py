@@ -45,6 +45,7 @@ def test_linear_models_find_most_held_out_outliers(study, model, cut):
     assert area_under_roc(cards.label == "Outlier", cards.score) >= 0.8
     assert (cards.prediction == "Outlier").equals(cards.score > cut)
     assert (cards[cards.label == "Outlier"].prediction == "Outlier").mean() >= 0.6
+    assert study.read_json(f"{model}_fit.json")["iterations"] > 15
 
 
 def test_the_comparison_covers_every_model_on_one_split(study):
