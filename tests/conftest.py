@@ -84,3 +84,11 @@ def as_if_large(configure: Callable[[str, str], None]) -> None:
 def no_coalescing(configure: Callable[[str, str], None]) -> None:
     """Keep several partitions after a shuffle, however little data there is."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def quiet(spark: SparkSession) -> Iterator[None]:
+    """Keep expected task failures out of the log."""
+    spark.sparkContext.setLogLevel("OFF")
+    yield
+    spark.sparkContext.setLogLevel("ERROR")

@@ -2,9 +2,7 @@
 
 from fractions import Fraction
 
-import numpy as np
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cardloom.operators.duplicates import later_copies
@@ -13,6 +11,7 @@ from cardloom.operators.numbering import number_rows
 from cardloom.operators.sampling import add_balancing_draws, sample_rows
 from cardloom.operators.skew import find_heavy_keys
 from tests.comparison import assert_same_rows
+from tests.unreliable import unreliable
 
 OPERATIONS = {
     "numbering": lambda rows: number_rows(rows, ["time", "id"]),
@@ -23,23 +22,6 @@ OPERATIONS = {
 }
 
 
-def unreliable(rows):
-    def shuffle_and_fail_once(batches):
-        for batch in batches:
-            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("a made-up failure")
-
-    return rows.mapInArrow(shuffle_and_fail_once, rows.schema)
-
-
-@pytest.fixture
-def quiet(spark):
-    spark.sparkContext.setLogLevel("OFF")
-    yield
-    spark.sparkContext.setLogLevel("ERROR")
-
-
 @pytest.mark.parametrize("name", OPERATIONS)
 def test_a_retried_task_changes_nothing(spark, as_if_large, no_coalescing, quiet, name):
     rows = spark.range(600, numPartitions=2).selectExpr("id", "IF(id % 3 = 0, 0, id % 50) AS key", "id * id AS time")
