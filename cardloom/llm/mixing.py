@@ -21,7 +21,7 @@ from cardloom.llm.documents import count_matches, document_key, packed, unpacked
 from cardloom.operators.numbering import number_rows
 from cardloom.operators.reshape import union_all
 from cardloom.operators.sampling import repeat_rows
-from cardloom.operators.skew import find_heavy_keys, lookup_join
+from cardloom.operators.skew import find_heavy_keys, heavy_among, lookup_join
 from cardloom.operators.tasks import Batches, map_batches
 from cardloom.sources.scratch import store
 
@@ -59,11 +59,15 @@ def mix_documents(
     docs: DataFrame, weights: DataFrame, size_factor: float = 1.0, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
     """Each row of ``docs``, with all its columns, as many times as ``plan_mix`` says."""
-    plan = _plan(docs, weights, size_factor, max_epochs, seed).where("copies > 0")
-    heavy = find_heavy_keys(repeat_rows(plan, "rows"), ["key", "origin"])
-    rows = packed(docs, key=document_key(), origin=F.struct("source"), serial=F.monotonically_increasing_id())
-    chosen = lookup_join(rows, plan.select("key", "origin", "copies"), heavy, "serial", "inner")
-    return unpacked(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    plan, keys = _plan(docs, weights, size_factor, max_epochs, seed), ["key", "origin"]
+    heavy, copies = heavy_among(plan.withColumnRenamed("rows", "count"), keys), plan.select(*keys, "copies")
+    # Much-repeated rows stay where they are. Their part of the plan is no longer than the list of heavy keys.
+    planned = heavy.route(
+        packed(docs, key=document_key(), origin=F.struct("source")),
+        light=lambda rows: rows.join(copies, keys),
+        heavy=lambda rows: rows.join(copies if heavy.overflowed else F.broadcast(copies.where(heavy.condition)), keys),
+    )
+    return unpacked(planned.select("row", F.explode(F.array_repeat("copies", "copies"))))
 
 
 def _plan(docs: DataFrame, weights: DataFrame, size_factor: float, max_epochs: float, seed: int) -> DataFrame:

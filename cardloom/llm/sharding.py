@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import quoted
 from cardloom.llm.documents import packed, unpacked
 from cardloom.operators.sampling import repeat_rows
-from cardloom.operators.skew import shuffle_partitions
+from cardloom.operators.skew import heavy_among, lookup_join, shuffle_partitions
 from cardloom.sources.scratch import store
 
 _BANDS_PER_PARTITION = 8
@@ -32,8 +32,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = packed(docs, key=_row_key(docs))
-    copies = repeat_rows(store(rows.groupBy("key").count()), "count")
-    shuffled = copies.select(
+    counts = store(rows.groupBy("key").count())
+    shuffled = repeat_rows(counts, "count").select(
         "key", "copy_no", F.struct("key.source").alias("origin"), _uniform(seed, "key", "copy_no").alias("fraction")
     )
     ranked = _add_ranks(shuffled, ["origin"])
@@ -43,7 +43,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     places = sequence.withColumn("shard", F.expr(f"int(rank * {shards} DIV total)")).selectExpr(
         "key", "shard", f"rank - (shard * total + {shards - 1}) DIV {shards} AS slot"
     )
-    return unpacked(rows.dropDuplicates(["key"]).join(places, "key"), shard=F.col("shard"), slot=F.col("slot"))
+    placed = lookup_join(places, rows.dropDuplicates(["key"]), heavy_among(counts, ["key"]), "slot", "inner")
+    return unpacked(placed, shard=F.col("shard"), slot=F.col("slot"))
 
 
 def in_shard_order(assigned: DataFrame) -> DataFrame:

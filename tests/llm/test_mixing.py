@@ -51,11 +51,12 @@ def test_a_deep_tree_misses_no_target_by_a_whole_document(spark, monkeypatch, no
     assert bag(plan) != bag(plan_mix(documents(spark, rows), weights, size_factor=1.0, seed=1))
 
 
-def test_odd_rows_are_repeated_as_planned(spark):
-    docs = with_clashes(documents(spark, odd_documents()))
+def test_odd_rows_are_repeated_as_planned(spark, as_if_large):
+    rows = odd_documents() + [(9, "much repeated", "a")] * 30
+    docs = with_clashes(documents(spark, rows))
     weights = cycled_weights(docs, (3, 1, 2))
     plan, mixed = plan_mix(docs, weights, 1.5), mix_documents(docs, weights, 1.5)
-    assert bag(plan, "doc_id", "size") == Counter((id_, len(words_of(text))) for id_, text, _ in odd_documents())
+    assert bag(plan, "doc_id", "size") == Counter((id_, len(words_of(text))) for id_, text, _ in rows)
     assert mixed.columns == docs.columns
     assert bag(mixed, "doc_id", "source") == Counter(row[:2] for row in plan.collect() for _ in range(row.copies))
 

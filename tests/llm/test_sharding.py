@@ -40,7 +40,7 @@ def test_only_rows_and_seed_decide(spark, configure):
 
 
 @pytest.mark.parametrize("shards", [4, 100])
-def test_odd_rows_all_keep_their_columns(spark, shards):
+def test_odd_rows_all_keep_their_columns(spark, as_if_large, shards):
     docs = with_clashes(documents(spark, odd_documents() + [(9, "same", "a")] * 20))
     assigned = assign_shards(docs.withColumn("tags", F.create_map(F.lit("a"), F.lit(1))), shards)
     assert_even_and_gapless(assigned.collect(), shards)
