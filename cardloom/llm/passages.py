@@ -90,9 +90,9 @@ class Cutter:
         """The passages copied out of ``data``."""
         contents = np.empty(len(passages.starts), self.content)
         size = contents["bytes"].shape[1]
-        inside = np.arange(size) < (passages.windows + self.length - 1)[:, None]
         contents["windows"] = passages.windows
-        contents["bytes"] = sliding_window_view(data, size)[passages.starts] * inside
+        contents["bytes"] = sliding_window_view(data, size)[passages.starts]
+        contents["bytes"] *= np.arange(size) < (passages.windows + self.length - 1)[:, None]
         return contents
 
     def earlier_windows(self, contents: np.ndarray, anchors: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -132,7 +132,7 @@ def concatenate(parts: list[Passages]) -> Passages:
 
 def collapse(contents: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each distinct passage's copy with the smallest doc id, and each copy's number among those."""
-    buffers = [None, pa.py_buffer(contents.tobytes())]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(contents).view(np.uint8))]
     values = pa.Array.from_buffers(pa.binary(contents.itemsize), len(contents), buffers)
     numbers = values.dictionary_encode().indices.to_numpy()
     order = np.lexsort((doc_ids, numbers))

@@ -41,7 +41,7 @@ _ROW_BYTES = 16
 _LAST_ID = np.iinfo(np.int64).max
 _MAIL = "receiver int, sender int, records binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
-_ANNOUNCEMENT = np.dtype([("anchor", "u4"), ("variant", "u1"), ("shared", "?")])
+_ANNOUNCEMENT = np.dtype([("anchor", "u4"), ("variant", "u1"), ("shared", "?"), ("crowded", "?")])
 _VERDICT = np.dtype([("anchor", "u4"), ("crowded", "?")])
 _REMOVAL = np.dtype([("number", "u4"), ("start", "u2"), ("stop", "u2")])
 
@@ -148,7 +148,8 @@ class _Steps:
         firsts, mentions = runs(anchors)
         shared = heard["shared"][order] | (senders != np.repeat(senders[firsts], mentions))
         recurs = np.repeat(np.logical_or.reduceat(shared, firsts), mentions)
-        crowded = np.repeat(runs(anchors[runs(anchors, variants)[0]])[1] > self.max_variants, mentions)
+        crowded = self._too_varied(anchors, variants) | np.logical_or.reduceat(heard["crowded"][order], firsts)
+        crowded = np.repeat(crowded, mentions)
         return _send(own, senders[recurs], _VERDICT, anchors[recurs], crowded[recurs])
 
     def send_passages(self, own: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -196,15 +197,19 @@ class _Steps:
         return ((passages.anchors >> 32) % self.buckets << 32 | passages.anchors & 0xFFFFFFFF).astype(np.int64)
 
     def _announce(self, own: int, block: _Block, passages: Passages) -> pa.Table:
-        """Each anchor once per variant, a byte that tells its passages apart, and whether the block shares it."""
+        """Each anchor once per variant, a byte that tells its passages apart, or just once if it is crowded here."""
         addresses, variants = self._addresses(passages), self.cutter.digests(block.data, passages).astype(np.uint8)
         order = np.lexsort((variants, addresses))
         addresses, variants, doc_ids = addresses[order], variants[order], block.doc_ids(passages)[order]
         firsts, mentions = runs(addresses)
-        elsewhere = doc_ids != np.repeat(doc_ids[firsts], mentions)
-        told = runs(addresses, variants)[0]
-        shared = np.logical_or.reduceat(elsewhere, told)
-        return _send(own, addresses[told] >> 32, _ANNOUNCEMENT, addresses[told], variants[told], shared)
+        crowded = np.repeat(self._too_varied(addresses, variants), mentions)
+        told = runs(addresses, variants * ~crowded)[0]
+        shared = np.logical_or.reduceat(doc_ids != np.repeat(doc_ids[firsts], mentions), told)
+        return _send(own, addresses[told] >> 32, _ANNOUNCEMENT, addresses[told], variants[told], shared, crowded[told])
+
+    def _too_varied(self, anchors: np.ndarray, variants: np.ndarray) -> np.ndarray:
+        """For each distinct one of some sorted anchors, whether it is crowded."""
+        return runs(anchors[runs(anchors, variants)[0]])[1] > self.max_variants
 
     def _recurring(self, passages: Passages, verdicts: pa.Table, crowded: list[bool]) -> Passages:
         heard, senders = _receive(verdicts, _VERDICT)
