@@ -149,3 +149,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     write_archives(read_corpus_table(spark, data_dir, "pages"), location)
     records = read_archives(spark, location)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
+JOBS = (
+    mix_sources,
+    simhash_components,
+    quality_scores,
+    repeated_span_removal,
+    stratified_shards,
+    benchmark_contamination,
+    personal_data_surrogates,
+    section_token_counts,
+    line_quality_verdicts,
+    warc_round_trip,
+)
