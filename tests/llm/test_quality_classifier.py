@@ -13,7 +13,7 @@ from cardloom.operators.reshape import small_frame
 from tests.comparison import area_under_roc
 from tests.llm.corpus import bag, documents, odd_documents, prose, with_clashes
 
-SMALL = ClassifierSettings(hash_bits=14, max_fit_rows=100)
+SMALL = ClassifierSettings(max_fit_rows=100)
 
 
 def labels(spark, rows):
