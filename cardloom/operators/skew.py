@@ -71,40 +71,46 @@ class HeavyKeys:
         return light(frame.where(f"NOT ({self.condition})")).unionByName(heavy(frame.where(self.condition)))
 
 
-def find_heavy_keys(frame: DataFrame, columns: Sequence[str]) -> HeavyKeys:
-    """The values of a key that would fill more than half of an average shuffle partition."""
-    return find_all_heavy_keys([(frame, columns)])[0]
+def find_heavy_keys(frame: DataFrame, columns: Sequence[str], min_rows: int = DEFAULT_MIN_HEAVY_ROWS) -> HeavyKeys:
+    """The values of a key that would fill more than half of an average shuffle partition.
+
+    No key with fewer than ``min_rows`` is heavy, unless the session's setting names another number.
+    """
+    return find_all_heavy_keys([(frame, columns)], min_rows)[0]
 
 
-def find_all_heavy_keys(keys: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[HeavyKeys]:
+def find_all_heavy_keys(
+    keys: Sequence[tuple[DataFrame, Sequence[str]]], min_rows: int = DEFAULT_MIN_HEAVY_ROWS
+) -> list[HeavyKeys]:
     """``find_heavy_keys`` for several frames and keys in one job, which reads only the key columns."""
 
     def estimated_sizes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         # Counting a large table first allows a far thinner sample, because its keys are heavy only at more rows.
         rows = frame.count() if len(frame.inputFiles()) > _FILES_WORTH_COUNTING else 0
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / _light_limit(frame.sparkSession, rows))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / _light_limit(frame.sparkSession, min_rows, rows))
         return frame.selectExpr(f"{_key_hash(columns)} AS hash", f"1 / {fraction}D AS rows").sample(fraction, seed=0)
 
-    return _heaviest([(estimated_sizes(*key), key[1]) for key in keys])
+    return _heaviest([(estimated_sizes(*key), key[1]) for key in keys], min_rows)
 
 
-def heavy_among(counts: DataFrame, columns: Sequence[str]) -> HeavyKeys:
+def heavy_among(counts: DataFrame, columns: Sequence[str], min_rows: int = DEFAULT_MIN_HEAVY_ROWS) -> HeavyKeys:
     """``find_heavy_keys`` for keys whose rows have been counted already, as ``count``."""
-    return _heaviest([(counts.selectExpr(f"{_key_hash(columns)} AS hash", "count AS rows"), columns)])[0]
+    return _heaviest([(counts.selectExpr(f"{_key_hash(columns)} AS hash", "count AS rows"), columns)], min_rows)[0]
 
 
-def _heaviest(keys: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[HeavyKeys]:
+def _heaviest(keys: Sequence[tuple[DataFrame, Sequence[str]]], min_rows: int) -> list[HeavyKeys]:
     spark = keys[0][0].sparkSession
 
     def largest(place: int, sizes: DataFrame) -> DataFrame:
-        totals = sizes.rollup("hash").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= _light_limit(spark, 0))
-        return totals.orderBy(F.desc("rows")).limit(MAX_LISTED_KEYS + 1).withColumn("place", F.lit(place))
+        totals = sizes.rollup("hash").agg(F.sum("rows").alias("rows"))
+        large = totals.where(F.col("rows") >= _light_limit(spark, min_rows, 0))
+        return large.orderBy(F.desc("rows")).limit(MAX_LISTED_KEYS + 1).withColumn("place", F.lit(place))
 
     found = union_all(largest(place, sizes) for place, (sizes, _) in enumerate(keys)).collect()
     results = []
     for place, (_, columns) in enumerate(keys):
         sizes = {row.hash: row.rows for row in found if row.place == place}
-        limit = _light_limit(spark, sizes.pop(None, 0))
+        limit = _light_limit(spark, min_rows, sizes.pop(None, 0))
         hashes = tuple(sorted(key_hash for key_hash, rows in sizes.items() if rows >= limit))
         salts = tuple(2 ** math.ceil(math.log2(_SALTS_PER_LIGHT_KEY * sizes[each] / limit)) for each in hashes)
         overflowed = len(sizes) >= MAX_LISTED_KEYS and min(sizes.values()) > MAX_LIGHT_ROWS
@@ -112,9 +118,9 @@ def _heaviest(keys: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[HeavyKeys
     return results
 
 
-def _light_limit(spark: SparkSession, all_rows: float) -> float:
+def _light_limit(spark: SparkSession, min_rows: int, all_rows: float) -> float:
     """The number of rows from which a key is heavy in a table of this size."""
-    least = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+    least = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(min_rows)))
     return max(least, min(all_rows / (2 * shuffle_partitions(spark)), MAX_LIGHT_ROWS))
 
 
