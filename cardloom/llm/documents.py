@@ -8,9 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.operators.skew import find_heavy_keys, lookup_join
+
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A join splits no group smaller than this, however small the other tasks are.
+_MIN_HEAVY_ROWS = 200
+
 
 def matches(text: Column | str, pattern: str = WORD) -> Column:
     """All matches of a pattern, by default the words. A null text has none."""
@@ -66,6 +71,11 @@ def covered_length(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
 
 
+def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Left-join a ``lookup`` with one row per key. A key with many rows is split over tasks by ``spread_by``."""
+    return lookup_join(rows, lookup, find_heavy_keys(rows, keys, _MIN_HEAVY_ROWS), spread_by)
+
+
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """All columns folded into the struct ``row``, where no name can clash, next to some working ``columns``."""
     return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))

@@ -20,10 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm import surrogates
-from cardloom.llm.documents import bind, matches, once, packed, unpacked
+from cardloom.llm.documents import attach, bind, matches, once, packed, unpacked
 from cardloom.llm.person_names import GIVEN_NAMES, TITLES, given_name_swaps
 from cardloom.operators.reshape import union_all
-from cardloom.operators.skew import find_heavy_keys, lookup_join
 from cardloom.sources.scratch import store
 
 
@@ -101,7 +100,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     mentions = found.select("serial", F.posexplode("mentions").alias("place", "mention"))
     mentions = store(mentions.select("serial", "place", F.inline(F.array(_parsed(F.col("mention"))))))
     table = _surrogate_table(store(mentions.select("kind", "value").distinct()), key)
-    replaced = lookup_join(mentions, table, find_heavy_keys(mentions, ["kind", "value"]), "serial")
+    replaced = attach(mentions, table, ["kind", "value"], "serial")
 
     written = F.when(F.col("compact"), surrogates.in_layout_of(F.col("written"), F.col("surrogate")))
     entity = F.struct("kind", F.concat("label", written.otherwise(F.col("surrogate"))).alias("surrogate"))
