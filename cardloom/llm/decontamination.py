@@ -6,7 +6,8 @@ the text is scanned, and only the few that hit go on to be compared word for wor
 A window is ``width`` consecutive words of an item; a shorter item with any words is one window. Null and empty
 texts have no words, so they neither hit nor are hit, and an empty benchmark hits nothing. An item with a null id
 hits like any other but is not listed. Repeated items count once. Repeated documents, and documents with a null
-id, are each judged by their own text.
+id, are each judged by their own text, all of it however long. Further columns are never read, and no documents
+give no rows.
 """
 
 from __future__ import annotations

@@ -49,7 +49,8 @@ def plan_mix(
     Null is a source like any other, and a source without a positive weight or without words gets no copies. Null
     and empty texts have size 0 and are rounded by a coin of their own. Rows equal in id, text and source all get
     the same number of copies, and count as one document in the bound on the error. The result depends on the rows
-    and the seed, not on their order or partitioning. An empty frame gives an empty result.
+    and the seed, not on their order or partitioning. A text of any length is counted and taken whole, other
+    columns are ignored, and an empty frame gives an empty result.
     """
     plan = repeat_rows(_plan(docs, weights, size_factor, max_epochs, seed), "rows")
     return plan.select("key.doc_id", "origin.source", "size", "source_size", "target", "copies")

@@ -81,8 +81,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Whoever knows ``key`` can test guesses of the real values, and it appears in Spark's query plans. The result
     depends on the key and the set of values in the corpus, not on the order or partitioning of rows.
 
-    Texts without personal data, null and empty ones among them, stay as they are and are never shuffled. No
-    column but ``text`` is read or changed. Repeated rows all stay, and an empty frame gives an empty result.
+    Texts without personal data, null and empty ones among them, stay as they are and are never shuffled. A text
+    of any length is searched whole; of two matches at one place the first of ``KINDS`` wins. Other columns are handed
+    on unread, except one named ``entities``. Repeated rows all stay, and an empty frame gives an empty result.
     """
     if not key:
         raise ValueError("the key must not be empty")

@@ -61,7 +61,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs``, from its whole text alone: ``doc_id`` and ``score``, the probability of label 1.
 
-        Null and empty texts have no n-grams and get the score of the bias.
+        Null and empty texts have no n-grams and get the score of the bias. Unit length keeps a very long text's score
+        comparable. Repeated rows each get theirs, other columns are ignored, and no rows give none.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.ratios * self.weights, self.ratios**2))
         settings, bias = self.settings, self.bias

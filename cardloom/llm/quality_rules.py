@@ -83,8 +83,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     first rule that a line fails, and ``lost_chars``, the characters in the words of those lines.
 
     Lines without words always stay. Null and empty texts have all counts 0 and are rejected; their ``clean_text``
-    is the text. Each row is judged by its whole text alone, so repeated rows get equal results, and an empty
-    frame gives an empty result.
+    is the text. Each row is judged by its whole text alone, however long, so repeated rows get equal results.
+    A value exactly at a threshold passes. Other columns are handed on unless an added one has their name, and an
+    empty frame gives an empty result.
     """
     return unpacked(_judged(docs, rules), **_findings(rules))
 

@@ -54,7 +54,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     ``kept`` is binary. Repeats within one document stay, unless an earlier document has them too.
 
     A null text is empty. Every row gets a result. Rows with the same id remove nothing from each other, and a null
-    id counts as the largest. An empty frame gives an empty result.
+    id counts as the largest. A text longer than a block makes its block that much larger. Other columns are
+    ignored, and an empty frame gives an empty result.
     """
     if not 8 <= min_bytes <= 10_000:
         raise ValueError("min_bytes must be from 8 to 10,000")

@@ -26,8 +26,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     Row counts of shards are at most one apart. Only small keys are ranked; the rows themselves are shuffled once.
     The result depends on the rows and the seed, not on their order or partitioning.
 
-    Null is a source like any other, and no other column's content matters. Repeated rows all stay and are placed
-    independently of each other. With fewer rows than shards some shards are empty, as all are for an empty frame.
+    Null is a source like any other. A row counts once whatever its other columns hold, be the text null, empty
+    or very long, and they are handed on. Repeated rows all stay and are placed independently of each other; tied
+    ranks go by source and id. With fewer rows than shards some shards are empty, as all are for an empty frame.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -44,8 +44,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     A bit is set if it is set in over half of the XXH64 hashes of the text's shingles, with A to Z in lower case.
     A text with fewer words than a shingle is one shingle. Null and blank texts have fingerprint 0, which links
-    like any other. Repeated rows each get a result. A null id names a component only if it has no other, and an
-    empty frame gives an empty result.
+    like any other. Repeated rows each get a result. A null id names a component only if it has no other. All
+    shingles of a text count however long it is, other columns are ignored, and an empty frame gives an empty result.
     """
     grouped = _grouped(docs, settings)
     labelled = lookup_join(grouped, _keepers(grouped), find_heavy_keys(grouped, ["root"]), "serial")
@@ -53,7 +53,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of ``docs`` per group of ``near_duplicate_groups``: that with the smallest id."""
+    """Exactly one row of ``docs`` per group of ``near_duplicate_groups``: that with the smallest id.
+
+    A tie of ids goes to the smaller hash of the text. Of rows equal in both, any one stays, with all its columns.
+    """
     keepers = _keepers(_grouped(docs, settings)).select(F.col("keeper").alias("key"))
     return unpacked(packed(docs, key=document_key()).dropDuplicates(["key"]).join(keepers, "key"))
 

@@ -77,8 +77,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, sections: Column, rule
     after the last section, so that they and the sections' tokens add up to ``n_tokens``.
 
     Null and empty texts have no tokens, and special tokens' strings are ordinary text. Null sections are none, a
-    null or negative length is 0, and sections end where the text does. Rows are counted alone, repeated or not,
-    and an empty frame gives an empty result.
+    null or negative length is 0, and sections end where the text does. Rows are counted alone and whole, repeated
+    or not and however long. Other columns are ignored, and an empty frame gives an empty result.
     """
     if rule not in CROSSING_RULES:
         raise ValueError(f"rule must be one of {CROSSING_RULES}, not {rule!r}")

@@ -64,7 +64,8 @@ def write_archives(pages: DataFrame, location: str, settings: ArchiveSettings =
 
     Null html is an empty payload. A URL is percent-encoded where it must be, and is ``about:blank`` if missing.
     Null ids come first and count as the smallest. Repeated rows each get a record, and ties go to the smaller URL.
-    An empty frame gives an empty manifest. A failed write can be repeated; its leftovers are never read.
+    A page too long for a file gets one of its own. Other columns are ignored, and an empty frame gives an empty
+    manifest. A failed write can be repeated; its leftovers are never read.
     """
     folder = Folder(pages.sparkSession, location)
     uri, arrow_schema = folder.uri(), _arrow_schema(_MANIFEST)
