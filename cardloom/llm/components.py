@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.operators.skew import find_heavy_keys, lookup_join
+from cardloom.llm.documents import attach
 from cardloom.sources.scratch import store
 
 
@@ -31,12 +31,12 @@ def _are_stars(links: DataFrame) -> bool:
 def _merge_parents(links: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, on its smallest parent."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    joined = lookup_join(links, smallest, find_heavy_keys(links, ["node"]), "parent")
+    joined = attach(links, smallest, ["node"], "parent")
     return joined.selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     """Replace each parent by its own smallest parent, if it has one."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest")).withColumnRenamed("node", "parent")
-    joined = lookup_join(links, smallest, find_heavy_keys(links, ["parent"]), "node")
+    joined = attach(links, smallest, ["parent"], "node")
     return joined.selectExpr("node", "coalesce(smallest, parent) AS parent").distinct()

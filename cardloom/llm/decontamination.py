@@ -33,8 +33,8 @@ WIDTH = 10
 # A benchmark whose windows or hashes take more bytes than this is joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_BYTES = 128 << 20
 
-# All ASCII characters but letters and digits separate words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All ASCII characters but letters and digits separate words. Java tests a list of them faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _ROW_BYTES, _WORD_BYTES = 48, 16
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import offsets, portions
 from cardloom.llm.components import component_roots
-from cardloom.llm.documents import ascii_lower, bind, document_key, matches, packed, unpacked
+from cardloom.llm.documents import ascii_lower, attach, bind, document_key, matches, packed, unpacked
 from cardloom.llm.gray_index import GrayIndex
 from cardloom.operators.reshape import union_all
-from cardloom.operators.skew import find_heavy_keys, lookup_join, shuffle_partitions
+from cardloom.operators.skew import shuffle_partitions
 from cardloom.operators.tasks import Batches, map_batches, ship_code
 from cardloom.sources.scratch import store
 
@@ -48,7 +48,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     shingles of a text count however long it is, other columns are ignored, and an empty frame gives an empty result.
     """
     grouped = _grouped(docs, settings)
-    labelled = lookup_join(grouped, _keepers(grouped), find_heavy_keys(grouped, ["root"]), "serial")
+    labelled = attach(grouped, _keepers(grouped), ["root"], "serial")
     return labelled.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
@@ -65,7 +65,7 @@ def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
     """Each document's ``key`` and ``fingerprint``, with the ``root`` fingerprint of its group."""
     prints = store(_fingerprints(docs, settings.shingle_words).withColumn("serial", F.monotonically_increasing_id()))
     roots = fingerprint_roots(prints.select("fingerprint"), settings.max_distance)
-    grouped = lookup_join(prints, roots, find_heavy_keys(prints, ["fingerprint"]), "serial")
+    grouped = attach(prints, roots, ["fingerprint"], "serial")
     return store(grouped.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
@@ -132,7 +132,7 @@ def _cells(prints: DataFrame, parts: int) -> DataFrame:
         crowded = store(_add_masks(sizes.where(F.col("rows") > max(MAX_CELL_ROWS, 2**parts)), parts))
         if crowded.isEmpty():
             return union_all([*finished, members])
-        marked = store(lookup_join(members, crowded, find_heavy_keys(members, ["cell"]), "fingerprint"))
+        marked = store(attach(members, crowded, ["cell"], "fingerprint"))
         finished.append(marked.where("masks IS NULL").drop("masks"))
         pending = marked.where("masks IS NOT NULL")
 
