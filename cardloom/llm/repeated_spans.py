@@ -38,6 +38,8 @@ BLOCK_BYTES = 3 << 20
 MAX_VARIANTS = 32
 
 _ROW_BYTES = 16
+# No record starts with more bytes of numbers than this. What follows them is text.
+_NUMBER_BYTES = 18
 _LAST_ID = np.iinfo(np.int64).max
 _MAIL = "receiver int, sender int, records binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
@@ -235,7 +237,7 @@ def _send(own: int, receivers: np.ndarray, layout: np.dtype, *fields: np.ndarray
         records[name] = values[order]
     firsts, lengths = runs(receivers[order])
     packer = zstandard.ZstdCompressor(level=1)
-    parcels = [packer.compress(records[first : first + length].tobytes()) for first, length in zip(firsts, lengths)]
+    parcels = [_pack(records[first : first + length], packer) for first, length in zip(firsts, lengths)]
     return pa.table(
         {
             "receiver": receivers[order[firsts]].astype(np.int32),
@@ -245,12 +247,28 @@ def _send(own: int, receivers: np.ndarray, layout: np.dtype, *fields: np.ndarray
     )
 
 
+def _pack(records: np.ndarray, packer: zstandard.ZstdCompressor) -> bytes:
+    """The numbers byte plane by byte plane, then the texts. Apart, each compresses far better than mixed."""
+    rows = records.view(np.uint8).reshape(len(records), -1)
+    stream = packer.compressobj(records.nbytes)
+    numbers = stream.compress(rows[:, :_NUMBER_BYTES].T.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return numbers + stream.compress(rows[:, _NUMBER_BYTES:].tobytes()) + stream.flush()
+
+
+def _unpack(parcel: bytes, size: int) -> np.ndarray:
+    """A decompressed parcel as one row of ``size`` bytes per record."""
+    data, width = np.frombuffer(parcel, np.uint8), min(size, _NUMBER_BYTES)
+    count = len(data) // size
+    return np.hstack((data[: count * width].reshape(width, count).T, data[count * width :].reshape(count, -1)))
+
+
 def _about(answers: pa.Table, topic: str) -> pa.Table:
     return answers.filter(pc.equal(answers["topic"], topic))
 
 
 def _receive(mail: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records of all rows, and the sender of each."""
-    parcels = list(map(zstandard.ZstdDecompressor().decompress, mail["records"].to_pylist()))
+    decompress = zstandard.ZstdDecompressor().decompress
+    parcels = [_unpack(decompress(parcel), layout.itemsize).tobytes() for parcel in mail["records"].to_pylist()]
     counts = np.array([len(parcel) // layout.itemsize for parcel in parcels], np.int64)
     return np.frombuffer(b"".join(parcels), layout), np.repeat(mail["sender"].to_numpy().astype(np.int64), counts)
