@@ -34,6 +34,8 @@ from cardloom.operators.skew import shuffle_partitions
 from cardloom.operators.tasks import ship_code
 
 BLOCK_BYTES = 3 << 20
+# Blocks shrink to keep all partitions busy, but no further than this: twice the blocks send four times the rows.
+MIN_BLOCK_BYTES = 1 << 20
 # An anchor with more different passages than about this many is crowded, and gets split.
 MAX_VARIANTS = 32
 
@@ -63,7 +65,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         raise ValueError("min_bytes must be from 8 to 10,000")
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    count = max(shuffle_partitions(docs.sparkSession), size // BLOCK_BYTES + 1)
+    count = max(size // BLOCK_BYTES + 1, min(shuffle_partitions(docs.sparkSession), size // MIN_BLOCK_BYTES))
     steps = _Steps(Cutter(min_bytes), count, MAX_VARIANTS)
     ship_code()
 

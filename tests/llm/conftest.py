@@ -2,7 +2,15 @@
 
 import pytest
 
+from cardloom.llm import repeated_spans
+
 
 @pytest.fixture(autouse=True)
 def several_partitions(no_coalescing):
     """Small data would otherwise end up in one partition, where rows meet even if they are routed wrongly."""
+
+
+@pytest.fixture(autouse=True)
+def several_blocks(monkeypatch):
+    """A small corpus would otherwise be one block, which needs no other to find its repeats."""
+    monkeypatch.setattr(repeated_spans, "MIN_BLOCK_BYTES", 1)
