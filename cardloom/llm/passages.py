@@ -98,9 +98,11 @@ class Cutter:
     def earlier_windows(self, contents: np.ndarray, anchors: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """Per passage and window, whether a passage with a smaller doc id holds that window too."""
         sizes = contents["windows"].astype(np.int64) + self.length
-        set_of = np.unique(anchors, return_inverse=True)[1]
+        _, leaders, set_of = np.unique(anchors, return_index=True, return_inverse=True)
+        several_documents = np.bincount(set_of, doc_ids != doc_ids[leaders][set_of]) > 0
         # Sets of like size are sorted together, because they take a like number of steps.
         order = np.lexsort((set_of, np.bincount(set_of, sizes)[set_of]))
+        order = order[several_documents[set_of[order]]]
         set_bounds = offsets(runs(set_of[order])[1])
         set_sizes = np.diff(offsets(sizes[order])[set_bounds])
         earlier = np.zeros((len(contents), self.most_windows), bool)
