@@ -31,7 +31,7 @@ from cardloom.llm.documents import utf8
 from cardloom.llm.passages import Cutter, Passages, collapse, concatenate
 from cardloom.operators.reshape import union_all
 from cardloom.operators.skew import shuffle_partitions
-from cardloom.operators.tasks import ship_code
+from cardloom.operators.tasks import Batches, map_batches
 
 BLOCK_BYTES = 3 << 20
 # Blocks shrink to keep all partitions busy, but no further than this: twice the blocks send four times the rows.
@@ -67,12 +67,12 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     count = max(size // BLOCK_BYTES + 1, min(shuffle_partitions(docs.sparkSession), size // MIN_BLOCK_BYTES))
     steps = _Steps(Cutter(min_bytes), count, MAX_VARIANTS)
-    ship_code()
+    # A cogroup hashes each side's key by its own type, so this must be an int like a receiver.
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+    compressed = map_batches(dealt, _compress_texts, "doc_id bigint, text binary, block int")
 
     def blocks() -> GroupedData:
-        # A cogroup hashes each side's key by its own type, so this must be an int like a receiver.
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return texts.withColumn("block", block).groupBy("block")
+        return compressed.toDF(*compressed.columns).groupBy("block")
 
     def per_group(groups: GroupedData, step: Callable) -> DataFrame:
         return groups.applyInArrow(lambda key, rows: step(key[0].as_py(), rows), _MAIL)
@@ -90,11 +90,19 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return per_block(steps.cut_out, [anchors, windows, removals], _RESULT)
 
 
+def _compress_texts(batches: Batches) -> Batches:
+    """Every step reads the shuffled texts again, and Spark's default codec hardly shrinks prose."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        yield batch.set_column(1, "text", pa.array([compress(text.as_py()) for text in batch["text"]], pa.binary()))
+
+
 class _Block:
     """Some documents laid end to end, in an order that is the same in every step and on every retry."""
 
     def __init__(self, docs: pa.Table, cutter: Cutter):
-        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        texts = pa.array(map(zstandard.ZstdDecompressor().decompress, docs["text"].to_pylist()), pa.binary())
+        docs = docs.set_column(1, "text", texts).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids = docs["doc_id"]
         self.bounds = offsets(pc.binary_length(docs["text"]).to_numpy())
         self.data = np.frombuffer(b"".join([*docs["text"].to_pylist(), bytes(2 * cutter.length)]), np.uint8)
