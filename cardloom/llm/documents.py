@@ -42,7 +42,8 @@ def utf8(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A small join key that tells documents apart even if their ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    # Stored keys have nullable fields. A join with a key of any other type would cast it, and shuffle its rows again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, digest: bigint>")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
