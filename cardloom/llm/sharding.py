@@ -59,10 +59,11 @@ def write_shards(docs: DataFrame, location: str, shards: int, seed: int = 0) ->
 
 
 def _row_key(docs: DataFrame) -> Column:
-    """Equal for rows that agree in every column."""
+    """Equal for rows that agree in every column. It has the type of a stored key, so that a join needs no cast."""
     columns = [F.col(quoted(name)) for name in docs.columns]
     content = [part for column in columns for part in (column.isNull(), column.cast("string"))]
-    return F.struct("source", "doc_id", F.xxhash64(*content).alias("digest"))
+    key = F.struct("source", "doc_id", F.xxhash64(*content))
+    return key.cast("struct<source: string, doc_id: bigint, digest: bigint>")
 
 
 def _uniform(seed: int, *columns: str) -> Column:
