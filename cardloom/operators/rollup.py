@@ -13,6 +13,7 @@ from cardloom.functions.aggregates import distinct_among, share_of, top_among
 from cardloom.functions.numbers import nan_as_null
 from cardloom.functions.text import literal, quoted
 from cardloom.operators.reshape import count_values, without_nan
+from cardloom.operators.sampling import repeat_rows
 from cardloom.operators.skew import HeavyKeys, find_heavy_keys
 
 STATISTICS = {
@@ -118,23 +119,32 @@ def add_features(entities: DataFrame, events: DataFrame, key: str, recipe: Recip
 
 
 def summarise(
-    events: DataFrame, key: str, recipe: Recipe, heavy: HeavyKeys | None = None, wanted: DataFrame | None = None
+    events: DataFrame,
+    key: str,
+    recipe: Recipe,
+    heavy: HeavyKeys | None = None,
+    wanted: DataFrame | None = None,
+    times: str | None = None,
 ) -> DataFrame:
     """One row per key that has events, or at least per such key in ``wanted``, for ``attach_summaries``.
 
     Heavy keys are combined before any shuffle. Light keys are shuffled as rows: their few events rarely
     share an input file, and a partial state with sets of values is several times the size of a row.
+    ``times`` names a column with the number of equal events that a row stands for; ``heavy`` must allow for it.
     """
     if not recipe.value_features:
-        return aggregate_features(events, key, recipe.features)
+        return summarise_heavy_keys(events, key, recipe, times)
 
-    def summarise_light_keys(rows: DataFrame) -> DataFrame:
+    def light(rows: DataFrame) -> DataFrame:
         if wanted is not None:
             rows = rows.join(wanted, key, "left_semi")
-        return aggregate_features(rows.repartition(key), key, recipe.features)
+        rows = rows.repartition(key)
+        if times:
+            rows = rows.selectExpr("*", f"explode(array_repeat(0, int({quoted(times)}))) AS _copy")
+        return aggregate_features(rows, key, recipe.features)
 
     heavy = heavy or find_heavy_keys(events, [key])
-    return heavy.route(events, summarise_light_keys, lambda rows: summarise_heavy_keys(rows, key, recipe))
+    return heavy.route(events, light, lambda rows: summarise_heavy_keys(rows, key, recipe, times))
 
 
 def aggregate_features(events: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
@@ -143,18 +153,19 @@ def aggregate_features(events: DataFrame, key: str, features: Sequence[Feature])
     return without_nan(events).groupBy(key).agg(*aggregates)
 
 
-def summarise_heavy_keys(events: DataFrame, key: str, recipe: Recipe) -> DataFrame:
+def summarise_heavy_keys(events: DataFrame, key: str, recipe: Recipe, times: str | None = None) -> DataFrame:
     """The same features with a fixed-size state at every step, so that a key may span the cluster.
 
     Distinct counts and top values come from a table with one row per key, column and value.
     """
+    singly = repeat_rows(events, times) if times else events
     if not recipe.value_features:
-        return aggregate_features(events, key, recipe.features)
-    counts = count_values(without_nan(events), recipe.value_columns, by=[key])
+        return aggregate_features(singly, key, recipe.features)
+    counts = count_values(without_nan(events), recipe.value_columns, by=[key], times=times)
     summary = value_features(counts, key, recipe, dict(events.dtypes))
     if not recipe.running_features:
         return summary
-    return aggregate_features(events, key, recipe.running_features).join(summary, key, "left")
+    return aggregate_features(singly, key, recipe.running_features).join(summary, key, "left")
 
 
 def value_features(counts: DataFrame, key: str, recipe: Recipe, kinds: Mapping[str, str]) -> DataFrame:

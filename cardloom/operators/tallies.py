@@ -6,6 +6,8 @@ the count of each listed value. With them, new events update a key's features wi
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from cardloom.functions.text import literal, quoted
 from cardloom.operators.reshape import without_nan
 from cardloom.operators.rollup import Recipe
 
+# The tally of all of a key's events.
+EVENTS = "_events"
+
 _MEAN = "try_divide({sum}, {count})"
 # Each part of a number's tally: how to get it from events, and how to merge it from two tallies (Chan et al., 1979).
 _PARTS = {
@@ -33,6 +38,14 @@ _STATISTICS = {
 }
 
 
+def split_recipe(recipe: Recipe) -> tuple[Recipe, Recipe]:
+    """The part of a recipe that follows from tallies, and the rest."""
+    mergeable = _STATISTICS.keys() - recipe.custom.keys()
+    tallied = {column: [name for name in names if name in mergeable] for column, names in recipe.statistics.items()}
+    rest = {column: [name for name in names if name not in mergeable] for column, names in recipe.statistics.items()}
+    return replace(recipe, statistics=tallied, tops=()), replace(recipe, statistics=rest, shares={}, domains={})
+
+
 def tally(events: DataFrame, key: str, recipe: Recipe) -> DataFrame:
     """One row of tallies per key that has events."""
     return without_nan(events).groupBy(key).agg(*(F.expr(f"{first} AS {name}") for name, first, _ in _columns(recipe)))
@@ -64,7 +77,7 @@ def _tallied(recipe: Recipe) -> list[tuple[str, str]]:
 
 def _columns(recipe: Recipe) -> list[tuple[str, str, str]]:
     """Each tally column's name, its aggregate over events and its aggregate over two tallies."""
-    columns = []
+    columns = [(EVENTS, "count(*)", f"sum({EVENTS})")]
     for column in dict(_tallied(recipe)):
         names = _part_names(column)
         for part, (first, both) in _PARTS.items():

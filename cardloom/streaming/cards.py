@@ -5,24 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cardloom.catalog import job
-from cardloom.functions.text import literal, quoted
 from cardloom.models.regression import RegressionModel
-from cardloom.operators.reshape import keep_columns, melt_values, replace_columns, union_all, without_nan
+from cardloom.operators.reshape import small_frame
 from cardloom.operators.rollup import Recipe, aggregate_features, finished_features
 from cardloom.plans.features.cards import describe_cards, summarise_raw_sources
 from cardloom.plans.features.recipes import RAW_PURCHASES, WIDE_RECIPES
+from cardloom.plans.features.totals import CardTotals
 from cardloom.plans.loyalty.experiment import Experiment
 from cardloom.plans.loyalty.prediction import LOYALTY_TREES
 from cardloom.plans.model_inputs.labels import train_validation_split
 from cardloom.plans.model_inputs.preprocessing import store_model_inputs
 from cardloom.sources.outputs import Output
+from cardloom.sources.scratch import store
 from cardloom.sources.tables import read_table
 from cardloom.sources.versioned import AppendTable, KeyedTable, Versions
-from cardloom.streaming.arrivals import batch_number, read_arrivals, run_stream, store_batch, upsert_aggregates
+from cardloom.streaming.arrivals import read_arrivals, run_stream, store_batch
 
 
 @job
@@ -31,63 +31,27 @@ def stream_card_features(
 ) -> DataFrame:
     """Keep every card's raw features current as historical purchases arrive, with exact distinct counts.
 
-    The stream's state has one entry per card for the running statistics, and one counter per card, column
-    and value. No entry grows, a busy card's counters spread over all tasks, and no purchase is read twice.
+    Each micro-batch is added to stored ``CardTotals``, and the rows of its cards are replaced. Executors hold
+    no state between batches, and a busy card's counts spread over all tasks.
     """
     folder = Output(spark, output)
     purchases = read_arrivals(spark, data_dir, "historical_transactions")
-    features = aggregate_features(purchases, "card_id", recipe.features).schema
-    top_rows = [StructField(f"{top.name}_rows", LongType()) for top in recipe.features if top.statistic == "top"]
-    table = KeyedTable(spark, folder.path("card_features"), StructType([*features, *top_rows]), "card_id")
-
-    def update_cards(changes: DataFrame) -> DataFrame:
-        return _updated_cards(table, store_batch(spark, changes), recipe)
-
-    upsert_aggregates(_running_totals(purchases, recipe), folder, table, update_cards)
-    return keep_columns(table.read(), features.names)
-
-
-def _running_totals(purchases: DataFrame, recipe: Recipe) -> DataFrame:
-    """Two kinds of rows: a card's running features, and its ``rows`` with one value of one column.
-
-    A value ``is_new`` if it has been seen in only one micro-batch.
-    """
-    arrived = without_nan(purchases).withColumn("seen", batch_number())
-    counters = (
-        melt_values(arrived, recipe.value_columns, ["card_id", "seen"])
-        .where("value IS NOT NULL")
-        .groupBy("card_id", "column_name", "value")
-        .agg(F.expr("count(*) AS rows"), F.expr("min(seen) = max(seen) AS is_new"))
-    )
-    return union_all([aggregate_features(purchases, "card_id", recipe.running_features), counters])
-
-
-def _updated_cards(table: KeyedTable, changes: DataFrame, recipe: Recipe) -> DataFrame:
-    """The new rows of the cards that have ``changes``.
-
-    Counters only rise, so the top value is either one that has just changed or the stored one, whose count
-    the table keeps as ``COLUMN_top_rows``.
-    """
-    running = changes.where("column_name IS NULL").drop("column_name", "value", "rows", "is_new")
-    stored = table.read(restrict=lambda rows: rows.join(running, "card_id", "left_semi"))
-    news, merged = [F.count("*")], {}
-    for feature in recipe.value_features:
-        name = quoted(feature.name)
-        own = f"FILTER (WHERE column_name = {literal(feature.column)})"
-        if feature.statistic == "nunique":
-            news.append(F.expr(f"count_if(is_new) {own} AS {name}"))
-            merged[feature.name] = f"coalesce({name}, 0) + coalesce(stored.{name}, 0)"
-        else:
-            kind = table.schema[feature.name].dataType.simpleString()
-            rows = quoted(f"{feature.name}_rows")
-            news.append(F.expr(f"min(struct(-rows AS rank, value.{kind} AS value)) {own} AS {name}"))
-            best = f"least({name}, struct(-coalesce(stored.{rows}, 0) AS rank, stored.{name} AS value))"
-            merged |= {feature.name: f"{best}.value", f"{feature.name}_rows": f"-{best}.rank"}
-
-    cards = running.join(changes.groupBy("card_id").agg(*news), "card_id")
-    cards = replace_columns(cards.join(stored.selectExpr("card_id", "struct(*) AS stored"), "card_id", "left"), merged)
-    counts = [quoted(name) for name in table.schema.names[len(recipe.features) + 1 :]]
-    return cards.selectExpr("card_id", *finished_features(cards, recipe), *counts)
+    no_purchases = small_frame(spark, [], purchases.schema)
+    totals = CardTotals(folder, no_purchases, recipe)
+    schema = aggregate_features(no_purchases, "card_id", recipe.features).schema
+    table = KeyedTable(spark, folder.path("card_features"), schema, "card_id")
+    unused = set(purchases.columns) - {"card_id", *(feature.column for feature in recipe.features)}
+
+    def update_cards(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            return
+        arrived = store_batch(spark, batch.drop(*unused))
+        totals.add(arrived, label)
+        summary = totals.summary(store(arrived.select("card_id").distinct()))
+        table.upsert(summary.selectExpr("card_id", *finished_features(summary, recipe)), label)
+
+    run_stream(purchases, folder, update_cards)
+    return table.read()
 
 
 def score_arriving_cards(
