@@ -133,7 +133,13 @@ class Examples:
             return self._forms[form]
 
     def segments(self, tasks: int, rows_per_task: int) -> list[DataFrame]:
-        """The rows in random segments of ``tasks`` partitions of at most about that size. Each is read on its own."""
+        """The rows in random segments of ``tasks`` partitions of at most about that size. Each is read on its own.
+
+        The rows are dealt once, so no further epoch or fit shuffles them.
+        """
+        return self._shared((tasks, rows_per_task), partial(self._deal, tasks, rows_per_task))
+
+    def _deal(self, tasks: int, rows_per_task: int) -> list[DataFrame]:
         count = math.ceil(self.labels.count / (tasks * rows_per_task))
         rows = self.rows.withColumn("segment", F.pmod(F.xxhash64("ticket"), F.lit(count)))
         if count > 1:
@@ -142,7 +148,8 @@ class Examples:
             rows = rows.sparkSession.read.schema(rows.schema).parquet(location)
         task = F.pmod("ticket", F.lit(tasks)).cast("int")
         segments = (rows.where(F.col("segment") == number) for number in range(count))
-        return [segment.repartitionById(tasks, task).sortWithinPartitions("ticket") for segment in segments]
+        dealt = (segment.repartitionById(tasks, task).sortWithinPartitions("ticket") for segment in segments)
+        return run_together(rows.sparkSession, [partial(freeze, segment) for segment in dealt])
 
 
 def _partitions_for(rows: int) -> int:
