@@ -16,7 +16,7 @@ from cardloom.operators.tasks import run_together
 from cardloom.plans.features.cards import describe_cards
 from cardloom.plans.features.recipes import WIDE_RECIPES
 from cardloom.plans.preparation.merchants import consolidate_merchants
-from cardloom.plans.preparation.purchases import attach_merchants, clean_purchases
+from cardloom.plans.preparation.purchases import clean_purchases, enrich_clean_purchases
 from cardloom.sources.outputs import Output, log
 from cardloom.sources.tables import read_table_at, table_locations
 from cardloom.sources.versioned import Versions
@@ -65,8 +65,8 @@ class Preparation:
             ("new_clean", clean_purchases, ["new_merchant_transactions_raw"]),
         )
         self._together(
-            ("historical_enriched", attach_merchants, ["historical_clean", "merchants"]),
-            ("new_enriched", attach_merchants, ["new_clean", "merchants"]),
+            ("historical_enriched", enrich_clean_purchases, ["historical_clean", "merchants"]),
+            ("new_enriched", enrich_clean_purchases, ["new_clean", "merchants"]),
         )
         return self
 
@@ -113,7 +113,7 @@ class Preparation:
     def write(self, name: str, rows: DataFrame, location: str) -> None:
         """Store the rows of a stage. They count as finished only after this returns."""
         log.info("stage %s: writing %s", name, location)
-        rows.write.parquet(location)
+        rows.write.parquet(location, compression="zstd")
 
     def report(self) -> DataFrame:
         """Per ``stage`` of a finished run: the ``action`` that it took and the stored ``row_count``."""
