@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from cardloom.catalog import job
 from cardloom.functions.calendar import month_start
-from cardloom.operators.reshape import count_values, without_nan
-from cardloom.operators.rollup import Recipe, attach_summaries, value_features
-from cardloom.operators.tallies import merge_tallies, tallied_features, tally
-from cardloom.operators.tasks import run_together
+from cardloom.operators.rollup import Recipe, aggregate_features, attach_summaries
 from cardloom.plans.features.recipes import RAW_PURCHASES
+from cardloom.plans.features.totals import CardTotals
 from cardloom.sources.filesystem import Folder
 from cardloom.sources.outputs import Output
 from cardloom.sources.scratch import store
@@ -22,21 +20,17 @@ from cardloom.sources.versioned import KeyedTable, Versions
 
 
 class FeatureStore:
-    """The feature table ``card_features``, and beside it the ``tallies`` and ``value_counts`` that it follows from.
+    """The feature table ``card_features``, and beside it the ``totals`` that it follows from.
 
-    Those two cover every card that has bought anything, so a card that is listed late finds its past there.
+    Those cover every card that has bought anything, so a card that is listed late finds its past there.
     """
 
     def __init__(self, folder: Folder, cards: DataFrame, purchases: DataFrame, recipe: Recipe = RAW_PURCHASES):
         """``purchases`` only lends its schema."""
-        self.cards, self.recipe, self._kinds = cards, recipe, dict(purchases.dtypes)
-
-        def table(name: str, rows: DataFrame, key: str = "card_id") -> KeyedTable:
-            return KeyedTable(folder.spark, folder.path(name), rows.schema, key)
-
-        self.tallies = table("tallies", tally(purchases, "card_id", recipe))
-        self.value_counts = table("value_counts", self._count_values(purchases), "counter")
-        self.features = table("card_features", self._features_of(cards, None))
+        self.cards, self.recipe = cards, recipe
+        self.totals = CardTotals(folder, purchases, recipe)
+        schema = self._describe(cards, aggregate_features(purchases, "card_id", recipe.features), None).schema
+        self.features = KeyedTable(folder.spark, folder.path("card_features"), schema, "card_id")
 
     def merge(self, delivery: DataFrame, label: str) -> None:
         """Add the purchases, and replace the rows of their cards; those get ``label`` as their ``delivery``.
@@ -47,10 +41,7 @@ class FeatureStore:
         if self.features.has(label):
             return
         content = "{}_{}".format(*delivery.selectExpr("count(*)", "bit_xor(xxhash64(txn_id))").first())
-        run_together(
-            delivery.sparkSession,
-            [lambda: self._add_tallies(delivery, content), lambda: self._add_value_counts(delivery, content)],
-        )
+        self.totals.add(delivery, content)
         touched = store(self.cards.join(delivery.select("card_id").distinct(), "card_id"))
         self.features.upsert(self._features_of(touched, label), label)
 
@@ -60,26 +51,10 @@ class FeatureStore:
         if not missing.isEmpty():
             self.features.upsert(self._features_of(missing, None), f"cards_{self.features.versions.next_number()}")
 
-    def _add_tallies(self, delivery: DataFrame, label: str) -> None:
-        new = store(tally(delivery, "card_id", self.recipe))
-        old = self.tallies.read(restrict=lambda rows: rows.join(new, "card_id", "left_semi"))
-        self.tallies.upsert(merge_tallies(old, new, "card_id", self.recipe), label)
-
-    def _add_value_counts(self, delivery: DataFrame, label: str) -> None:
-        new = store(self._count_values(delivery))
-        old = self.value_counts.read(restrict=lambda rows: rows.join(new, "counter", "left_semi"))
-        self.value_counts.upsert(old.unionByName(new).groupBy("counter").agg(F.sum("rows").alias("rows")), label)
-
-    def _count_values(self, purchases: DataFrame) -> DataFrame:
-        counts = count_values(without_nan(purchases), self.recipe.value_columns, by=["card_id"])
-        return counts.selectExpr("struct(card_id, column_name, value) AS counter", "rows")
-
     def _features_of(self, cards: DataFrame, label: str | None) -> DataFrame:
-        ids, owned = cards.select("card_id"), F.expr("counter.card_id = card_id")
-        tallies = self.tallies.read(restrict=lambda rows: rows.join(ids, "card_id", "left_semi"))
-        counts = self.value_counts.read(restrict=lambda rows: rows.join(ids, owned, "left_semi"))
-        from_values = value_features(counts.select("counter.*", "rows"), "card_id", self.recipe, self._kinds)
-        summary = tallied_features(tallies, "card_id", self.recipe).join(from_values, "card_id", "left")
+        return self._describe(cards, self.totals.summary(cards), label)
+
+    def _describe(self, cards: DataFrame, summary: DataFrame, label: str | None) -> DataFrame:
         features = attach_summaries(cards, "card_id", [(summary, self.recipe)])
         return features.withColumn("delivery", F.lit(label).cast("string"))
 
