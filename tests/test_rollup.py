@@ -9,7 +9,7 @@ from cardloom.operators.reshape import small_frame
 from cardloom.operators.rollup import Recipe, add_features, attach_summaries, summarise
 from cardloom.operators.skew import HeavyKeys
 from cardloom.plans.features.cards import card_category_shares
-from tests.comparison import assert_same_rows, expected_rows, rows_by
+from tests.comparison import assert_same_rows, expected_rows, plan_of, rows_by
 
 RECIPE = Recipe(
     statistics={"amount": ["sum", "mean", "max", "std", "count"], "shop": ["nunique"]},
@@ -71,3 +71,13 @@ def test_bad_recipes_are_refused():
 def test_shares_of_too_many_values_to_list(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(shares, "MAX_LISTED_VALUES", 3)
     assert_same_rows(card_category_shares(spark, awkward_dir), expected_rows("card_category_shares", awkward_dir))
+
+
+def test_light_keys_need_no_running_deviation_and_equal_numbers_have_none(spark):
+    amounts = {"equal": [0.1] * 7, "far": [1e9, 1e9 + 1, 1e9 + 2, None], "one": [3.0], "none": [None, math.nan]}
+    events = small_frame(spark, [(card, x) for card in amounts for x in amounts[card]], "card string, amount double")
+    recipe = Recipe({"amount": ["sum", "mean", "min", "max", "std", "nunique"]})
+    light, heavy = (summarise(events, "card", recipe, HeavyKeys(("card",), overflowed=each)) for each in (False, True))
+    assert "stddev" not in plan_of(light)
+    assert_same_rows(light, heavy)
+    assert dict(light.select("card", "amount_std").collect()) == {"equal": 0, "far": 1, "one": None, "none": None}
