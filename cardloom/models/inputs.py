@@ -12,10 +12,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.numbers import filled_array, finite, number_array
 from cardloom.functions.text import quoted
 from cardloom.operators.encoding import Vocabulary
-from cardloom.operators.imputation import MedianFill, scaled_array
+from cardloom.operators.imputation import MedianFill
 from cardloom.operators.quantiles import Summary
 from cardloom.operators.reshape import replace_columns
 from cardloom.operators.tasks import Result, run_together
@@ -44,9 +43,9 @@ class InputEncoder:
 
     def prepare(self, frame: DataFrame) -> DataFrame:
         """Encode, fill, flag and scale the inputs. All come out finite; other columns pass unchanged."""
-        numbers = {name: f"_scaled[{place}]" for place, name in enumerate(self.fill.medians)}
-        flags = {f"{name}_na": f"_flags[{place}]" for place, name in enumerate(self.fill.flagged)}
-        return replace_columns(self._as_arrays(frame), numbers | flags).drop("_scaled", "_flags")
+        numbers = {name: f"_numbers[{place}]" for place, name in enumerate(self.fill.medians)}
+        flags = {f"{name}_na": f"_numbers[{place}] = 1" for place, name in enumerate(self.fill.flagged, len(numbers))}
+        return replace_columns(self._as_arrays(frame), numbers | flags).drop("_numbers")
 
     def pack(self, frame: DataFrame) -> DataFrame:
         """Replace the input columns by one prepared array, ``inputs``: codes, then numbers, then gap flags.
@@ -54,18 +53,14 @@ class InputEncoder:
         Single precision halves what a fit reads and hides last-digit differences between runs of a sum.
         """
         codes = f"array({', '.join(map(quoted, self.vocabulary.sizes))})"
-        parts = ", ".join(f"CAST({part} AS ARRAY<FLOAT>)" for part in (codes, "_scaled", "_flags"))
+        parts = ", ".join(f"CAST({part} AS ARRAY<FLOAT>)" for part in (codes, "_numbers"))
         packed = self._as_arrays(frame).selectExpr("*", f"concat({parts}) AS inputs")
-        return packed.drop("_scaled", "_flags", *self.vocabulary.sizes)
+        return packed.drop("_numbers", *self.vocabulary.sizes)
 
     def _as_arrays(self, frame: DataFrame) -> DataFrame:
-        """Codes in place, and the numbers as ``_scaled`` and ``_flags``: one loop for hundreds of columns."""
+        """Codes in place, and the scaled numbers and gap flags as one array, ``_numbers``."""
         coded = self.vocabulary.encode(frame, self.key)
-        return coded.selectExpr(
-            *[quoted(name) for name in coded.columns if name not in self.fill.medians],
-            f"{scaled_array(filled_array(self.fill.medians), self.fill.filled.values())} AS _scaled",
-            f"transform({number_array(self.fill.flagged)}, x -> {finite('x')} IS NULL) AS _flags",
-        )
+        return coded.withColumn("_numbers", self.fill.scaled_with_flags()).drop(*self.fill.medians)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the encoder to a new folder."""

@@ -8,7 +8,9 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import finite
@@ -88,6 +90,23 @@ class MedianFill:
         """Fill the gaps, flagging them in the columns that had gaps when the medians were learned."""
         return fill_gaps(frame, self.medians, self.flagged)
 
+    def scaled_with_flags(self) -> Column:
+        """One array of doubles: every column filled, centred and scaled, then 1 or 0 for each flagged one's gap."""
+        fills = np.array(list(self.medians.values()))
+        centres = np.array([summary.mean or 0.0 for summary in self.filled.values()])
+        spreads = np.array([(summary.std or 0.0) + DEVIATION_FLOOR for summary in self.filled.values()])
+        flagged = [list(self.medians).index(name) for name in self.flagged]
+
+        def prepare(*columns: pa.Array) -> pa.Array:
+            numbers = np.array([column.to_numpy(zero_copy_only=False) for column in columns]).T
+            gaps = ~np.isfinite(numbers)
+            with np.errstate(all="ignore"):
+                scaled = (np.where(gaps, fills, numbers) - centres) / spreads
+            cells = np.hstack([np.fmin(np.maximum(scaled, -_SCALED_LIMIT), _SCALED_LIMIT), gaps[:, flagged]])
+            return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
+
+        return F.arrow_udf(prepare, "array<double>")(*(F.expr(f"double({quoted(name)})") for name in self.medians))
+
 
 def _with_copies(summary: Summary, value: float, copies: int) -> Summary:
     """The summary after adding copies of a value from within its range, which saves another scan."""
