@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import finite
 from cardloom.functions.text import literal, literals, quoted
-from cardloom.operators.quantiles import Summary, exact_quantiles, summarise_features
+from cardloom.operators.quantiles import Summary, exact_medians, summarise_features
 from cardloom.operators.reshape import melt_numbers, replace_columns
 
 # Added to a deviation before dividing by it, so that a constant column scales to 0.
@@ -80,8 +80,7 @@ class MedianFill:
         """Learn from ``frame``, which is scanned a few times. A column without values gets the median 0."""
         rows = frame.count()
         summaries = summarise_columns(frame, columns)
-        found = exact_quantiles(melt_numbers(frame, columns), summaries, [0.5])
-        medians = {name: found[name][0] if name in found else 0.0 for name in columns}
+        medians = dict.fromkeys(columns, 0.0) | exact_medians(frame, summaries)
         gaps = {name: rows - summary.count for name, summary in summaries.items()}
         filled = {name: _with_copies(summaries[name], medians[name], gaps[name]) for name in columns}
         return cls(medians, [name for name in columns if gaps[name]], filled)

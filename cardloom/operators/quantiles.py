@@ -12,16 +12,24 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardloom.operators.reshape import small_frame
+from cardloom.functions.text import quoted
+from cardloom.operators.reshape import melt_numbers, small_frame
+from cardloom.operators.tasks import Batches, map_batches
+from cardloom.sources.scratch import store
 
 MAX_SORTED_VALUES = 50_000
 
 _SKETCH_STEPS = 1_000
 # The sketches are off by at most half a step.
 _SAFETY_STEPS = 2
+# A median is first looked for between these quantiles of a sample of about so many rows.
+_LIKELY_RANGE = [0.48, 0.52]
+_SAMPLE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -73,16 +81,68 @@ def exact_quantiles(
         for feature in places
         for place in places[feature]
     }
+    neighbours = _neighbours(values, sizes)
+    return {
+        feature: [_interpolate(place, *neighbours[feature, math.floor(place)]) for place in places[feature]]
+        for feature in places
+    }
+
+
+def exact_medians(frame: DataFrame, summaries: Mapping[str, Summary]) -> dict[str, float]:
+    """The median of each summarised column of a wide, stored frame that has finite values.
+
+    In a large frame a sample suggests where to look, so that few of its cells have to become rows. Counts over
+    all rows check each suggestion, and a column whose median lies elsewhere is searched whole.
+    """
+    most, medians = max((summary.count for summary in summaries.values()), default=0), {}
+    if most > MAX_SORTED_VALUES:
+        sample = melt_numbers(frame.sample(min(1.0, _SAMPLE_ROWS / most), seed=0), list(summaries)).dropna()
+        likely = sample.groupBy("feature").agg(F.percentile_approx("value", _LIKELY_RANGE, _SKETCH_STEPS)).collect()
+        medians = _medians_within(frame, summaries, dict(likely)) if likely else {}
+    if missed := {name: summary for name, summary in summaries.items() if summary.count and name not in medians}:
+        found = exact_quantiles(melt_numbers(frame, list(missed)), missed, [0.5])
+        medians |= {name: median for name, (median,) in found.items()}
+    return medians
+
+
+def _medians_within(
+    frame: DataFrame, summaries: Mapping[str, Summary], ranges: Mapping[str, Sequence[float]]
+) -> dict[str, float]:
+    """The medians that lie in their column's range. Values at or beyond its ends are only counted."""
+
+    def sift(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = []
+            for (name, (low, high)), column in zip(ranges.items(), batch.columns):
+                values = column.to_numpy(zero_copy_only=False)
+                values = values[np.isfinite(values)]
+                counts = {"below": values < low, "passed": values <= low, "reached": values <= high}
+                inside = values[(low < values) & (values < high)]
+                rows.append({"feature": name, "inside": inside} | {kind: int(counts[kind].sum()) for kind in counts})
+            yield pa.RecordBatch.from_pylist(rows)
+
+    numbers = frame.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, ranges)))
+    schema = "feature string, inside array<double>, below bigint, passed bigint, reached bigint"
+    sifted = store(map_batches(numbers, sift, schema))
+    totals = sifted.groupBy("feature").agg(F.sum(F.size("inside")), F.sum("below"), F.sum("passed"), F.sum("reached"))
+    places, sizes = {name: 0.5 * (summaries[name].count - 1) for name in ranges}, {}
+    for name, size, below, passed, reached in totals.collect():
+        if below <= places[name] <= reached - 1:
+            sizes[_Bracket(name, math.floor(places[name]) - passed, *ranges[name])] = size
+    neighbours = _neighbours(sifted.selectExpr("feature", "explode_outer(inside) AS value"), sizes)
+    return {name: _interpolate(places[name], *pair) for (name, _), pair in neighbours.items()}
+
+
+def _neighbours(values: DataFrame, sizes: Mapping[_Bracket, int]) -> dict[tuple[str, int], tuple[float, float]]:
+    """``_pick`` for brackets with at most these numbers of values inside, however many that is."""
     while wide := [bracket for bracket, size in sizes.items() if size > MAX_SORTED_VALUES]:
         sizes = {bracket: size for bracket, size in sizes.items() if size <= MAX_SORTED_VALUES}
         sizes.update(_narrow(values, wide))
-    neighbours = _pick(values, list(sizes))
+    return _pick(values, list(sizes))
 
-    def interpolate(feature: str, place: float) -> float:
-        below, above = neighbours[feature, math.floor(place)]
-        return below + (above - below) * (place % 1) if place % 1 else below
 
-    return {feature: [interpolate(feature, place) for place in places[feature]] for feature in places}
+def _interpolate(place: float, below: float, above: float) -> float:
+    return below + (above - below) * (place % 1) if place % 1 else below
 
 
 def _scan(values: DataFrame, brackets: Sequence[_Bracket], *aggregates: str) -> DataFrame:
