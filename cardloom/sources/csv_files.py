@@ -34,7 +34,7 @@ def write_csv(frame: DataFrame, location: str, compression: str = "none") -> Non
     frame.selectExpr(*cells).write.options(**_DIALECT).csv(str(location), compression=compression)
 
 
-def replace_csv(frame: DataFrame, folder: Folder, name: str) -> None:
+def replace_csv(frame: DataFrame, folder: Folder, name: str, compression: str = "none") -> None:
     """Export to ``NAME`` in a folder, in place of an earlier export and only once the new one is complete.
 
     The earlier export is kept under ``_superseded``, which readers skip. Anything else of that name is refused.
@@ -42,7 +42,7 @@ def replace_csv(frame: DataFrame, folder: Folder, name: str) -> None:
     if folder.matching(name) and not folder.matching(f"{name}/{_EXPORT_MARKER}"):
         raise FileExistsError(f"{folder.path(name)} exists and is not an earlier export")
     edition = f"{name}-{uuid.uuid4().hex}"
-    write_csv(frame, folder.path(f"_{edition}"))
+    write_csv(frame, folder.path(f"_{edition}"), compression)
     folder.touch(f"_{edition}/{_EXPORT_MARKER}")
     if folder.matching(name):
         folder.rename(name, f"_superseded/{edition}")
