@@ -69,3 +69,9 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
     }
     for columns, result in results.items():
         assert f"ReadSchema: struct<{columns}>" in plan_of(result)
+
+
+def test_enriched_purchases_get_their_merchants_after_the_shuffle_by_card(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(plan_enrichment(spark, awkward_dir)["historical"].rows())
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(card_id")
