@@ -79,5 +79,6 @@ def test_light_keys_need_no_running_deviation_and_equal_numbers_have_none(spark)
     recipe = Recipe({"amount": ["sum", "mean", "min", "max", "std", "nunique"]})
     light, heavy = (summarise(events, "card", recipe, HeavyKeys(("card",), overflowed=each)) for each in (False, True))
     assert "stddev" not in plan_of(light)
-    assert_same_rows(light, heavy)
+    cards = events.select("card").distinct()
+    assert_same_rows(*(attach_summaries(cards, "card", [(summary, recipe)]) for summary in (light, heavy)))
     assert dict(light.select("card", "amount_std").collect()) == {"equal": 0, "far": 1, "one": None, "none": None}
