@@ -80,7 +80,7 @@ class InputEncoder:
 
 @dataclass(frozen=True)
 class Examples:
-    """Checkpointed training rows (``label``, ``weight``, ``inputs``) and the summary of their labels.
+    """Stored training rows (``label``, ``weight``, ``inputs``) and the summary of their labels.
 
     The first inputs are category codes, one for each of ``category_sizes``. ``ticket`` is a row's random number.
     """
@@ -88,17 +88,25 @@ class Examples:
     rows: DataFrame
     labels: Summary
     category_sizes: tuple[int, ...] = ()
+    dealt: bool = True
     _forms: dict = field(default_factory=dict, init=False, repr=False, compare=False)
     _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(
-        cls, frame: DataFrame, key: Sequence[str], label: str, weight: str = "1", category_sizes: Sequence[int] = ()
+        cls,
+        frame: DataFrame,
+        key: Sequence[str],
+        label: str,
+        weight: str = "1",
+        category_sizes: Sequence[int] = (),
+        deal: bool = True,
     ) -> Examples:
         """Deal the rows of a frame with ``inputs`` into even partitions, in random order.
 
         Both depend only on the unique ``key`` and the number of rows, so a fit is repeatable however the
-        input was stored and whatever the size of the cluster.
+        input was stored and whatever the size of the cluster. Without ``deal``, ``rows`` stay where they are
+        stored, and only ``vectors`` and ``segments`` are dealt, which saves their users a copy.
         """
         rows = frame.select(
             F.xxhash64(*key).alias("ticket"),
@@ -107,8 +115,8 @@ class Examples:
             "inputs",
         )
         count, mean, low, high = rows.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label")).first()
-        dealt = rows.repartition(_partitions_for(count), "ticket").sortWithinPartitions("ticket")
-        return cls(freeze(dealt), Summary(count, mean, None, low, high), tuple(category_sizes))
+        rows = freeze(_dealt(rows, count)) if deal else rows
+        return cls(rows, Summary(count, mean, None, low, high), tuple(category_sizes), deal)
 
     @property
     def vary(self) -> bool:
@@ -117,8 +125,9 @@ class Examples:
 
     @property
     def vectors(self) -> DataFrame:
-        """``label`` and ``features`` in the same partitions and order. MLlib reads them several times per fit."""
-        return self._shared("vectors", lambda: freeze(with_vector(self.rows).select("label", "features")))
+        """``label`` and ``features`` of the dealt rows. MLlib reads them several times per fit."""
+        rows = self.rows if self.dealt else _dealt(self.rows, self.labels.count)
+        return self._shared("vectors", lambda: freeze(with_vector(rows).select("label", "features")))
 
     def _shared(self, form: Hashable, build: Callable[[], Result]) -> Result:
         """Another form of the rows, built once for all fits, even those that run side by side."""
@@ -139,7 +148,7 @@ class Examples:
         rows = self.rows.withColumn("segment", F.pmod(F.xxhash64("ticket"), F.lit(count)))
         if count > 1:
             location = scratch_path(rows.sparkSession)
-            rows.hint("rebalance", "segment").write.partitionBy("segment").parquet(location)
+            rows.write.partitionBy("segment").parquet(location, compression="zstd")
             rows = rows.sparkSession.read.schema(rows.schema).parquet(location)
         task = F.pmod("ticket", F.lit(tasks)).cast("int")
         segments = (rows.where(F.col("segment") == number) for number in range(count))
@@ -147,6 +156,10 @@ class Examples:
         return run_together(rows.sparkSession, [partial(freeze, segment) for segment in dealt])
 
 
+def _dealt(rows: DataFrame, count: int) -> DataFrame:
+    return rows.repartition(_partitions_for(count), "ticket").sortWithinPartitions("ticket")
+
+
 def _partitions_for(rows: int) -> int:
     """At least four; small ones until there are enough to keep a few dozen cores busy; never very large ones."""
     return max(4, min(rows // 10_000, 64), math.ceil(rows / 200_000))

@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cardloom.functions.aggregates import distinct_among, share_of, top_among
 from cardloom.functions.numbers import nan_as_null
 from cardloom.functions.text import literal, quoted
-from cardloom.operators.reshape import count_values, without_nan
+from cardloom.operators.grouped import GroupedNumbers, GroupedValues
+from cardloom.operators.parcels import Parcels, bucket_count, key_codes, look_up, looked_up_schema
+from cardloom.operators.reshape import count_values, keep_columns, without_nan
 from cardloom.operators.sampling import repeat_rows
 from cardloom.operators.skew import HeavyKeys, find_heavy_keys
 
@@ -28,6 +34,9 @@ STATISTICS = {
 }
 _ZERO_WHEN_EMPTY = ("sum", "count", "nunique")
 _OVER_KNOWN_VALUES = {"nunique": distinct_among, "top": top_among}
+_OF_NUMBERS = ("sum", "mean", "min", "max", "std")
+_NUMBER_KINDS = ("int", "bigint", "double")
+_VALUE_KINDS = {"boolean": bool, "int": int, "bigint": int, "string": str}
 _FROM_LIST = {
     "mean": "{mean}",
     "min": "array_min({0})",
@@ -44,7 +53,7 @@ _FROM_LIST = {
 class Feature:
     """One output column: its name, what it summarises and the aggregate that computes it.
 
-    ``keeps_values`` says that the aggregate's state grows with a key's distinct values.
+    ``keeps_values`` says that the aggregate's state grows with a key's distinct values. A share has its ``value``.
     """
 
     name: str
@@ -52,6 +61,7 @@ class Feature:
     statistic: str
     aggregate: str
     keeps_values: bool = False
+    value: bool | int | str | None = field(default=None, repr=False)
 
 
 @dataclass(frozen=True)
@@ -99,7 +109,7 @@ class Recipe:
 
         def share(column: str, value: bool | int | str) -> Feature:
             name = f"{self.prefix}{column}_{self.labels.get(value, value)}_ratio"
-            return Feature(name, column, "ratio", share_of(quoted(column), value))
+            return Feature(name, column, "ratio", share_of(quoted(column), value), value=value)
 
         return [
             *(plain(column, name) for column, names in self.statistics.items() for name in names),
@@ -122,6 +132,23 @@ class Recipe:
         """The input columns of ``value_features``."""
         return list(dict.fromkeys(feature.column for feature in self.value_features))
 
+    @property
+    def columns(self) -> list[str]:
+        """The input columns of all features."""
+        return list(dict.fromkeys(feature.column for feature in self.features))
+
+    def suits_buckets(self, schema: StructType) -> bool:
+        """Whether ``summarise_bucket`` knows every feature. Custom statistics and implicit casts take SQL."""
+        kinds = {each.name: each.dataType.simpleString() for each in schema}
+
+        def known(feature: Feature) -> bool:
+            kind = kinds.get(feature.column)
+            if feature.statistic == "ratio":
+                return type(feature.value) is _VALUE_KINDS.get(kind)
+            return kind in (_NUMBER_KINDS if feature.statistic in _OF_NUMBERS else _VALUE_KINDS)
+
+        return not self.custom and all(map(known, self.features))
+
 
 def add_features(entities: DataFrame, events: DataFrame, key: str, recipe: Recipe) -> DataFrame:
     """Give every entity the features of its events. Events of other keys are ignored."""
@@ -135,17 +162,23 @@ def summarise(
     heavy: HeavyKeys | None = None,
     wanted: DataFrame | None = None,
     times: str | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """One row per key that has events, or at least per such key in ``wanted``, for ``attach_summaries``.
 
     Heavy keys are combined before any shuffle. Light keys are shuffled as rows: their few events rarely
     share an input file, and a partial state with sets of values is several times the size of a row.
     ``times`` names a column with the number of equal events that a row stands for; ``heavy`` must allow for it.
+    With ``packed``, light keys of a stored table travel as ``Parcels``, which pays if all features are used.
     """
     if not recipe.value_features:
         return summarise_heavy_keys(events, key, recipe, times)
 
     def light(rows: DataFrame) -> DataFrame:
+        if packed and not times and recipe.suits_buckets(rows.schema):
+            rows = keep_columns(rows, dict.fromkeys([key, *recipe.columns]))
+            parcels = Parcels.by_key(rows, [key], bucket_count(events, len(rows.columns)))
+            return parcels.apply(partial(summarise_bucket, key, recipe), summary_schema(key, recipe, rows.schema))
         if wanted is not None:
             rows = rows.join(wanted, key, "left_semi")
         rows = rows.repartition(key)
@@ -167,7 +200,7 @@ def summarise_light_keys(events: DataFrame, key: str, recipe: Recipe) -> DataFra
 
     def from_list(feature: Feature) -> Feature:
         template = feature.statistic not in recipe.custom and _FROM_LIST.get(feature.statistic)
-        if not template or kinds.get(feature.column) not in ("int", "bigint", "double"):
+        if not template or kinds.get(feature.column) not in _NUMBER_KINDS:
             return feature
         column = quoted(feature.column)
         mean = f"try_divide(sum(double({column})), size(collect_list({column})))"
@@ -176,6 +209,36 @@ def summarise_light_keys(events: DataFrame, key: str, recipe: Recipe) -> DataFra
     return aggregate_features(events, key, [from_list(feature) for feature in recipe.features])
 
 
+def summarise_bucket(key: str, recipe: Recipe, events: pa.Table) -> pa.Table:
+    """``summarise_light_keys`` for the events of one bucket, a column at a time."""
+    codes = key_codes(events, [key])
+    order = np.argsort(codes, kind="stable")
+    groups, features = codes[order], recipe.features
+    keys = events[key].take(order[np.flatnonzero(np.diff(groups, prepend=-1))])
+    results = {key: keys} | dict.fromkeys(feature.name for feature in features)
+    for name in recipe.columns:
+        column, grouped = events[name].combine_chunks().take(order), {}
+        for feature in (feature for feature in features if feature.column == name):
+            form = GroupedNumbers if feature.statistic in _OF_NUMBERS else GroupedValues
+            if form not in grouped:
+                grouped[form] = form(column, groups, len(keys))
+            statistic = getattr(grouped[form], feature.statistic)
+            results[feature.name] = statistic(feature.value) if feature.statistic == "ratio" else statistic()
+    return pa.table(results)
+
+
+def summary_schema(key: str, recipe: Recipe, events: StructType) -> StructType:
+    """The columns that ``summarise_bucket`` gives."""
+
+    def column(feature: Feature) -> StructField:
+        own = events[feature.column].dataType
+        if feature.statistic in ("min", "max", "top") or (feature.statistic == "sum" and own == DoubleType()):
+            return StructField(feature.name, own)
+        return StructField(feature.name, LongType() if feature.statistic in _ZERO_WHEN_EMPTY else DoubleType())
+
+    return StructType([events[key], *map(column, recipe.features)])
+
+
 def aggregate_features(events: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
     """The features in one aggregation, which holds each key's distinct values if it is asked for any."""
     aggregates = [F.expr(f"{feature.aggregate} AS {quoted(feature.name)}") for feature in features]
@@ -213,13 +276,21 @@ def value_features(counts: DataFrame, key: str, recipe: Recipe, kinds: Mapping[s
 
 
 def attach_summaries(
-    entities: DataFrame, key: str, summaries: Sequence[tuple[DataFrame, Recipe]]
+    entities: DataFrame, key: str, summaries: Sequence[tuple[DataFrame, Recipe]], buckets: int | None = None
 ) -> DataFrame:
-    """Join summaries to the entities and apply ``finished_features``. Every entity keeps its row."""
-    joined = entities
-    for summary, _ in summaries:
+    """Join summaries to the entities and apply ``finished_features``. Every entity keeps its row.
+
+    Given a number of ``buckets`` that is enough for the largest side, all sides travel as ``Parcels``, and only
+    once however often the result is read.
+    """
+    joined, sides = entities, [entities, *(summary for summary, _ in summaries)]
+    if buckets:
+        own, *others = (Parcels.by_key(side, [key], buckets) for side in sides)
+        joined = replace(own, reused=True).apply(partial(look_up, key), looked_up_schema(key, *sides), *others)
+    else:
         # A stored summary compresses well enough to pass for small, but it is the wide side and must not be broadcast.
-        joined = joined.join(summary.hint("merge"), key, "left")
+        for summary in sides[1:]:
+            joined = joined.join(summary.hint("merge"), key, "left")
     features = [text for summary, recipe in summaries for text in finished_features(summary, recipe)]
     return joined.selectExpr(*map(quoted, entities.columns), *features)
 

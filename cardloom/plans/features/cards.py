@@ -14,8 +14,10 @@ from cardloom.operators.rollup import (
     add_features,
     attach_summaries,
     summarise,
+    summarise_bucket,
     summarise_heavy_keys,
     summarise_light_keys,
+    summary_schema,
 )
 from cardloom.operators.shares import value_shares
 from cardloom.plans.features.recipes import ACTIVATION_PARTS, RAW_PURCHASES, WIDE_RECIPES
@@ -24,11 +26,16 @@ from cardloom.sources.tables import read_table
 
 
 def summarise_raw_sources(
-    spark: SparkSession, data_dir: str, cards: DataFrame | None = None, recipes: Mapping[str, Recipe] = WIDE_RECIPES
+    spark: SparkSession,
+    data_dir: str,
+    cards: DataFrame | None = None,
+    recipes: Mapping[str, Recipe] = WIDE_RECIPES,
+    packed: bool = True,
 ) -> dict[str, DataFrame]:
     """Per purchase source, the wide summary of every card, or at least of ``cards``, from the raw tables.
 
-    One shuffle by card serves both gaps, the choice of cards and all aggregates.
+    One shuffle by card serves both gaps and all aggregates. ``packed`` purchases travel as ``Parcels``, which is far
+    cheaper if all features are used. Otherwise the plan is plain SQL, from which Spark can drop unused features.
     """
     enrichments = plan_enrichment(spark, data_dir)
 
@@ -37,7 +44,11 @@ def summarise_raw_sources(
             wanted = rows if cards is None else rows.join(cards.select("card_id"), "card_id")
             return summarise_light_keys(wanted, "card_id", recipe)
 
-        return enrichments[source].rows(light, partial(summarise_heavy_keys, key="card_id", recipe=recipe))
+        enrichment, heavy = enrichments[source], partial(summarise_heavy_keys, key="card_id", recipe=recipe)
+        if packed and recipe.suits_buckets(enriched := enrichment.schema):
+            schema = summary_schema("card_id", recipe, enriched)
+            return enrichment.by_bucket(partial(summarise_bucket, "card_id", recipe), schema, heavy, recipe.columns)
+        return enrichment.rows(light, heavy)
 
     return {source: summary(source, recipe) for source, recipe in recipes.items()}
 
@@ -48,24 +59,30 @@ def summarise_enriched(purchases: DataFrame, source: str) -> DataFrame:
 
 
 def describe_cards(
-    cards: DataFrame, historical: DataFrame, new: DataFrame, recipes: Mapping[str, Recipe] = WIDE_RECIPES
+    cards: DataFrame,
+    historical: DataFrame,
+    new: DataFrame,
+    recipes: Mapping[str, Recipe] = WIDE_RECIPES,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Split each card's activation month into calendar parts and attach the summaries of both sources."""
     activation = calendar_parts("first_active_month", "first_active_month", ACTIVATION_PARTS)
     dated = cards.selectExpr("*", *activation).drop("first_active_month")
-    return attach_summaries(dated, "card_id", [(historical, recipes["historical"]), (new, recipes["new"])])
+    return attach_summaries(dated, "card_id", [(historical, recipes["historical"]), (new, recipes["new"])], buckets)
 
 
 @job
-def card_features(spark: SparkSession, data_dir: str, recipes: Mapping[str, Recipe] = WIDE_RECIPES) -> DataFrame:
+def card_features(
+    spark: SparkSession, data_dir: str, recipes: Mapping[str, Recipe] = WIDE_RECIPES, packed: bool = False
+) -> DataFrame:
     """The wide feature table of the train cards, from which the loyalty models learn.
 
     It holds the calendar parts of the activation month and, for historical purchases and again for new
     ones (prefix ``merch_``), statistics, category shares and most frequent values of the enriched purchases.
-    Pass ``recipes``, one for 'historical' and one for 'new', for other features.
+    Pass ``recipes``, one for 'historical' and one for 'new', for other features, and ``packed`` to store them all.
     """
     cards = read_table(spark, data_dir, "train_cards")
-    return describe_cards(cards, **summarise_raw_sources(spark, data_dir, cards, recipes), recipes=recipes)
+    return describe_cards(cards, **summarise_raw_sources(spark, data_dir, cards, recipes, packed), recipes=recipes)
 
 
 def add_raw_features(cards: DataFrame, data_dir: str, recipe: Recipe = RAW_PURCHASES) -> DataFrame:

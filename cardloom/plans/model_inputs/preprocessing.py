@@ -23,7 +23,7 @@ from cardloom.operators.reshape import (
 )
 from cardloom.operators.rollup import Recipe, add_features
 from cardloom.operators.sampling import add_split
-from cardloom.operators.tasks import run_together
+from cardloom.operators.tasks import run_together, short_rows
 from cardloom.plans.features.cards import add_raw_features, describe_cards, raw_card_features, summarise_raw_sources
 from cardloom.plans.features.recipes import MERCHANT_MEASURES, RAW_CATEGORICAL, RAW_CONTINUOUS
 from cardloom.plans.features.stages import Preparation
@@ -31,7 +31,7 @@ from cardloom.plans.model_inputs.columns import CATEGORICAL_INPUTS, CONTINUOUS_I
 from cardloom.plans.model_inputs.labels import IN_TRAIN, SPLIT_SEED, train_validation_split
 from cardloom.plans.preparation.merchants import read_clean_merchants
 from cardloom.plans.preparation.purchases import attach_merchants
-from cardloom.sources.scratch import store
+from cardloom.sources.scratch import store, store_numbers
 from cardloom.sources.tables import read_all_cards, read_table, table_locations
 
 TEST = "test"
@@ -66,12 +66,13 @@ def store_model_cards(
 
 def store_model_inputs(cards: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
     """The same table for cards that already have a ``split``, from the given purchase summaries."""
-    return store(keep_columns(describe_cards(cards, **summaries), MODEL_COLUMNS))
+    return store_numbers(keep_columns(describe_cards(cards, **summaries), MODEL_COLUMNS))
 
 
 def fit_encoder(cards: DataFrame) -> InputEncoder:
     """Learn the fills, codes and scales of the model inputs from these cards."""
-    return InputEncoder.fit(cards, "card_id", CATEGORICAL_INPUTS, CONTINUOUS_INPUTS)
+    with short_rows(cards.sparkSession):
+        return InputEncoder.fit(cards, "card_id", CATEGORICAL_INPUTS, CONTINUOUS_INPUTS)
 
 
 @job

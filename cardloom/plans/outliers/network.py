@@ -22,7 +22,7 @@ from cardloom.plans.model_inputs.labels import (
 )
 from cardloom.plans.model_inputs.preprocessing import fit_encoder, store_model_cards
 from cardloom.sources.outputs import Output
-from cardloom.sources.scratch import store
+from cardloom.sources.scratch import store_numbers
 
 OUTLIER_NETWORK = NetworkSettings(rounds=3, width=200, depth=2, learning_rate=1e-2, weight_decay=0.8)
 
@@ -34,9 +34,10 @@ def prepare_upsampled(features: DataFrame) -> tuple[DataFrame, Examples]:
     upsampled rows teach.
     """
     encoder = fit_encoder(upsample_outliers(features.where(IN_TRAIN)))
-    cards = store(encoder.pack(features).withColumn("is_outlier", F.expr(IS_OUTLIER)))
+    cards = store_numbers(encoder.pack(features).withColumn("is_outlier", F.expr(IS_OUTLIER)))
     upsampled = upsample_outliers(cards.where(IN_TRAIN))
-    return cards, Examples.of(upsampled, ["card_id", "copy_no"], "is_outlier", category_sizes=encoder.category_sizes)
+    key = ["card_id", "copy_no"]
+    return cards, Examples.of(upsampled, key, "is_outlier", category_sizes=encoder.category_sizes, deal=False)
 
 
 def flag_outliers(features: DataFrame, output: Output, settings: NetworkSettings = OUTLIER_NETWORK) -> DataFrame:
