@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.catalog import job
+from cardloom.operators.parcels import bucket_count
 from cardloom.operators.reshape import stack_frames
 from cardloom.operators.rollup import Recipe, summarise
-from cardloom.operators.tasks import run_together
+from cardloom.operators.tasks import run_together, short_rows
 from cardloom.plans.features.cards import describe_cards
 from cardloom.plans.features.recipes import WIDE_RECIPES
 from cardloom.plans.preparation.merchants import consolidate_merchants
@@ -59,10 +61,11 @@ class Preparation:
 
     def enrich(self) -> Preparation:
         """Bring the clean merchants and the clean and enriched purchases up to date."""
+        clean = partial(clean_purchases, packed=True)
         self._together(
             ("merchants", consolidate_merchants, ["merchants_raw"]),
-            ("historical_clean", clean_purchases, ["historical_transactions_raw"]),
-            ("new_clean", clean_purchases, ["new_merchant_transactions_raw"]),
+            ("historical_clean", clean, ["historical_transactions_raw"]),
+            ("new_clean", clean, ["new_merchant_transactions_raw"]),
         )
         self._together(
             ("historical_enriched", enrich_clean_purchases, ["historical_clean", "merchants"]),
@@ -76,16 +79,23 @@ class Preparation:
         Each source's card summary is kept as well. Train and test features share it, and a delivery to one
         source leaves the other's alone.
         """
+        by_card = partial(summarise, key="card_id", packed=True)
         self._together(
             *(
-                (f"{source}_summary", partial(summarise, key="card_id", recipe=recipe), [f"{source}_enriched"], recipe)
+                (f"{source}_summary", partial(by_card, recipe=recipe), [f"{source}_enriched"], recipe)
                 for source, recipe in recipes.items()
             )
         )
-        describe = partial(describe_cards, recipes=recipes)
+        all_cards, lock = cache(partial(self._describe_all_cards, recipes)), Lock()
+
+        def describe(dataset: str, cards: DataFrame, *_: DataFrame) -> DataFrame:
+            with lock:
+                rows = all_cards().where(f"dataset = '{dataset}'").drop("dataset")
+            return rows if "target" in cards.columns else rows.drop("target")
+
         self._together(
-            ("train_features", describe, ["train_cards_raw", "historical_summary", "new_summary"]),
-            ("test_features", describe, ["test_cards_raw", "historical_summary", "new_summary"]),
+            ("train_features", partial(describe, "train"), ["train_cards_raw", "historical_summary", "new_summary"]),
+            ("test_features", partial(describe, "test"), ["test_cards_raw", "historical_summary", "new_summary"]),
         )
         return self
 
@@ -113,7 +123,7 @@ class Preparation:
     def write(self, name: str, rows: DataFrame, location: str) -> None:
         """Store the rows of a stage. They count as finished only after this returns."""
         log.info("stage %s: writing %s", name, location)
-        rows.write.parquet(location, compression="zstd")
+        rows.write.option("parquet.writer.version", "v2").parquet(location, compression="zstd")
 
     def report(self) -> DataFrame:
         """Per ``stage`` of a finished run: the ``action`` that it took and the stored ``row_count``."""
@@ -123,8 +133,16 @@ class Preparation:
         }
         return stack_frames(counts, "stage")
 
+    def _describe_all_cards(self, recipes: Mapping[str, Recipe]) -> DataFrame:
+        """Train and test features from one shuffle of the summaries."""
+        cards = stack_frames({name: self.tables[f"{name}_cards_raw"].rows for name in ("train", "test")}, "dataset")
+        sides = [cards, self.tables["historical_summary"].rows, self.tables["new_summary"].rows]
+        width = sum(len(side.columns) for side in sides)
+        return describe_cards(*sides, recipes=recipes, buckets=max(bucket_count(side, width) for side in sides))
+
     def _together(self, *stages: tuple) -> None:
-        run_together(self.spark, [partial(self.stage, *stage) for stage in stages])
+        with short_rows(self.spark):
+            run_together(self.spark, [partial(self.stage, *stage) for stage in stages])
 
 
 def _raw_tables(spark: SparkSession, inputs: Mapping[str, str]) -> dict[str, Stored]:
