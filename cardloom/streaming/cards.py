@@ -11,6 +11,7 @@ from cardloom.catalog import job
 from cardloom.models.regression import RegressionModel
 from cardloom.operators.reshape import small_frame
 from cardloom.operators.rollup import Recipe, aggregate_features, finished_features
+from cardloom.operators.tasks import short_rows
 from cardloom.plans.features.cards import describe_cards, summarise_raw_sources
 from cardloom.plans.features.recipes import RAW_PURCHASES, WIDE_RECIPES
 from cardloom.plans.features.totals import CardTotals
@@ -19,7 +20,7 @@ from cardloom.plans.loyalty.prediction import LOYALTY_TREES
 from cardloom.plans.model_inputs.labels import train_validation_split
 from cardloom.plans.model_inputs.preprocessing import store_model_inputs
 from cardloom.sources.outputs import Output
-from cardloom.sources.scratch import store
+from cardloom.sources.scratch import store, store_numbers
 from cardloom.sources.tables import read_table
 from cardloom.sources.versioned import AppendTable, KeyedTable, Versions
 from cardloom.streaming.arrivals import read_arrivals, run_stream, store_batch
@@ -62,7 +63,8 @@ def score_arriving_cards(
 
     def append_scores(batch: DataFrame, label: str) -> None:
         own = {source: rows.join(batch, "card_id", "left_semi") for source, rows in summaries.items()}
-        table.append(model.score(describe_cards(batch, **own)).select(*table.schema.names), label)
+        with short_rows(output.spark):
+            table.append(model.score(describe_cards(batch, **own)).select(*table.schema.names), label)
 
     run_stream(cards, output, append_scores)
     return table.read()
@@ -79,7 +81,8 @@ def stream_score_cards(spark: SparkSession, data_dir: str, output: str | None =
 
     def fit(location: str) -> None:
         saved = Output(spark, location)
-        by_source = saved.tables(summarise_raw_sources(spark, data_dir))
+        planned = summarise_raw_sources(spark, data_dir)
+        by_source = {source: store_numbers(rows, saved.path(source)) for source, rows in planned.items()}
         features = store_model_inputs(train_validation_split(spark, data_dir), by_source)
         Experiment.from_features(features).fit_and_save(LOYALTY_TREES, saved)
 
