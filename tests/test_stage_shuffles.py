@@ -2,12 +2,16 @@
 
 import re
 
+import pytest
+
 from cardloom.plans.features.stages import Preparation
 from cardloom.sources.tables import table_locations
-from tests.comparison import plan_of
+from tests.comparison import assert_same_rows, expected_rows, plan_of
 
 
-def test_stages_sort_no_rows_and_both_feature_tables_share_one_shuffle(spark, awkward_dir):
+@pytest.mark.parametrize("broadcast", ["10mb", "-1"])
+def test_stages_sort_no_rows_and_both_feature_tables_share_one_shuffle(spark, awkward_dir, configure, broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast)
     plans = {}
 
     class Watched(Preparation):
@@ -15,7 +19,9 @@ def test_stages_sort_no_rows_and_both_feature_tables_share_one_shuffle(spark, aw
             plans[name] = plan_of(rows)
             super().write(name, rows, location)
 
-    Watched(spark, table_locations(awkward_dir)).run()
+    features = Watched(spark, table_locations(awkward_dir)).run().features()
+    assert_same_rows(features, expected_rows("process_data", awkward_dir))
+    assert ("BroadcastHashJoin" in plans["new_enriched"]) == (broadcast != "-1")
     assert len(plans) == 9
     assert not [name for name, plan in plans.items() if re.search("Sort|Window|ObjectHashAggregate", plan)]
     assert "Exchange" not in plans["train_features"] + plans["test_features"]
