@@ -13,7 +13,7 @@ from cardloom.operators.reshape import melt_numbers, with_groups
 from cardloom.plans.features.cards import card_features
 from cardloom.plans.features.recipes import RAW_PURCHASES
 from cardloom.plans.model_inputs.columns import CONTINUOUS_INPUTS
-from cardloom.sources.scratch import store
+from cardloom.sources.scratch import store_numbers
 from cardloom.sources.tables import read_all_purchases, read_table
 
 # An amount is common from this share of all purchases on. The sketch errs by under 0.03% of them.
@@ -94,7 +94,8 @@ def approx_common_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of every continuous model input, each a real value within 0.05% of the true rank."""
     percents = (25, 50, 75)
-    values = melt_numbers(store(card_features(spark, data_dir).selectExpr(*CONTINUOUS_INPUTS)), CONTINUOUS_INPUTS)
+    features = store_numbers(card_features(spark, data_dir, packed=True).selectExpr(*CONTINUOUS_INPUTS))
+    values = melt_numbers(features, CONTINUOUS_INPUTS)
     quartiles = F.percentile_approx("value", [percent / 100 for percent in percents], 2_000)
     return (
         with_groups(values, "feature", CONTINUOUS_INPUTS)
