@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +12,8 @@ from cardloom.catalog import job
 from cardloom.models.regression import RegressionModel
 from cardloom.operators.reshape import small_frame
 from cardloom.operators.rollup import Recipe, aggregate_features, finished_features
-from cardloom.operators.tasks import short_rows
+from cardloom.operators.skew import likely_partners
+from cardloom.operators.tasks import run_together, short_rows
 from cardloom.plans.features.cards import describe_cards, summarise_raw_sources
 from cardloom.plans.features.recipes import RAW_PURCHASES, WIDE_RECIPES
 from cardloom.plans.features.totals import CardTotals
@@ -55,6 +57,11 @@ def stream_card_features(
     return table.read()
 
 
+def summaries_for(cards: DataFrame, summaries: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The summaries of these cards and of few others, so that attaching them does not shuffle those of all cards."""
+    return {source: likely_partners(rows, cards, "card_id") for source, rows in summaries.items()}
+
+
 def score_arriving_cards(
     cards: DataFrame, summaries: Mapping[str, DataFrame], model: RegressionModel, output: Output
 ) -> DataFrame:
@@ -62,7 +69,7 @@ def score_arriving_cards(
     table = AppendTable(output.spark, output.path("scores"), StructType.fromDDL("card_id string, prediction double"))
 
     def append_scores(batch: DataFrame, label: str) -> None:
-        own = {source: rows.join(batch, "card_id", "left_semi") for source, rows in summaries.items()}
+        own = summaries_for(batch, summaries)
         with short_rows(output.spark):
             table.append(model.score(describe_cards(batch, **own)).select(*table.schema.names), label)
 
@@ -82,8 +89,9 @@ def stream_score_cards(spark: SparkSession, data_dir: str, output: str | None =
     def fit(location: str) -> None:
         saved = Output(spark, location)
         planned = summarise_raw_sources(spark, data_dir)
-        by_source = {source: store_numbers(rows, saved.path(source)) for source, rows in planned.items()}
-        features = store_model_inputs(train_validation_split(spark, data_dir), by_source)
+        writes = [partial(store_numbers, rows, saved.path(source)) for source, rows in planned.items()]
+        cards, *stored = run_together(spark, [partial(train_validation_split, spark, data_dir), *writes])
+        features = store_model_inputs(cards, summaries_for(cards, dict(zip(planned, stored))))
         Experiment.from_features(features).fit_and_save(LOYALTY_TREES, saved)
 
     fits = Versions(spark, folder.path("fit"))
@@ -93,5 +101,6 @@ def stream_score_cards(spark: SparkSession, data_dir: str, output: str | None =
     summaries = {source: spark.read.parquet(f"{fits.latest()}/{source}") for source in WIDE_RECIPES}
 
     scores = score_arriving_cards(read_arrivals(spark, data_dir, "test_cards"), summaries, model, folder)
-    all_cards = describe_cards(read_table(spark, data_dir, "test_cards"), **summaries)
-    return scores.join(model.score(all_cards, "batch_prediction").select("card_id", "batch_prediction"), "card_id")
+    all_cards = read_table(spark, data_dir, "test_cards")
+    at_once = model.score(describe_cards(all_cards, **summaries_for(all_cards, summaries)), "batch_prediction")
+    return scores.join(store_numbers(at_once.select("card_id", "batch_prediction")), "card_id")
