@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.numbers import finite
 from cardloom.functions.text import literal, literals, quoted
-from cardloom.operators.quantiles import Summary, exact_medians, summarise_features
+from cardloom.operators.quantiles import Summary, exact_medians, summarise_wide
 from cardloom.operators.reshape import melt_numbers, replace_columns
 
 # Added to a deviation before dividing by it, so that a constant column scales to 0.
@@ -26,7 +26,7 @@ _SCALED_LIMIT = 1e30
 
 def summarise_columns(frame: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     """The summary of each column's finite values, in the order of ``columns``."""
-    summaries = summarise_features(melt_numbers(frame, columns))
+    summaries = summarise_wide(frame, columns)
     return {name: summaries.get(name, Summary()) for name in columns}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import quoted
 from cardloom.operators.reshape import melt_numbers, small_frame
-from cardloom.operators.tasks import Batches, map_batches
+from cardloom.operators.tasks import Batches, map_batches, short_rows
 from cardloom.sources.scratch import store
 
 MAX_SORTED_VALUES = 50_000
@@ -60,6 +60,35 @@ def summarise_features(values: DataFrame) -> dict[str, Summary]:
     return {feature: _settled(*figures) for feature, *figures in rows.collect()}
 
 
+def summarise_wide(frame: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
+    """The summary of each column that has finite values, from one scan in which no cell becomes a row.
+
+    Every batch gives a few moments per column, and Spark pools those.
+    """
+
+    def moments(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = []
+            for place, column in enumerate(batch.columns):
+                values = column.to_numpy(zero_copy_only=False)
+                values = values[np.isfinite(values)]
+                if len(values):
+                    with np.errstate(all="ignore"):
+                        spread = {"total": values.sum(), "squares": np.square(values - values.mean()).sum()}
+                    rows.append({"place": place, "n": len(values), **spread, "low": values.min(), "high": values.max()})
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    numbers = frame.selectExpr(*(f"double({quoted(name)}) AS _{place}" for place, name in enumerate(columns)))
+    schema = "place bigint, n bigint, total double, squares double, low double, high double"
+    mean = "sum(total) OVER (PARTITION BY place) / sum(n) OVER (PARTITION BY place) AS mean"
+    std = "sqrt(try_divide(sum(squares + n * pow(total / n - mean, 2)), sum(n) - 1))"
+    by_column = map_batches(numbers, moments, schema).selectExpr("*", mean).groupBy("place")
+    pooled = by_column.agg(F.sum("n"), F.first("mean"), F.expr(std), F.min("low"), F.max("high"))
+    with short_rows(frame.sparkSession):
+        return {columns[place]: _settled(*figures) for place, *figures in pooled.collect()}
+
+
 def _settled(count: int, mean: float | None, std: float | None, low: float | None, high: float | None) -> Summary:
     """Undo rounding that has pushed the mean out of the range or given a constant feature a deviation."""
     if not count:

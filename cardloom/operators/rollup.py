@@ -216,8 +216,9 @@ def summarise_bucket(key: str, recipe: Recipe, events: pa.Table) -> pa.Table:
     groups, features = codes[order], recipe.features
     keys = events[key].take(order[np.flatnonzero(np.diff(groups, prepend=-1))])
     results = {key: keys} | dict.fromkeys(feature.name for feature in features)
+    in_order = np.array_equal(groups, codes)
     for name in recipe.columns:
-        column, grouped = events[name].combine_chunks().take(order), {}
+        column, grouped = (events[name] if in_order else events[name].take(order)).combine_chunks(), {}
         for feature in (feature for feature in features if feature.column == name):
             form = GroupedNumbers if feature.statistic in _OF_NUMBERS else GroupedValues
             if form not in grouped:

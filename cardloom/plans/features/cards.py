@@ -46,8 +46,9 @@ def summarise_raw_sources(
 
         enrichment, heavy = enrichments[source], partial(summarise_heavy_keys, key="card_id", recipe=recipe)
         if packed and recipe.suits_buckets(enriched := enrichment.schema):
+            per_bucket = partial(summarise_bucket, "card_id", recipe)
             schema = summary_schema("card_id", recipe, enriched)
-            return enrichment.by_bucket(partial(summarise_bucket, "card_id", recipe), schema, heavy, recipe.columns)
+            return enrichment.by_bucket(per_bucket, schema, heavy, recipe.columns, cards)
         return enrichment.rows(light, heavy)
 
     return {source: summary(source, recipe) for source, recipe in recipes.items()}
